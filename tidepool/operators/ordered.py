@@ -18,10 +18,12 @@ and computes the scan in three parallel steps:
 3. the carry-in is joined back on ``(key, bucket)`` and combined with the
    in-range value.
 
-The range bounds come from a scalar subquery over the same frame, so the plan
-needs no driver round trip. The only requirement for exact results is that
-the bucket is a non-decreasing function of the order, which floor division
-over the range guarantees.
+The range bounds are two numbers read with one small aggregate. The only
+requirement for exact results is that the bucket is a non-decreasing function
+of the order, which clamped floor division over any range guarantees. The
+rows are shuffled once, by (key, range); bucket totals are taken from the
+window's output without another shuffle, and the carry-in table (one row per
+key and range) is small enough to be broadcast back.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql import types as T
 
 KINDS = ("sum", "count", "min", "max", "first", "last")
 _B = "__tp_bucket"
+_K = "__tp_key"
 
 
 @dataclass(frozen=True)
@@ -70,14 +73,27 @@ def _as_number(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def order_bucket(df: DataFrame, order_col: str, buckets: int) -> Column:
-    """Bucket index in ``[0, buckets)``, non-decreasing in ``order_col``."""
+def order_bounds(df: DataFrame, order_col: str) -> tuple[float | None, float | None]:
+    """Smallest and largest ``order_col`` value of ``df`` as numbers (one small aggregate job)."""
     num = _as_number(df, order_col)
-    bounds = df.select(F.struct(F.min(num).alias("lo"), F.max(num).alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = (hi - lo) / F.lit(float(buckets))
-    idx = F.floor((num - lo) / width)
-    return F.when(hi > lo, F.least(idx, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    row = df.select(F.min(num).alias("lo"), F.max(num).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def order_bucket(df: DataFrame, order_col: str, buckets: int,
+                 bounds: tuple[float | None, float | None]) -> Column:
+    """Bucket index in ``[0, buckets)``, non-decreasing in ``order_col``.
+
+    Values outside ``bounds`` are clamped to the first or last bucket, so any
+    bounds give exact results; bounds close to the real range balance tasks.
+    """
+    lo, hi = bounds
+    num = _as_number(df, order_col)
+    if lo is None or hi is None or not hi > lo:
+        return F.lit(0)
+    width = (hi - lo) / float(buckets)
+    idx = F.floor((num - F.lit(lo)) / F.lit(width))
+    return F.greatest(F.least(idx, F.lit(buckets - 1)), F.lit(0)).cast("int")
 
 
 def _local(scan: Scan, frame) -> Column:
@@ -138,7 +154,7 @@ def _combine(scan: Scan, carry: Column, local: Column) -> Column:
 
 def running(df: DataFrame, order: list[str] | str, scans: list[Scan],
             partition_by: list[str] | tuple = (), inclusive: bool = True,
-            buckets: int | None = None) -> DataFrame:
+            buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add one column per scan: its aggregate over earlier rows of the same partition.
 
     ``order`` lists the ordering columns; together they must be unique within a
@@ -146,40 +162,47 @@ def running(df: DataFrame, order: list[str] | str, scans: list[Scan],
     With ``inclusive`` the current row counts (a running total); without, only
     rows strictly before it (a high-water mark or previous value).
     Rows whose first order column is null are not allowed.
+
+    The range of the first order column is read from ``bounds_from`` (default
+    ``df``) with one small aggregate; pass a cheaper frame that covers the
+    same values, such as the source table of a derived ``df``.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = list(partition_by)
     n_buckets = buckets or default_buckets(df)
-    tagged = df.withColumn(_B, order_bucket(df, order[0], n_buckets))
+    source = bounds_from if bounds_from is not None else df
+    bounds = order_bounds(source, order[0])
+    part = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    tagged = df.select("*", part.alias(_K), order_bucket(df, order[0], n_buckets, bounds).alias(_B))
 
     end = Window.currentRow if inclusive else -1
-    frame = (Window.partitionBy(*keys, _B).orderBy(*order)
+    frame = (Window.partitionBy(_K, _B).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, end))
     local_names = [f"__tp_local_{i}" for i in range(len(scans))]
     detail = tagged.select("*", *[_local(s, frame).alias(n) for s, n in zip(scans, local_names)])
 
+    # Totals per (key, range) come from the window's output, which is already
+    # partitioned by (key, range): no second shuffle of the rows.
     order_struct = F.struct(*[F.col(c) for c in order])
     total_names = [f"__tp_total_{i}" for i in range(len(scans))]
-    totals = tagged.groupBy(*keys, _B).agg(
+    totals = detail.groupBy(_K, _B).agg(
         *[_total(s, order_struct).alias(n) for s, n in zip(scans, total_names)])
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry_names = [f"__tp_carry_{i}" for i in range(len(scans))]
     carries = totals.select(
-        *[F.col(k).alias(f"__tp_key_{i}") for i, k in enumerate(keys)],
-        F.col(_B).alias("__tp_cb"),
-        *[_carry(s, F.col(t), earlier).alias(c) for s, t, c in zip(scans, total_names, carry_names)])
-
-    cond = [F.col(_B) == F.col("__tp_cb")]
-    cond += [F.col(k).eqNullSafe(F.col(f"__tp_key_{i}")) for i, k in enumerate(keys)]
-    joined = detail.join(carries, on=cond, how="left")
-    out = joined.select(
+        _K, _B, *[_carry(s, F.col(t), earlier).alias(c)
+                  for s, t, c in zip(scans, total_names, carry_names)])
+
+    joined = detail.join(carries, on=[_K, _B], how="left")
+    return joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(s, F.col(c), F.col(n)).alias(s.name)
           for s, c, n in zip(scans, carry_names, local_names)])
-    return out
 
 
 def row_number(df: DataFrame, order: list[str] | str, name: str = "n",
-               partition_by: list[str] | tuple = (), buckets: int | None = None) -> DataFrame:
+               partition_by: list[str] | tuple = (), buckets: int | None = None,
+               bounds_from: DataFrame | None = None) -> DataFrame:
     """1-based position of each row within its partition, in ``order``."""
-    return running(df, order, [Scan(name, "count", F.lit(1))], partition_by, True, buckets)
+    return running(df, order, [Scan(name, "count", F.lit(1))], partition_by, True, buckets,
+                   bounds_from)

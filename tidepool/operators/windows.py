@@ -17,9 +17,10 @@ from tidepool.operators.ordered import Scan, running
 
 
 def high_water(df: DataFrame, arrival: str | list[str], event_ms: Column,
-               name: str = "max_before", partition_by=()) -> DataFrame:
+               name: str = "max_before", partition_by=(), bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the largest ``event_ms`` among rows that arrived earlier (null for the first)."""
-    return running(df, arrival, [Scan(name, "max", event_ms)], partition_by, inclusive=False)
+    return running(df, arrival, [Scan(name, "max", event_ms)], partition_by, inclusive=False,
+                   bounds_from=bounds_from)
 
 
 def not_late(window_end_ms: Column, max_before: Column, allowance_ms: int = 0) -> Column:
@@ -45,7 +46,8 @@ def sliding_starts_ts(ts: Column, size_s: float, slide_s: float) -> Column:
 
 
 def sessionize(df: DataFrame, event: str, gap, name: str = "session_start",
-               partition_by=(), tiebreak: str | None = None) -> DataFrame:
+               partition_by=(), tiebreak: str | None = None,
+               bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the first ``event`` value of the row's session.
 
     Rows sorted by ``event`` (ties by ``tiebreak``) start a new session where
@@ -57,7 +59,8 @@ def sessionize(df: DataFrame, event: str, gap, name: str = "session_start",
     """
     order = [event] + ([tiebreak] if tiebreak else [])
     prev = "__tp_prev_event"
-    with_prev = running(df, order, [Scan(prev, "max", F.col(event))], partition_by, inclusive=False)
+    with_prev = running(df, order, [Scan(prev, "max", F.col(event))], partition_by, inclusive=False,
+                        bounds_from=bounds_from)
     dtype = df.schema[event].dataType.typeName()
     if dtype.startswith("timestamp"):
         step = F.unix_micros(F.col(event)) - F.unix_micros(F.col(prev))
@@ -67,5 +70,6 @@ def sessionize(df: DataFrame, event: str, gap, name: str = "session_start",
         limit = F.lit(gap)
     starts = with_prev.withColumn(
         "__tp_start", F.when(F.col(prev).isNull() | (step > limit), F.col(event)))
-    out = running(starts, order, [Scan(name, "max", F.col("__tp_start"))], partition_by)
+    out = running(starts, order, [Scan(name, "max", F.col("__tp_start"))], partition_by,
+                  bounds_from=bounds_from if bounds_from is not None else df)
     return out.drop(prev, "__tp_start")

@@ -86,7 +86,7 @@ def session_sums(df: DataFrame, gap_ms: int, late: Callable[[Column, Column], Co
     hw = high_water(df, "seq", F.col("epoch_ms"))
     kept = hw.where(F.col("max_before").isNull() | ~late(F.col("epoch_ms"), F.col("max_before")))
     kept = kept.drop("max_before")
-    sess = sessionize(kept, "epoch_ms", gap_ms, name="__start", tiebreak="seq")
+    sess = sessionize(kept, "epoch_ms", gap_ms, name="__start", tiebreak="seq", bounds_from=df)
     return (sess.groupBy("__start")
             .agg(F.max("epoch_ms").alias("__last"), F.sum("value").alias("total"),
                  F.count("*").alias("n_rows"))
