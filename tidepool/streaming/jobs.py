@@ -265,3 +265,21 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.select("rule", "seq", "customer_id", "txn_id", "n")
+
+
+def watch_folder(spark: SparkSession, folder: str, glob: str = "*.parquet", fmt: str = "parquet",
+                 schema=None, root: str | None = None, once: bool = True,
+                 interval: str = "10 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take each file of ``folder`` whose name matches ``glob`` once; read once or keep polling.
+
+    ``once`` processes what is there and stops; otherwise the folder is polled
+    every ``interval`` until the returned query is stopped. Files seen before
+    a restart are never taken again (they are listed in the checkpoint).
+    """
+    d = job_dirs(spark, "watched_directory", root)
+    stream = file_stream(spark, folder, fmt, schema, glob, max_files_per_trigger)
+    query = start_file_sink(stream, d["out"], d["checkpoint"], once=once, interval=interval)
+    if not once:
+        return query
+    run(query)
+    return spark.read.parquet(d["out"])
