@@ -283,3 +283,108 @@ def watch_folder(spark: SparkSession, folder: str, glob: str = "*.parquet", fmt:
         return query
     run(query)
     return spark.read.parquet(d["out"])
+
+
+def _changes_pct(cur, prev):
+    return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(
+        (cur - prev).cast("double") / prev * 100.0)
+
+
+def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   once: bool = True, threshold_pct: float = 5.0) -> DataFrame:
+    """Price ticks stream to typed ticks, one-minute bars and five-minute large-move alerts.
+
+    1. ``marked``: every tick with its event time and the high-water mark of
+       earlier valid ticks (arrival order, all symbols), appended to a file sink.
+    2. ``rejects``: ticks that do not parse, raw, streamed from ``marked``.
+    3. ``bars`` and ``alerts``: windowed aggregates over on-time ticks, then a
+       per-symbol step that carries the previous window's maximum.
+
+    Late ticks (window end at or before the high-water mark) reach neither
+    output. A bounded run ends with an end-of-feed marker that closes every
+    open window. Returns the alerts; bars are in ``out/bars``.
+    """
+    from tidepool.functions.time import parse_day_first
+    from tidepool.streaming.processors import HighWater, PreviousWindow
+
+    use_rocksdb_state(spark)
+    d = job_dirs(spark, "market_monitor", root)
+    out, ck = d["out"], d["checkpoint"]
+    control = os.path.join(d["root"], "control")
+    ticks = table_stream(spark, tables_dir, "price_ticks")
+    _sentinel_schema_folder(spark, ticks, control)
+    feed = ticks.unionByName(file_stream(spark, control, schema=ticks.schema))
+    stamped = feed.withColumn("__ts", parse_day_first(F.col("trade_date"), F.col("trade_time")))
+    valid = F.col("__ts").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
+    with_ms = stamped.select(*ticks.columns, F.when(valid, F.unix_millis("__ts")).alias("ts_ms"),
+                             F.lit(0).alias("__all"))
+    marked_schema = (", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ticks.schema.fields)
+                     + ", ts_ms long, max_before_ms long")
+    marked = with_ms.groupBy("__all").transformWithStateInPandas(
+        HighWater(), marked_schema, "Append", "None")
+    marked_dir = os.path.join(out, "marked")
+
+    def kept(size_ms: int) -> DataFrame:
+        m = file_stream(spark, marked_dir, schema=marked_schema).where(F.col("ts_ms").isNotNull())
+        start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
+        on_time = F.col("max_before_ms").isNull() | (start + size_ms > F.col("max_before_ms"))
+        return m.where(on_time).withColumn("ts", F.timestamp_millis("ts_ms"))
+
+    def downstream() -> dict[str, DataFrame]:
+        bars_in = (kept(60_000).withWatermark("ts", "0 seconds")
+                   .groupBy("symbol", F.window("ts", "1 minute"))
+                   .agg(F.min_by("ts", "seq").alias("first_ts"), F.max_by("ts", "seq").alias("last_ts"),
+                        F.max("price").alias("max_price"), F.min("price").alias("min_price"),
+                        F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"))
+                   .select("symbol", F.col("window.start").alias("window_start"),
+                           F.col("window.end").alias("window_end"), "first_ts", "last_ts", "max_price",
+                           "min_price", "max_volume", "min_volume"))
+        bars = bars_in.groupBy("symbol").transformWithStateInPandas(
+            PreviousWindow(["max_price", "max_volume"], "max_price double, max_volume int"),
+            "symbol string, window_start timestamp, window_end timestamp, first_ts timestamp, "
+            "last_ts timestamp, max_price double, min_price double, max_volume int, min_volume int, "
+            "prev_max_price double, prev_max_volume int", "Append", "None"
+        ).select("symbol", "window_start", "window_end", "first_ts", "last_ts", "max_price", "min_price",
+                 "max_volume", "min_volume",
+                 _changes_pct(F.col("max_price"), F.col("prev_max_price")).alias("price_change_pct"),
+                 _changes_pct(F.col("max_volume"), F.col("prev_max_volume")).alias("volume_change_pct"))
+
+        moves_in = (kept(300_000).withWatermark("ts", "0 seconds")
+                    .groupBy("symbol", F.window("ts", "5 minutes"))
+                    .agg(F.max("price").alias("max_price"),
+                         F.max_by("ts", F.struct(F.col("price"), -F.col("seq"))).alias("max_at"))
+                    .select("symbol", F.col("window.start").alias("window_start"), "max_price", "max_at"))
+        change = (F.col("max_price") - F.col("prev_max_price")) / F.col("prev_max_price") * 100.0
+        alerts = moves_in.groupBy("symbol").transformWithStateInPandas(
+            PreviousWindow(["max_price"], "max_price double"),
+            "symbol string, window_start timestamp, max_price double, max_at timestamp, "
+            "prev_max_price double", "Append", "None"
+        ).where(F.col("prev_max_price").isNotNull() & (F.col("prev_max_price") != 0) &
+                (F.abs(change) > threshold_pct)).select(
+            "symbol", "window_start", F.col("prev_max_price").alias("prev_max"), "max_price",
+            change.alias("change_pct"), F.when(F.col("max_price") != 0, F.col("max_at")).alias("max_at"))
+
+        rejects = file_stream(spark, marked_dir, schema=marked_schema).where(
+            F.col("ts_ms").isNull() & F.col("seq").isNotNull()).select(*ticks.columns)
+        return {"rejects": rejects, "bars": bars, "alerts": alerts}
+
+    def stage_all():
+        run(start_file_sink(marked, marked_dir, os.path.join(ck, "marked"), once=once))
+        for name, q in downstream().items():
+            run(start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once))
+
+    stage_all()
+    if once:
+        marker = spark.range(1).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in ticks.schema.fields
+              if f.name not in ("trade_date", "trade_time", "price", "volume")],
+            F.lit("01/01/9999").alias("trade_date"), F.lit("00:00:00").alias("trade_time"),
+            F.lit(0.0).alias("price"), F.lit(0).cast("int").alias("volume"))
+        marker.select(*ticks.columns).write.mode("append").parquet(control)
+        stage_all()
+    return spark.read.parquet(os.path.join(out, "alerts"))
+
+
+def market_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The one-minute bar report written by :func:`market_monitor` under ``root``."""
+    return spark.read.parquet(os.path.join(root, "out", "bars"))
