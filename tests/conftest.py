@@ -35,3 +35,17 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder next to the scale folders")
     return path
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Write small DataFrames as ``<name>.parquet`` tables into a fresh folder."""
+
+    def make(**frames):
+        folder = str(tmp_path / "tables")
+        for name, (rows, schema) in frames.items():
+            spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(
+                os.path.join(folder, f"{name}.parquet"))
+        return folder
+
+    return make

@@ -203,7 +203,8 @@ def _sentinel_schema_folder(spark: SparkSession, like: DataFrame, folder: str) -
 
 
 def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       once: bool = True, delay: str = "1 minute") -> DataFrame:
+                       once: bool = True, delay: str = "1 minute",
+                       end_of_feed: bool = True) -> DataFrame:
     """The four fraud rules over the transaction stream, appended to ``out/alerts/<part>``.
 
     * watch-list and lost-card hits: stream-static semi joins;
@@ -211,9 +212,10 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
       under a watermark on ``arrival_ts``, emitted once the window closes;
     * city changes: a stateful walk per customer and window.
 
-    A bounded run finishes by feeding an end-of-feed marker through the
-    control folder, which closes every open window; the marker belongs to no
-    customer and can never alert.
+    With ``end_of_feed`` a bounded run declares the feed finished: an
+    end-of-feed marker fed through the control folder closes every open
+    window (the marker belongs to no customer and never alerts). Without it,
+    windows still open stay in the checkpoint and the next run resumes them.
     """
     use_rocksdb_state(spark)
     d = job_dirs(spark, "card_fraud_monitor", root)
@@ -256,7 +258,7 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
 
     for q in start_all():
         run(q)
-    if once:
+    if once and end_of_feed:
         _sentinel(spark, txns.select(*cols), "arrival_ts", control)
         for q in start_all():
             run(q)
@@ -291,7 +293,8 @@ def _changes_pct(cur, prev):
 
 
 def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
-                   once: bool = True, threshold_pct: float = 5.0) -> DataFrame:
+                   once: bool = True, threshold_pct: float = 5.0,
+                   end_of_feed: bool = True) -> DataFrame:
     """Price ticks stream to typed ticks, one-minute bars and five-minute large-move alerts.
 
     1. ``marked``: every tick with its event time and the high-water mark of
@@ -301,8 +304,9 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
        per-symbol step that carries the previous window's maximum.
 
     Late ticks (window end at or before the high-water mark) reach neither
-    output. A bounded run ends with an end-of-feed marker that closes every
-    open window. Returns the alerts; bars are in ``out/bars``.
+    output. With ``end_of_feed`` a bounded run ends with a marker that closes
+    every open window; without it, open windows wait in the checkpoint for
+    the next run. Returns the alerts; bars are in ``out/bars``.
     """
     from tidepool.functions.time import parse_day_first
     from tidepool.streaming.processors import HighWater, PreviousWindow
@@ -374,7 +378,7 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
             run(start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once))
 
     stage_all()
-    if once:
+    if once and end_of_feed:
         marker = spark.range(1).select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in ticks.schema.fields
               if f.name not in ("trade_date", "trade_time", "price", "volume")],
