@@ -27,9 +27,10 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     ``edges`` has ``src``, ``dst`` and non-negative ``weight``. Each round joins
     the vertices improved in the previous round (the frontier) to their
     out-edges, keeps the best candidate per target, and keeps only real
-    improvements. Distances and the frontier stay distributed; each round is
-    written to the checkpoint folder so lineage stays short and a lost
-    executor costs one round, not the whole loop. The loop ends early when a
+    improvements. Distances and the frontier stay distributed; each round's
+    merged distance table (with a changed flag that gives the next frontier)
+    is written to the checkpoint folder once, so lineage stays short and a
+    lost executor costs one round, not the whole loop. The loop ends early when a
     round improves nothing. Unreached vertices get a null distance.
     """
     spark = edges.sparkSession
@@ -44,12 +45,13 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
                  .select(F.col("dst").alias("vertex"),
                          (F.col("distance") + F.col("weight")).alias("cand"))
                  .groupBy("vertex").agg(F.min("cand").alias("cand")))
-        improved = (reach.join(dist, "vertex", "left")
-                    .where(F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-                    .select("vertex", F.col("cand").alias("distance"))
-                    .checkpoint())
-        if improved.isEmpty():
+        better = F.col("cand").isNotNull() & (F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
+        merged = (dist.join(reach, "vertex", "full")
+                  .select("vertex", F.least("distance", "cand").alias("distance"),
+                          better.alias("changed"))
+                  .checkpoint())
+        frontier = merged.where("changed").select("vertex", "distance")
+        dist = merged.select("vertex", "distance")
+        if frontier.isEmpty():
             break
-        dist = dist.join(improved.select("vertex"), "vertex", "left_anti").unionByName(improved).checkpoint()
-        frontier = improved
     return vertices(edges).join(dist, "vertex", "left")

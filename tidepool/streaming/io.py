@@ -21,9 +21,17 @@ from tidepool.session import DEFAULT_CONF, work_dir
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state of the stateful processors lives in RocksDB (required by them)."""
+    """Keyed state of the stateful processors lives in RocksDB (required by them).
+
+    Changelog checkpointing commits only each batch's changes instead of a
+    snapshot of the whole store.
+    """
     spark.conf.set(_STATE_PROVIDER, DEFAULT_CONF[_STATE_PROVIDER])
+    spark.conf.set(_CHANGELOG, "true")
 
 
 def file_stream(spark: SparkSession, folder: str, fmt: str = "parquet",

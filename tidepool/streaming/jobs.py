@@ -91,8 +91,8 @@ def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     d = job_dirs(spark, "post_trend_monitor", root)
     raw = table_stream(spark, tables_dir, POSTS)
     rejects = raw.where(~is_json_object(F.col("value")) | F.col("value").isNull())
-    run(start_file_sink(rejects, os.path.join(d["out"], "rejects"),
-                        os.path.join(d["checkpoint"], "rejects"), once=once))
+    set_aside = start_file_sink(rejects, os.path.join(d["out"], "rejects"),
+                                os.path.join(d["checkpoint"], "rejects"), once=once)
     posts, _ = parse_posts(raw)
     counted = posts.where((F.col("lang") == "en") & F.col("text").isNotNull() &
                           on_topic(F.col("text"))).select(
@@ -102,7 +102,9 @@ def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None =
         RunningCount(["seq"], ["seq", "source", "hour"]),
         "seq long, source string, hour string, n long", "Append", "None")
     out = os.path.join(d["out"], "running")
-    run(start_file_sink(counts, out, os.path.join(d["checkpoint"], "running"), once=once))
+    counting = start_file_sink(counts, out, os.path.join(d["checkpoint"], "running"), once=once)
+    run(set_aside)
+    run(counting)
     return (spark.read.parquet(out).groupBy("source", "hour").agg(F.max("n").alias("posts")))
 
 
@@ -256,7 +258,7 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
         return [start_file_sink(q, os.path.join(alerts, name), os.path.join(d["checkpoint"], name),
                                 once=once) for name, q in queries.items()]
 
-    for q in start_all():
+    for q in start_all():  # the three rule streams run side by side
         run(q)
     if once and end_of_feed:
         _sentinel(spark, txns.select(*cols), "arrival_ts", control)
@@ -374,8 +376,10 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
 
     def stage_all():
         run(start_file_sink(marked, marked_dir, os.path.join(ck, "marked"), once=once))
-        for name, q in downstream().items():
-            run(start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once))
+        started = [start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once)
+                   for name, q in downstream().items()]
+        for q in started:  # rejects, bars and alerts run side by side
+            run(q)
 
     stage_all()
     if once and end_of_feed:

@@ -74,15 +74,10 @@ class RunningStats(StatefulProcessor):
         else:
             total, lo, lo_seq, hi, hi_seq = 0, None, None, None, None
         sums = total + np.cumsum(v)
-        mins, maxs = np.empty_like(v), np.empty_like(v)
-        min_seq, max_seq = np.empty_like(seq), np.empty_like(seq)
-        for i in range(len(v)):
-            if lo is None or v[i] < lo:
-                lo, lo_seq = int(v[i]), int(seq[i])
-            if hi is None or v[i] > hi:
-                hi, hi_seq = int(v[i]), int(seq[i])
-            mins[i], min_seq[i], maxs[i], max_seq[i] = lo, lo_seq, hi, hi_seq
-        self.stats.update((int(sums[-1]), lo, lo_seq, hi, hi_seq))
+        mins, min_seq = _running_extreme(v, seq, lo, lo_seq, np.less, np.minimum)
+        maxs, max_seq = _running_extreme(v, seq, hi, hi_seq, np.greater, np.maximum)
+        self.stats.update((int(sums[-1]), int(mins[-1]), int(min_seq[-1]), int(maxs[-1]),
+                           int(max_seq[-1])))
         out = pdf[["seq"] + self.key_cols].copy()
         out["running_sum"] = sums
         out["running_min"] = mins.astype("int32")
@@ -95,6 +90,22 @@ class RunningStats(StatefulProcessor):
         pass
 
 
+def _running_extreme(v, seq, carry, carry_seq, better, pick):
+    """Running extreme of ``v`` after a carried one, and the seq of the earliest row holding it."""
+    if carry is None:
+        extremes = pick.accumulate(v)
+        prev = np.concatenate([[v[0]], extremes[:-1]])
+        new = better(v, prev)
+        new[0] = True
+    else:
+        extremes = pick.accumulate(np.concatenate([[carry], v]))[1:]
+        prev = np.concatenate([[carry], extremes[:-1]])
+        new = better(v, prev)
+    pos = np.maximum.accumulate(np.where(new, np.arange(len(v)), -1))
+    holders = np.where(pos >= 0, seq[np.maximum(pos, 0)], -1 if carry_seq is None else carry_seq)
+    return extremes, holders.astype("int64")
+
+
 class CountBatches(StatefulProcessor):
     """Per key: the sum of each full group of ``size`` consecutive values, then start over.
 
@@ -114,23 +125,28 @@ class CountBatches(StatefulProcessor):
         pdf = _rows(rows, ["seq"])
         if pdf.empty:
             return
-        n, total = self.tail.get() if self.tail.exists() else (0, 0)
+        n0, t0 = self.tail.get() if self.tail.exists() else (0, 0)
         done = self.groups.get()[0] if self.groups.exists() else 0
-        out = []
-        for value, seq in zip(pdf["value"].astype("int64"), pdf["seq"].astype("int64")):
-            n += 1
-            total += int(value)
-            if n == self.size:
-                done += 1
-                out.append((key[0], done, total, int(seq)))
-                n, total = 0, 0
-        if n:
-            self.tail.update((n, total))
+        v = pdf["value"].astype("int64").to_numpy()
+        seq = pdf["seq"].astype("int64").to_numpy()
+        position = n0 + np.arange(1, len(v) + 1)
+        running = t0 + np.cumsum(v)
+        ends = np.flatnonzero(position % self.size == 0)
+        if len(ends):
+            sums = np.diff(np.concatenate([[0], running[ends]]))
+            rest_rows, rest_sum = len(v) - 1 - int(ends[-1]), int(running[-1] - running[ends[-1]])
+        else:
+            sums = np.array([], dtype="int64")
+            rest_rows, rest_sum = n0 + len(v), int(running[-1])
+        if rest_rows:
+            self.tail.update((rest_rows, rest_sum))
         else:
             self.tail.clear()
-        self.groups.update((done,))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "batch", "sum", "last_seq"])
+        self.groups.update((done + len(ends),))
+        if len(ends):
+            yield pd.DataFrame({"key": np.full(len(ends), key[0], dtype="int64"),
+                                "batch": np.arange(done + 1, done + len(ends) + 1, dtype="int64"),
+                                "sum": sums.astype("int64"), "last_seq": seq[ends]})
 
     def close(self) -> None:
         pass
@@ -141,9 +157,10 @@ class CityChanges(StatefulProcessor):
 
     A change is a row whose lower-cased city differs from a non-empty previous
     city of the same window; rows at ``at_least`` or more changes are emitted.
-    Open windows are kept in a map keyed by window start (epoch ms); windows
-    more than ``horizon_ms`` older than the customer's newest are dropped, so
-    state stays bounded without timers.
+    The customer's open windows are one state value (window starts, last
+    cities, change counts), read and written once per micro-batch; windows
+    more than ``horizon_ms`` older than the newest are dropped, so state stays
+    bounded without timers.
     """
 
     def __init__(self, at_least: int = 2, horizon_ms: int = 3_600_000):
@@ -151,32 +168,30 @@ class CityChanges(StatefulProcessor):
         self.horizon_ms = horizon_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.walks = handle.getMapState("walks", "window_ms long", "prev string, changes long")
+        self.walks = handle.getValueState(
+            "walks", "windows array<long>, prevs array<string>, changes array<long>")
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _rows(rows, ["seq"])
         if pdf.empty:
             return
         walks = {}
+        if self.walks.exists():
+            windows, prevs, changes = self.walks.get()
+            walks = {int(w): [p, int(c)] for w, p, c in zip(windows, prevs, changes)}
         emitted, counts = [], []
         for i, (city, window_ms) in enumerate(zip(pdf["city_lc"], pdf["window_ms"])):
-            window_ms = int(window_ms)
-            if window_ms not in walks:
-                got = self.walks.getValue((window_ms,)) if self.walks.containsKey((window_ms,)) else None
-                walks[window_ms] = list(got) if got else [None, 0]
-            prev, changes = walks[window_ms]
+            walk = walks.setdefault(int(window_ms), [None, 0])
+            prev = walk[0]
             if prev is not None and prev != "" and city != prev:
-                changes += 1
-            walks[window_ms] = [city, changes]
-            if changes >= self.at_least:
+                walk[1] += 1
+            walk[0] = city
+            if walk[1] >= self.at_least:
                 emitted.append(i)
-                counts.append(changes)
+                counts.append(walk[1])
         newest = max(walks)
-        for window_ms, (prev, changes) in walks.items():
-            self.walks.updateValue((window_ms,), (prev, int(changes)))
-        for (window_ms,) in list(self.walks.keys()):
-            if window_ms < newest - self.horizon_ms:
-                self.walks.removeKey((window_ms,))
+        kept = sorted(w for w in walks if w >= newest - self.horizon_ms)
+        self.walks.update(([w for w in kept], [walks[w][0] for w in kept], [walks[w][1] for w in kept]))
         if emitted:
             out = pdf.iloc[emitted][["seq", "customer_id", "txn_id", "window_ms"]].copy()
             out["changes"] = np.array(counts, dtype="int64")
