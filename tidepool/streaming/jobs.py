@@ -396,3 +396,45 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
 def market_bars(spark: SparkSession, root: str) -> DataFrame:
     """The one-minute bar report written by :func:`market_monitor` under ``root``."""
     return spark.read.parquet(os.path.join(root, "out", "bars"))
+
+
+def evolving_lookup(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    once: bool = True) -> DataFrame:
+    """Roster rows kept unless an exclusion entry for the employee arrived earlier.
+
+    The roster and the exclusion list are two streams merged in arrival order
+    and walked per employee; the list updates the lookup while roster rows
+    flow. Kept rows ``(seq, emp_id, dept)`` are appended to ``out``.
+    """
+    from tidepool.streaming.processors import GrowingList
+
+    use_rocksdb_state(spark)
+    d = job_dirs(spark, "evolving_lookup", root)
+    roster = table_stream(spark, tables_dir, STAFF).select(
+        F.lit(0).alias("kind"), "seq", "emp_id", "dept")
+    entries = table_stream(spark, tables_dir, EXCLUSIONS).select(
+        F.lit(1).alias("kind"), "seq", "emp_id", F.lit(None).cast("string").alias("dept"))
+    kept = roster.unionByName(entries).groupBy("emp_id").transformWithStateInPandas(
+        GrowingList(["seq", "emp_id", "dept"]), "seq long, emp_id string, dept string",
+        "Append", "None")
+    run(start_file_sink(kept, d["out"], d["checkpoint"], once=once))
+    return spark.read.parquet(d["out"])
+
+
+def running_token_count(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        once: bool = True) -> DataFrame:
+    """Running count per token of the post texts, consumed as a message stream.
+
+    Messages are parsed, split at single spaces and counted per token in
+    (offset, position) order; counts survive stops through the checkpoint.
+    """
+    from tidepool.plans.posts import tokens
+
+    use_rocksdb_state(spark)
+    d = job_dirs(spark, "running_token_count", root)
+    posts, _ = parse_posts(table_stream(spark, tables_dir, POSTS))
+    counts = tokens(posts).groupBy("token").transformWithStateInPandas(
+        RunningCount(["seq", "pos"], ["seq", "pos", "token"]),
+        "seq long, pos int, token string, n long", "Append", "None")
+    run(start_file_sink(counts, d["out"], d["checkpoint"], once=once))
+    return spark.read.parquet(d["out"])

@@ -263,3 +263,38 @@ class PreviousWindow(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class GrowingList(StatefulProcessor):
+    """Per key: rows and list entries in one arrival order; keep rows no earlier entry names.
+
+    Input has ``kind`` (0 for a row, 1 for a list entry; at equal ``seq`` a
+    row goes first, so only strictly earlier entries count). Entries are
+    never removed, so the state is the earliest entry's ``seq``.
+    """
+
+    def __init__(self, out_cols: list[str]):
+        self.out_cols = out_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.listed = handle.getValueState("listed", "since long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _rows(rows, ["seq", "kind"])
+        if pdf.empty:
+            return
+        since = self.listed.get()[0] if self.listed.exists() else None
+        entries = pdf["kind"].to_numpy() == 1
+        seq = pdf["seq"].astype("int64").to_numpy()
+        first_entry = np.where(entries, seq, np.iinfo("int64").max)
+        earliest_before = np.minimum.accumulate(np.concatenate([[np.iinfo("int64").max], first_entry[:-1]]))
+        if since is not None:
+            earliest_before = np.minimum(earliest_before, since)
+        keep = (~entries) & (earliest_before == np.iinfo("int64").max)
+        if entries.any():
+            self.listed.update((int(min(first_entry.min(), since if since is not None else first_entry.min())),))
+        if keep.any():
+            yield pdf.loc[keep, self.out_cols]
+
+    def close(self) -> None:
+        pass
