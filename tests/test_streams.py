@@ -107,3 +107,20 @@ def test_fraud_monitor_equals_batch_rules_across_a_restart(spark, tmp_path):
         return (r.rule, r.seq, r.n or 0)
     assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
     assert {r.rule for r in batch.collect()} >= {"alarmed_customer", "lost_card", "velocity", "city_change"}
+
+
+def test_allowed_lateness_stream_equals_batch_and_logs_each_update(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    feed = os.path.join(tables, "number_feed.parquet")
+    rows = [(1, 1, 10_000, 1), (2, 1, 4_999, 2), (3, 1, 9_999, None), (4, 1, 30_000, 4),
+            (5, 1, 14_999, 5), (6, 1, 19_000, 6), (7, 1, 2_000, 7)]
+    _land(spark, feed, rows[:4], NUM, 0)
+    _land(spark, feed, rows[4:], NUM, 1)
+    root = str(tmp_path / "job")
+    streamed = jobs.allowed_lateness(spark, tables, root=root)
+    batch = numbers.allowed_lateness(spark, tables)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    updates = spark.read.parquet(os.path.join(root, "out", "updates"))
+    # One update per accepted reading. Too late: seq 5 and 6, whose window end plus the
+    # allowance (25000, 30000) is at or before 30000, and seq 7.
+    assert sorted(r.seq for r in updates.collect()) == [1, 2, 3, 4]

@@ -438,3 +438,46 @@ def running_token_count(spark: SparkSession, tables_dir: str, root: str | None =
         "seq long, pos int, token string, n long", "Append", "None")
     run(start_file_sink(counts, d["out"], d["checkpoint"], once=once))
     return spark.read.parquet(d["out"])
+
+
+def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = None,
+                     once: bool = True, size_ms: int = 5000,
+                     allowance_ms: int = 10_000) -> DataFrame:
+    """Five-second event-time sums where rows up to ``allowance_ms`` late still update their window.
+
+    1. ``marked``: each reading with the highest event time of earlier
+       readings (arrival order), from a one-group stateful pass.
+    2. ``updates``: every reading within the allowance updates its window; each
+       update ``(seq, window, total, n_rows)`` is appended as a row. Windows
+       are handled in groups of one hour, each group's open windows held as
+       one state value.
+    The result is each window's latest update.
+    """
+    from tidepool.streaming.processors import HighWater, WindowUpdates
+
+    use_rocksdb_state(spark)
+    d = job_dirs(spark, "allowed_lateness", root)
+    feed = table_stream(spark, tables_dir, NUMBERS)
+    marked_dir = os.path.join(d["out"], "marked")
+    marked = feed.select(*feed.columns, F.col("epoch_ms").alias("ts_ms"), F.lit(0).alias("__all")) \
+        .groupBy("__all").transformWithStateInPandas(
+            HighWater(), "seq long, key long, epoch_ms long, value long, ts_ms long, max_before_ms long",
+            "Append", "None")
+    run(start_file_sink(marked, marked_dir, os.path.join(d["checkpoint"], "marked"), once=once))
+    rows = file_stream(spark, marked_dir,
+                       schema="seq long, key long, epoch_ms long, value long, ts_ms long, max_before_ms long")
+    window_ms = F.col("epoch_ms") - F.pmod(F.col("epoch_ms"), F.lit(size_ms))
+    accepted = rows.withColumn("window_ms", window_ms).where(
+        F.col("max_before_ms").isNull() |
+        (F.col("window_ms") + size_ms + allowance_ms > F.col("max_before_ms")))
+    hour = F.floor(F.col("window_ms") / 3_600_000).cast("long").alias("hour")
+    updates = accepted.select("seq", "window_ms", "value", "max_before_ms", hour).groupBy("hour") \
+        .transformWithStateInPandas(WindowUpdates(size_ms, allowance_ms),
+                                    "seq long, window_ms long, total long, n_rows long", "Append", "None")
+    updates_dir = os.path.join(d["out"], "updates")
+    run(start_file_sink(updates, updates_dir, os.path.join(d["checkpoint"], "updates"), once=once))
+    latest = (spark.read.parquet(updates_dir).groupBy("window_ms")
+              .agg(F.max_by(F.struct("total", "n_rows"), F.col("n_rows")).alias("last")))
+    return latest.select(F.timestamp_millis("window_ms").alias("window_start"),
+                         F.timestamp_millis(F.col("window_ms") + size_ms).alias("window_end"),
+                         F.col("last.total").alias("total"), F.col("last.n_rows").alias("n_rows"))
