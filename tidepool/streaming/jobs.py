@@ -215,9 +215,10 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     * city changes: a stateful walk per customer and window.
 
     With ``end_of_feed`` a bounded run declares the feed finished: an
-    end-of-feed marker fed through the control folder closes every open
-    window (the marker belongs to no customer and never alerts). Without it,
-    windows still open stay in the checkpoint and the next run resumes them.
+    end-of-feed marker, landed in the control folder after the data and so
+    read last, closes every open window (it belongs to no customer and never
+    alerts). Without it, windows still open stay in the checkpoint and the
+    next run resumes them.
     """
     use_rocksdb_state(spark)
     d = job_dirs(spark, "card_fraud_monitor", root)
@@ -253,17 +254,13 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
                       F.col("changes").alias("n")))
     alerts = os.path.join(d["out"], "alerts")
     queries = {"lists": lists, "velocity": velocity, "city_change": walked}
-
-    def start_all():
-        return [start_file_sink(q, os.path.join(alerts, name), os.path.join(d["checkpoint"], name),
-                                once=once) for name, q in queries.items()]
-
-    for q in start_all():  # the three rule streams run side by side
-        run(q)
     if once and end_of_feed:
+        # Written now, the marker is the newest file, so it is read after all data.
         _sentinel(spark, txns.select(*cols), "arrival_ts", control)
-        for q in start_all():
-            run(q)
+    started = [start_file_sink(q, os.path.join(alerts, name), os.path.join(d["checkpoint"], name),
+                               once=once) for name, q in queries.items()]
+    for q in started:  # the three rule streams run side by side
+        run(q)
     parts = [spark.read.parquet(os.path.join(alerts, name)) for name in queries]
     out = parts[0]
     for part in parts[1:]:
@@ -374,23 +371,22 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
             F.col("ts_ms").isNull() & F.col("seq").isNotNull()).select(*ticks.columns)
         return {"rejects": rejects, "bars": bars, "alerts": alerts}
 
-    def stage_all():
-        run(start_file_sink(marked, marked_dir, os.path.join(ck, "marked"), once=once))
-        started = [start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once)
-                   for name, q in downstream().items()]
-        for q in started:  # rejects, bars and alerts run side by side
-            run(q)
-
-    stage_all()
     if once and end_of_feed:
+        # The newest file is read last; its tick is valid, has the largest
+        # seq and a far-future time, and closes every open window.
         marker = spark.range(1).select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in ticks.schema.fields
-              if f.name not in ("trade_date", "trade_time", "price", "volume")],
+              if f.name not in ("seq", "trade_date", "trade_time", "price", "volume")],
+            F.lit(9223372036854775807).alias("seq"),
             F.lit("01/01/9999").alias("trade_date"), F.lit("00:00:00").alias("trade_time"),
             F.lit(0.0).alias("price"), F.lit(0).cast("int").alias("volume"))
         marker.select(*ticks.columns).write.mode("append").parquet(control)
-        stage_all()
-    return spark.read.parquet(os.path.join(out, "alerts"))
+    run(start_file_sink(marked, marked_dir, os.path.join(ck, "marked"), once=once))
+    started = [start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once)
+               for name, q in downstream().items()]
+    for q in started:  # rejects, bars and alerts run side by side
+        run(q)
+    return spark.read.parquet(os.path.join(out, "alerts")).where(F.col("symbol").isNotNull())
 
 
 def market_bars(spark: SparkSession, root: str) -> DataFrame:
