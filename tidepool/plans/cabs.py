@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import plain_int
+from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 
 TRIPS = "cab_trips"
@@ -43,9 +44,9 @@ def ongoing(spark: SparkSession, tables_dir: str, rejects_out: str | None = None
     return good
 
 
-def ongoing_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ongoing trips with typed passenger counts."""
-    return ongoing(spark, tables_dir)
+def ongoing_trips(spark: SparkSession, tables_dir: str, rejects_out: str | None = None) -> DataFrame:
+    """Ongoing trips with typed passenger counts; rejected trips are written raw to ``rejects_out``."""
+    return ongoing(spark, tables_dir, rejects_out or work_dir(spark, "trip_rejects"))
 
 
 def average_by(trips: DataFrame, key: str) -> DataFrame:
@@ -92,15 +93,14 @@ def trip_report(trips: DataFrame) -> DataFrame:
 def cab_trip_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Busiest destination and passenger averages per pickup and per driver.
 
-    With ``out``: rejected trips go to ``out/rejects`` and each report to its
-    own folder ``out/report=<name>``.
+    Rejected trips go to ``out/rejects`` and each report to its own folder
+    ``out/reports/report=<name>``; the reports are returned as read back.
     """
+    out = out or work_dir(spark, "cab_trip_report")
     good, bad = split_trips(read_table(spark, tables_dir, TRIPS))
-    report = trip_report(good)
-    if out:
-        bad.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
-        report.write.mode("overwrite").partitionBy("report").parquet(os.path.join(out, "reports"))
-    return report
+    bad.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
+    trip_report(good).write.mode("overwrite").partitionBy("report").parquet(os.path.join(out, "reports"))
+    return spark.read.parquet(os.path.join(out, "reports")).select("report", "name", "value")
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.

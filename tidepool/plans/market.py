@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import floor_ts, parse_day_first
 from tidepool.operators.windows import high_water, not_late
+from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 
 TICKS = "price_ticks"
@@ -28,11 +29,14 @@ def split_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_ticks(read_table(spark, tables_dir, TICKS))[0]
+
+
 def typed_ingest(spark: SparkSession, tables_dir: str, rejects_out: str | None = None) -> DataFrame:
-    """Typed ticks with an event timestamp; invalid ticks optionally written raw to ``rejects_out``."""
+    """Typed ticks with an event timestamp; invalid ticks are written raw to ``rejects_out``."""
     good, bad = split_ticks(read_table(spark, tables_dir, TICKS))
-    if rejects_out:
-        bad.write.mode("overwrite").parquet(rejects_out)
+    bad.write.mode("overwrite").parquet(rejects_out or work_dir(spark, "tick_rejects"))
     return good
 
 
@@ -85,12 +89,12 @@ def large_moves(ticks: DataFrame, size_s: float = 300.0, threshold_pct: float =
 
 def price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars per symbol over valid, on-time ticks."""
-    return bars(typed_ingest(spark, tables_dir))
+    return bars(valid_ticks(spark, tables_dir))
 
 
 def large_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute windows whose highest price moved more than 5% from the previous window's."""
-    return large_moves(typed_ingest(spark, tables_dir))
+    return large_moves(valid_ticks(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.

@@ -18,6 +18,7 @@ from tidepool.functions.time import floor_ms
 from tidepool.operators.batches import fold, full_groups, ordered_values, partial_tails
 from tidepool.operators.iterate import iterate_until as iterate_column
 from tidepool.operators.windows import high_water, not_late, sessionize, sliding_starts_ms
+from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 
 NUMBERS = "number_feed"
@@ -166,16 +167,17 @@ def state_snapshot(spark: SparkSession, tables_dir: str, size: int = 10) -> Data
 def route_split(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every reading to route ``main``; even values also to ``even``, odd ones to ``odd``.
 
-    With ``out``, each route is written as its own folder (``route=<name>``).
+    Each route is written as its own folder ``out/route=<name>`` and the
+    routed rows are returned as read back.
     """
     df = numbers(spark, tables_dir)
     parity = F.when(F.pmod(F.col("value"), F.lit(2)) == 0, F.lit("even")).when(
         F.col("value").isNotNull(), F.lit("odd"))
     routed = df.select("seq", F.explode(F.array_compact(F.array(F.lit("main"), parity))).alias("route"),
                        "value")
-    if out:
-        routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    return routed
+    out = out or work_dir(spark, "routes")
+    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    return spark.read.parquet(out).select("seq", "route", "value")
 
 
 def iterate_until(spark: SparkSession, tables_dir: str, target: int = 10,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.time import floor_ts
 from tidepool.operators.ordered import Scan, row_number, running
 from tidepool.operators.windows import sessionize, sliding_starts_ts
+from tidepool.session import work_dir
 from tidepool.sinks.text import write_delimited
 from tidepool.sources.tables import read_table, table_path
 
@@ -68,13 +69,12 @@ def category_profit_sql(spark: SparkSession, tables_dir: str,
                         category: str = DEFAULT_CATEGORY, out: str | None = None) -> DataFrame:
     """Monthly profit of one category as SQL text over a declared table.
 
-    With ``out``, the result is also written as ``month,sum1`` lines in
-    ascending order of ``sum1``.
+    The result is also written as ``month,sum1`` lines in ascending order of
+    ``sum1`` (part files in name order hold the lines in order).
     """
     name = declare_sales_table(spark, table_path(tables_dir, SALES))
     result = spark.sql(CATEGORY_PROFIT_STATEMENT.format(table=name), args={"category": category})
-    if out:
-        write_delimited(result, out, sep=",")
+    write_delimited(result, out or work_dir(spark, "category_profit_lines"), sep=",")
     return result
 
 

@@ -42,10 +42,9 @@ def prefix_counts(df: DataFrame, prefix: str = "N") -> DataFrame:
 
 def prefix_count(spark: SparkSession, tables_dir: str, prefix: str = "N",
                  out: str | None = None) -> DataFrame:
-    """How often each distinct name starting with N occurs; optionally written as ``name n`` lines."""
+    """How often each distinct name starting with N occurs, also written as ``name n`` lines."""
     result = prefix_counts(staff(spark, tables_dir), prefix)
-    if out:
-        write_delimited(result, out, sep=" ", line_sep="\n")
+    write_delimited(result, out or work_dir(spark, "name_counts"), sep=" ", line_sep="\n")
     return result
 
 
