@@ -75,7 +75,7 @@ def late_rows(spark: SparkSession, tables_dir: str, size_ms: int = 5000) -> Data
 
 def sliding_event_sum(spark: SparkSession, tables_dir: str, size_ms: int = 4000,
                       slide_ms: int = 2000) -> DataFrame:
-    """Unkeyed sums over sliding event-time windows; lateness is judged per window."""
+    """Unkeyed sums over sliding event-time windows; lateness is decided per window."""
     hw = high_water(numbers(spark, tables_dir), "seq", F.col("epoch_ms"))
     exploded = hw.withColumn("__ws", F.explode(sliding_starts_ms(F.col("epoch_ms"), size_ms, slide_ms)))
     kept = exploded.where(not_late(F.col("__ws") + size_ms, F.col("max_before")))
