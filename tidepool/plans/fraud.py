@@ -53,13 +53,22 @@ def city_changes(txns: DataFrame, window_s: float = 10.0, at_least: int = 2) ->
     """Transactions at or after a customer's ``at_least``-th city change within an arrival window.
 
     City is Unicode lower-cased with spaces kept, null read as ``""``. A row
-    changes city when the previous row's city is not empty and differs. Groups
-    are one customer's rows in one short window, so the ordered window is
-    small even for the busiest customer.
+    changes city when the previous row's city is not empty and differs.
+    Reaching ``at_least`` changes takes more than ``at_least`` rows, so rows
+    are first counted per (customer, window) with a map-side-combined
+    aggregate, and only rows of groups that are busy enough are shuffled for
+    the ordered walk. Groups are one customer's rows in one short window, so
+    the walk stays small even for the busiest customer.
     """
+    windowed = txns.withColumn("window_start", floor_ts(F.col("arrival_ts"), window_s))
+    busy = (windowed.groupBy("customer_id", "window_start").agg(F.count("*").alias("__rows"))
+            .where(F.col("__rows") > at_least)
+            .select(F.col("customer_id").alias("__c"), F.col("window_start").alias("__w")))
+    candidates = windowed.join(
+        busy, F.col("customer_id").eqNullSafe(F.col("__c")) & F.col("window_start").eqNullSafe(F.col("__w")),
+        "left_semi")
     w = Window.partitionBy("customer_id", "window_start").orderBy("seq")
-    marked = (txns.withColumn("window_start", floor_ts(F.col("arrival_ts"), window_s))
-              .withColumn("__city", F.lower(F.coalesce(F.col("city"), F.lit(""))))
+    marked = (candidates.withColumn("__city", F.lower(F.coalesce(F.col("city"), F.lit(""))))
               .withColumn("__prev", F.lag("__city").over(w)))
     change = ((F.col("__prev").isNotNull()) & (F.col("__prev") != "") &
               (F.col("__city") != F.col("__prev"))).cast("bigint")
