@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import checkpoint_root
+import uuid
+
+from tidepool.session import checkpoint_root, work_dir
 
 
 def weighted_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -21,6 +23,23 @@ def vertices(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("vertex"))).distinct())
 
 
+def bucketed_links(edges: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Distinct non-loop edges with their least weight, written once as a table bucketed by ``src``.
+
+    The table lives under the checkpoint root. Joins on ``src`` read it
+    without a shuffle: a round that cannot broadcast its frontier shuffles
+    only the frontier, never the edges.
+    """
+    spark = edges.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    name = f"tidepool_links_{uuid.uuid4().hex[:12]}"
+    (edges.where(F.col("src") != F.col("dst"))
+     .groupBy("src", "dst").agg(F.min("weight").alias("weight"))
+     .write.bucketBy(n, "src").sortBy("src")
+     .option("path", work_dir(spark, "links")).saveAsTable(name))
+    return spark.table(name)
+
+
 def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataFrame:
     """Least total weight from ``source`` to every vertex over paths of at most ``max_rounds`` edges.
 
@@ -35,9 +54,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    links = (edges.where(F.col("src") != F.col("dst"))
-             .groupBy("src", "dst").agg(F.min("weight").alias("weight"))
-             .checkpoint())
+    links = bucketed_links(edges)
     dist = spark.createDataFrame([(source, 0.0)], "vertex string, distance double")
     frontier = dist
     for _ in range(max_rounds):
