@@ -124,3 +124,23 @@ def test_allowed_lateness_stream_equals_batch_and_logs_each_update(spark, tmp_pa
     # One update per accepted reading. Too late: seq 5 and 6, whose window end plus the
     # allowance (25000, 30000) is at or before 30000, and seq 7.
     assert sorted(r.seq for r in updates.collect()) == [1, 2, 3, 4]
+
+
+def test_watched_folder_polls_and_skips_names_that_fail_the_filter(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, _rows(0, 10), NUM, 0)
+    root = str(tmp_path / "job")
+    query = jobs.watch_folder(spark, landing, glob="*.parquet", root=root, once=False,
+                              interval="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, landing, _rows(10, 5), NUM, 1)
+        # A file whose name fails the filter; made up for the test.
+        (tmp_path / "landing" / "notes.txt").write_text("not data\n", encoding="utf-8")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(r.seq for r in spark.read.parquet(os.path.join(root, "out")).collect())
+    assert got == list(range(15))
+    again = jobs.watch_folder(spark, landing, glob="*.parquet", root=root)
+    assert again.count() == 15
