@@ -9,8 +9,6 @@ number. Only the per-split counts (one row per split) are ordered globally.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

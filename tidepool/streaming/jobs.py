@@ -11,6 +11,7 @@ Running it again with the same ``root`` resumes where it stopped.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,13 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, os.path.join(d["out"], "stats"), batch_id)
-        for name, cols in parts.items():
-            write_batch(batch.select(*cols), os.path.join(d["out"], name), batch_id)
+        outputs = {"stats": batch, **{name: batch.select(*cols) for name, cols in parts.items()}}
+        # Six independent writes of one cached batch, submitted as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            done = [pool.submit(write_batch, df, os.path.join(d["out"], name), batch_id)
+                    for name, df in outputs.items()]
+            for future in done:
+                future.result()
         batch.unpersist()
 
     run(start_batches(stats, deliver, d["checkpoint"], once))
