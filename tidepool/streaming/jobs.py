@@ -1,8 +1,10 @@
 """End-to-end streaming jobs over the feed tables.
 
 Every job takes ``(spark, tables_dir)`` plus optional ``root`` (its working
-folder; a new one under ``spark.checkpoint.dir`` by default) and ``once``
-(bounded run: process everything present, then stop). Each job reads its feed
+folder; a new one under ``spark.checkpoint.dir`` by default), ``once``
+(bounded run: process everything present, then stop) and
+``max_files_per_trigger`` (an upper bound on each micro-batch, which also bounds
+what one key's stateful step sees at a time). Each job reads its feed
 as a file stream, checkpoints progress and state, writes through sinks that
 commit with the checkpoint, and returns its output read back from the sink.
 Running it again with the same ``root`` resumes where it stopped.
@@ -32,7 +34,8 @@ NUMBERS, POSTS = "number_feed", "post_feed"
 
 
 def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None = None,
-                        once: bool = True) -> DataFrame:
+                        once: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per month and after every sale: running sum, min, max and the sales holding the extremes.
 
     Writes five folders (``sum``, ``min``, ``min_row``, ``max``, ``max_row``)
@@ -40,7 +43,7 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
     """
     use_rocksdb_state(spark)
     d = job_dirs(spark, "sales_running_stats", root)
-    feed = kept_sales(table_stream(spark, tables_dir, SALES)).select(
+    feed = kept_sales(table_stream(spark, tables_dir, SALES, max_files_per_trigger)).select(
         "seq", "month", F.col("profit").cast("bigint").alias("value"))
     stats = feed.groupBy("month").transformWithStateInPandas(
         RunningStats(["month"]),
@@ -66,7 +69,8 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
-                      once: bool = True) -> DataFrame:
+                      once: bool = True,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running headcount per department from the roster stream, skipping listed employees.
 
     The exclusion list is a lookup table (a stream-static anti join). Running
@@ -76,7 +80,7 @@ def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = N
     use_rocksdb_state(spark)
     d = job_dirs(spark, "headcount_monitor", root)
     excluded = read_table(spark, tables_dir, EXCLUSIONS).select("emp_id")
-    kept = table_stream(spark, tables_dir, STAFF).join(excluded, "emp_id", "left_anti")
+    kept = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).join(excluded, "emp_id", "left_anti")
     counts = kept.select("seq", "dept").groupBy("dept").transformWithStateInPandas(
         RunningCount(["seq"], ["seq", "dept"]), "seq long, dept string, n long", "Append", "None")
     out = os.path.join(d["out"], "running")
@@ -85,7 +89,8 @@ def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       once: bool = True) -> DataFrame:
+                       once: bool = True,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of English climate posts per app label and hour, from the raw JSON stream.
 
     Rows that are not one JSON object are set aside in ``out/rejects``;
@@ -94,7 +99,7 @@ def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     """
     use_rocksdb_state(spark)
     d = job_dirs(spark, "post_trend_monitor", root)
-    raw = table_stream(spark, tables_dir, POSTS)
+    raw = table_stream(spark, tables_dir, POSTS, max_files_per_trigger)
     rejects = raw.where(~is_json_object(F.col("value")) | F.col("value").isNull())
     set_aside = start_file_sink(rejects, os.path.join(d["out"], "rejects"),
                                 os.path.join(d["checkpoint"], "rejects"), once=once)
@@ -114,11 +119,12 @@ def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def count_batch_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       once: bool = True, size: int = 10) -> tuple[DataFrame, dict[str, str]]:
+                       once: bool = True, size: int = 10,
+                       max_files_per_trigger: int | None = None) -> tuple[DataFrame, dict[str, str]]:
     """The ten-reading group sums as a checkpointed stream; returns (output, folders)."""
     use_rocksdb_state(spark)
     d = job_dirs(spark, "count_batches", root)
-    feed = table_stream(spark, tables_dir, NUMBERS).where(F.col("value").isNotNull()).select(
+    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger).where(F.col("value").isNotNull()).select(
         "seq", "key", "value")
     groups = feed.groupBy("key").transformWithStateInPandas(
         CountBatches(size), "key long, batch long, sum long, last_seq long", "Append", "None")
@@ -151,7 +157,8 @@ def state_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def stream_file_sink(spark: SparkSession, tables_dir: str, root: str | None = None,
-                     once: bool = True, max_records_per_file: int = 100_000) -> DataFrame:
+                     once: bool = True, max_records_per_file: int = 100_000,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings appended as ``seq,key,epoch_ms,value`` text lines to rolling part files.
 
     A new part file starts every micro-batch and whenever one reaches
@@ -159,7 +166,7 @@ def stream_file_sink(spark: SparkSession, tables_dir: str, root: str | None = No
     are read back.
     """
     d = job_dirs(spark, "stream_file_sink", root)
-    feed = table_stream(spark, tables_dir, NUMBERS)
+    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger)
     lines = feed.select(F.concat_ws(",", F.col("seq").cast("string"), F.col("key").cast("string"),
                                     F.col("epoch_ms").cast("string"),
                                     F.coalesce(F.col("value").cast("string"), F.lit(""))).alias("value"))
@@ -188,10 +195,11 @@ def buffered_sink(spark: SparkSession, tables_dir: str, root: str | None = None,
 
 
 def topic_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
-                 once: bool = True) -> DataFrame:
+                 once: bool = True,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the post messages (offset ``seq``, body ``value``) and keep each once."""
     d = job_dirs(spark, "topic_ingest", root)
-    msgs = table_stream(spark, tables_dir, POSTS).select(
+    msgs = table_stream(spark, tables_dir, POSTS, max_files_per_trigger).select(
         F.col("seq").alias("msg_offset"), F.col("value"))
     run(start_file_sink(msgs, d["out"], d["checkpoint"], once=once))
     return spark.read.parquet(d["out"])
@@ -211,7 +219,8 @@ def _sentinel_schema_folder(spark: SparkSession, like: DataFrame, folder: str) -
 
 def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                        once: bool = True, delay: str = "1 minute",
-                       end_of_feed: bool = True) -> DataFrame:
+                       end_of_feed: bool = True,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The four fraud rules over the transaction stream, appended to ``out/alerts/<part>``.
 
     * watch-list and lost-card hits: stream-static semi joins;
@@ -228,7 +237,7 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     use_rocksdb_state(spark)
     d = job_dirs(spark, "card_fraud_monitor", root)
     control = os.path.join(d["root"], "control")
-    txns = table_stream(spark, tables_dir, TXNS)
+    txns = table_stream(spark, tables_dir, TXNS, max_files_per_trigger)
     cols = txns.columns
     _sentinel_schema_folder(spark, txns, control)
     feed = txns.unionByName(file_stream(spark, control, schema=txns.schema))
@@ -298,7 +307,8 @@ def _changes_pct(cur, prev):
 
 def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                    once: bool = True, threshold_pct: float = 5.0,
-                   end_of_feed: bool = True) -> DataFrame:
+                   end_of_feed: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Price ticks stream to typed ticks, one-minute bars and five-minute large-move alerts.
 
     1. ``marked``: every tick with its event time and the high-water mark of
@@ -319,7 +329,7 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
     d = job_dirs(spark, "market_monitor", root)
     out, ck = d["out"], d["checkpoint"]
     control = os.path.join(d["root"], "control")
-    ticks = table_stream(spark, tables_dir, "price_ticks")
+    ticks = table_stream(spark, tables_dir, "price_ticks", max_files_per_trigger)
     _sentinel_schema_folder(spark, ticks, control)
     feed = ticks.unionByName(file_stream(spark, control, schema=ticks.schema))
     stamped = feed.withColumn("__ts", parse_day_first(F.col("trade_date"), F.col("trade_time")))
@@ -400,7 +410,8 @@ def market_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolving_lookup(spark: SparkSession, tables_dir: str, root: str | None = None,
-                    once: bool = True) -> DataFrame:
+                    once: bool = True,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Roster rows kept unless an exclusion entry for the employee arrived earlier.
 
     The roster and the exclusion list are two streams merged in arrival order
@@ -411,9 +422,9 @@ def evolving_lookup(spark: SparkSession, tables_dir: str, root: str | None = Non
 
     use_rocksdb_state(spark)
     d = job_dirs(spark, "evolving_lookup", root)
-    roster = table_stream(spark, tables_dir, STAFF).select(
+    roster = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).select(
         F.lit(0).alias("kind"), "seq", "emp_id", "dept")
-    entries = table_stream(spark, tables_dir, EXCLUSIONS).select(
+    entries = table_stream(spark, tables_dir, EXCLUSIONS, max_files_per_trigger).select(
         F.lit(1).alias("kind"), "seq", "emp_id", F.lit(None).cast("string").alias("dept"))
     kept = roster.unionByName(entries).groupBy("emp_id").transformWithStateInPandas(
         GrowingList(["seq", "emp_id", "dept"]), "seq long, emp_id string, dept string",
@@ -423,7 +434,8 @@ def evolving_lookup(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def running_token_count(spark: SparkSession, tables_dir: str, root: str | None = None,
-                        once: bool = True) -> DataFrame:
+                        once: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count per token of the post texts, consumed as a message stream.
 
     Messages are parsed, split at single spaces and counted per token in
@@ -433,7 +445,7 @@ def running_token_count(spark: SparkSession, tables_dir: str, root: str | None =
 
     use_rocksdb_state(spark)
     d = job_dirs(spark, "running_token_count", root)
-    posts, _ = parse_posts(table_stream(spark, tables_dir, POSTS))
+    posts, _ = parse_posts(table_stream(spark, tables_dir, POSTS, max_files_per_trigger))
     counts = tokens(posts).groupBy("token").transformWithStateInPandas(
         RunningCount(["seq", "pos"], ["seq", "pos", "token"]),
         "seq long, pos int, token string, n long", "Append", "None")
@@ -443,7 +455,8 @@ def running_token_count(spark: SparkSession, tables_dir: str, root: str | None =
 
 def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = None,
                      once: bool = True, size_ms: int = 5000,
-                     allowance_ms: int = 10_000) -> DataFrame:
+                     allowance_ms: int = 10_000,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-second event-time sums where rows up to ``allowance_ms`` late still update their window.
 
     1. ``marked``: each reading with the highest event time of earlier
@@ -458,7 +471,7 @@ def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = No
 
     use_rocksdb_state(spark)
     d = job_dirs(spark, "allowed_lateness", root)
-    feed = table_stream(spark, tables_dir, NUMBERS)
+    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger)
     marked_dir = os.path.join(d["out"], "marked")
     marked = feed.select(*feed.columns, F.col("epoch_ms").alias("ts_ms"), F.lit(0).alias("__all")) \
         .groupBy("__all").transformWithStateInPandas(
