@@ -23,6 +23,11 @@ def test_space_tokens_keep_leading_and_inner_empties(spark):
     assert got == [["", "a", "", "b"], ["a"], [], [], ["a"], ["x\ty", "z"], None]
 
 
+def test_space_tokens_can_drop_empties(spark):
+    got = _one(spark, lambda c: space_tokens(c, drop_empty=True), [" a  b ", "   ", "x"])
+    assert got == [["a", "b"], [], ["x"]]
+
+
 def test_hour_label(spark):
     got = _one(spark, hour_label, ["Mon Feb 02 15:24:15 +0000 2026", "Tue Feb 03 01:00:00 +0000 2026", None])
     assert got == ["15th hour", "01th hour", None]

@@ -17,15 +17,16 @@ def plain_int(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_INT), text.try_cast("int"))
 
 
-def space_tokens(text: Column) -> Column:
+def space_tokens(text: Column, drop_empty: bool = False) -> Column:
     """Split at every single space, dropping only trailing empty tokens.
 
     Leading and inner empty tokens are kept (``" a  b "`` gives ``["", "a",
-    "", "b"]``). A text that is empty or only spaces gives an empty array.
+    "", "b"]``) unless ``drop_empty``. A text that is empty or only spaces
+    gives an empty array.
     """
     trimmed = F.regexp_replace(text, " +$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, " "))
+    tokens = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
+    return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 
 
 def hour_label(created_at: Column) -> Column:
