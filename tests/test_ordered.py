@@ -40,12 +40,13 @@ def _scans():
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=ROWS, inclusive=st.booleans(), buckets=st.sampled_from([1, 2, 3, 7, 64]))
-def test_running_matches_sequential(spark, rows, inclusive, buckets):
+@given(rows=ROWS, inclusive=st.booleans(), buckets=st.sampled_from([1, 2, 3, 7, 64]),
+       ranges=st.sampled_from(["count", "width"]))
+def test_running_matches_sequential(spark, rows, inclusive, buckets, ranges):
     # Sparse, uneven seq values so buckets hold different numbers of rows.
     seqs = sorted(random.Random(len(rows)).sample(range(10_000), len(rows)))
     df = spark.createDataFrame([(s, k, v) for s, (k, v) in zip(seqs, rows)], "seq long, k string, v long")
-    got = running(df, "seq", _scans(), ["k"], inclusive, buckets).collect()
+    got = running(df, "seq", _scans(), ["k"], inclusive, buckets, ranges=ranges).collect()
     expected = _expected(rows, inclusive)
     by_seq = {s: i for i, s in enumerate(seqs)}
     assert len(got) == len(rows)
@@ -53,6 +54,18 @@ def test_running_matches_sequential(spark, rows, inclusive, buckets):
         assert (r.s, r.c, r.lo, r.hi, r.f, r.l) == expected[by_seq[r.seq]]
 
 
+def test_count_ranges_split_a_burst(spark):
+    # 900 rows in a narrow stretch of seq, 100 spread wide: ranges by count split the burst.
+    seqs = list(range(1000, 1900)) + [10_000 * i for i in range(1, 101)]
+    df = spark.createDataFrame([(s, 1) for s in seqs], "seq long, v long")
+    from tidepool.operators.ordered import cut_bucket, order_cuts
+    cuts = order_cuts(df, "seq", 8)
+    sizes = [r["count"] for r in df.groupBy(cut_bucket(df, "seq", cuts).alias("b")).count().collect()]
+    assert max(sizes) <= 250
+    got = running(df, "seq", [Scan("s", "sum", F.col("v"))], buckets=8).orderBy("seq").collect()
+    assert [r.s for r in got] == list(range(1, 1001))
+
+
 def test_unkeyed_high_water_mark(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (3, 9), (4, 1), (5, 9)], "seq long, t long")
     got = {r.seq: r.m for r in running(df, "seq", [Scan("m", "max", F.col("t"))], inclusive=False,

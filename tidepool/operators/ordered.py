@@ -18,9 +18,11 @@ and computes the scan in three parallel steps:
 3. the carry-in is joined back on ``(key, bucket)`` and combined with the
    in-range value.
 
-The range bounds are two numbers read with one small aggregate. The only
-requirement for exact results is that the bucket is a non-decreasing function
-of the order, which clamped floor division over any range guarantees. The
+The ranges are cut at approximate quantiles of the order (or evenly over its
+min-max span); only the cut points, a few numbers per range, reach the
+driver. The only requirement for exact results is that the bucket is a
+non-decreasing function of the order, which a search over sorted cut points
+(or clamped floor division) guarantees. The
 rows are shuffled once, by (key, range); bucket totals are taken from the
 window's output without another shuffle, and the carry-in table (one row per
 key and range) is small enough to be broadcast back.
@@ -80,6 +82,39 @@ def order_bounds(df: DataFrame, order_col: str) -> tuple[float | None, float | N
     return row["lo"], row["hi"]
 
 
+def order_cuts(df: DataFrame, order_col: str, buckets: int, sample_rows: int = 200_000) -> list[float]:
+    """About ``buckets - 1`` cut points splitting ``order_col`` into ranges of similar row counts.
+
+    Cut points only balance the work (any sorted cuts give exact results), so
+    they are taken from a sample of about ``sample_rows`` rows.
+    """
+    if buckets <= 1:
+        return []
+    values = df.select(_as_number(df, order_col).alias("__tp_o"))
+    total = values.count()
+    if total > sample_rows:
+        values = values.sample(fraction=sample_rows / total, seed=17)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = values.approxQuantile("__tp_o", probs, 1.0 / (4 * buckets))
+    return sorted(set(c for c in cuts if c is not None))
+
+
+def _search(num: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of cuts at or below ``num``, found by a balanced comparison tree."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(num < F.lit(cuts[mid]), _search(num, cuts, lo, mid)).otherwise(
+        _search(num, cuts, mid + 1, hi))
+
+
+def cut_bucket(df: DataFrame, order_col: str, cuts: list[float]) -> Column:
+    """Range index of ``order_col`` between sorted ``cuts``; non-decreasing in the order."""
+    if not cuts:
+        return F.lit(0)
+    return _search(_as_number(df, order_col), cuts, 0, len(cuts)).cast("int")
+
+
 def order_bucket(df: DataFrame, order_col: str, buckets: int,
                  bounds: tuple[float | None, float | None]) -> Column:
     """Bucket index in ``[0, buckets)``, non-decreasing in ``order_col``.
@@ -154,7 +189,8 @@ def _combine(scan: Scan, carry: Column, local: Column) -> Column:
 
 def running(df: DataFrame, order: list[str] | str, scans: list[Scan],
             partition_by: list[str] | tuple = (), inclusive: bool = True,
-            buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+            buckets: int | None = None, bounds_from: DataFrame | None = None,
+            ranges: str = "width") -> DataFrame:
     """Add one column per scan: its aggregate over earlier rows of the same partition.
 
     ``order`` lists the ordering columns; together they must be unique within a
@@ -163,17 +199,26 @@ def running(df: DataFrame, order: list[str] | str, scans: list[Scan],
     rows strictly before it (a high-water mark or previous value).
     Rows whose first order column is null are not allowed.
 
-    The range of the first order column is read from ``bounds_from`` (default
-    ``df``) with one small aggregate; pass a cheaper frame that covers the
-    same values, such as the source table of a derived ``df``.
+    Ranges are read from ``bounds_from`` (default ``df``); pass a cheaper
+    frame with the same spread of values, such as the source table of a
+    derived ``df``. ``ranges="width"`` (default) cuts the min-max span evenly,
+    one aggregate that Parquet footers can answer; it balances orders that
+    grow steadily, such as arrival positions. ``ranges="count"`` cuts at
+    approximate quantiles of a sample, so a burst of rows in a short stretch of
+    the order is split like any other stretch, at the cost of two more jobs.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = list(partition_by)
     n_buckets = buckets or default_buckets(df)
     source = bounds_from if bounds_from is not None else df
-    bounds = order_bounds(source, order[0])
+    if ranges == "count":
+        bucket = cut_bucket(df, order[0], order_cuts(source, order[0], n_buckets))
+    elif ranges == "width":
+        bucket = order_bucket(df, order[0], n_buckets, order_bounds(source, order[0]))
+    else:
+        raise ValueError("ranges must be 'count' or 'width'")
     part = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    tagged = df.select("*", part.alias(_K), order_bucket(df, order[0], n_buckets, bounds).alias(_B))
+    tagged = df.select("*", part.alias(_K), bucket.alias(_B))
 
     end = Window.currentRow if inclusive else -1
     frame = (Window.partitionBy(_K, _B).orderBy(*order)
@@ -202,7 +247,7 @@ def running(df: DataFrame, order: list[str] | str, scans: list[Scan],
 
 def row_number(df: DataFrame, order: list[str] | str, name: str = "n",
                partition_by: list[str] | tuple = (), buckets: int | None = None,
-               bounds_from: DataFrame | None = None) -> DataFrame:
+               bounds_from: DataFrame | None = None, ranges: str = "width") -> DataFrame:
     """1-based position of each row within its partition, in ``order``."""
     return running(df, order, [Scan(name, "count", F.lit(1))], partition_by, True, buckets,
-                   bounds_from)
+                   bounds_from, ranges)
