@@ -144,3 +144,22 @@ def test_watched_folder_polls_and_skips_names_that_fail_the_filter(spark, tmp_pa
     assert got == list(range(15))
     again = jobs.watch_folder(spark, landing, glob="*.parquet", root=root)
     assert again.count() == 15
+
+
+def test_latest_only_emission_keeps_final_figures(spark, tmp_path):
+    from tidepool.plans import staff
+    rows = [(i, f"E{i % 7}", "n", "r", ["A", "B", "b "][i % 3], "x") for i in range(40)]
+    tables = str(tmp_path / "tables")
+    roster = os.path.join(tables, "staff.parquet")
+    schema = "seq long, emp_id string, name string, role string, dept string, dept_code string"
+    _land(spark, roster, rows[:25], schema, 0)
+    _land(spark, roster, rows[25:], schema, 1)
+    spark.createDataFrame([("E3", "n", "r", "A", "x", 5)], "emp_id string, name string, role string, "
+                          "dept string, dept_code string, seq long").write.parquet(
+        os.path.join(tables, "staff_exclusions.parquet"))
+    root = str(tmp_path / "job")
+    got = jobs.headcount_monitor(spark, tables, root=root, emit="latest", max_files_per_trigger=1)
+    want = staff.headcount(spark, tables)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    written = spark.read.parquet(os.path.join(root, "out", "running")).count()
+    assert written <= 2 * 3  # one row per department and micro-batch

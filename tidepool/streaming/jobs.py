@@ -35,9 +35,12 @@ NUMBERS, POSTS = "number_feed", "post_feed"
 
 def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None = None,
                         once: bool = True,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, emit: str = "each") -> DataFrame:
     """Per month and after every sale: running sum, min, max and the sales holding the extremes.
 
+    ``emit="latest"`` writes only each month's figures after its last sale of a
+    micro-batch, which bounds the output by months rather than sales.
+
     Writes five folders (``sum``, ``min``, ``min_row``, ``max``, ``max_row``)
     plus ``stats`` with every figure, one commit per micro-batch.
     """
@@ -46,7 +49,7 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
     feed = kept_sales(table_stream(spark, tables_dir, SALES, max_files_per_trigger)).select(
         "seq", "month", F.col("profit").cast("bigint").alias("value"))
     stats = feed.groupBy("month").transformWithStateInPandas(
-        RunningStats(["month"]),
+        RunningStats(["month"], emit),
         "seq long, month string, running_sum long, running_min int, running_max int, "
         "min_seq long, max_seq long", "Append", "None")
     parts = {"sum": ["seq", "month", "running_sum"], "min": ["seq", "month", "running_min"],
@@ -70,19 +73,20 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
 
 def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                       once: bool = True,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, emit: str = "each") -> DataFrame:
     """Running headcount per department from the roster stream, skipping listed employees.
 
     The exclusion list is a lookup table (a stream-static anti join). Running
-    counts ``(seq, dept, n)`` are appended to ``out/running``; the result is
-    the latest count per department.
+    counts ``(seq, dept, n)`` are appended to ``out/running`` (every row, or
+    with ``emit="latest"`` each department's last count per micro-batch); the
+    result is the latest count per department.
     """
     use_rocksdb_state(spark)
     d = job_dirs(spark, "headcount_monitor", root)
     excluded = read_table(spark, tables_dir, EXCLUSIONS).select("emp_id")
     kept = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).join(excluded, "emp_id", "left_anti")
     counts = kept.select("seq", "dept").groupBy("dept").transformWithStateInPandas(
-        RunningCount(["seq"], ["seq", "dept"]), "seq long, dept string, n long", "Append", "None")
+        RunningCount(["seq"], ["seq", "dept"], emit), "seq long, dept string, n long", "Append", "None")
     out = os.path.join(d["out"], "running")
     run(start_file_sink(counts, out, d["checkpoint"], once=once))
     return (spark.read.parquet(out).groupBy("dept").agg(F.max("n").alias("headcount")))
@@ -90,7 +94,7 @@ def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = N
 
 def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                        once: bool = True,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, emit: str = "each") -> DataFrame:
     """Running counts of English climate posts per app label and hour, from the raw JSON stream.
 
     Rows that are not one JSON object are set aside in ``out/rejects``;
@@ -109,7 +113,7 @@ def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None =
         "seq", source_label(F.col("source")).alias("source"),
         hour_label(F.col("created_at")).alias("hour"))
     counts = counted.groupBy("source", "hour").transformWithStateInPandas(
-        RunningCount(["seq"], ["seq", "source", "hour"]),
+        RunningCount(["seq"], ["seq", "source", "hour"], emit),
         "seq long, source string, hour string, n long", "Append", "None")
     out = os.path.join(d["out"], "running")
     counting = start_file_sink(counts, out, os.path.join(d["checkpoint"], "running"), once=once)

@@ -20,6 +20,12 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _emit_mode(emit: str) -> str:
+    if emit not in ("each", "latest"):
+        raise ValueError("emit must be 'each' or 'latest'")
+    return emit
+
+
 def _rows(rows, order: list[str]) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
     if not frames:
@@ -28,11 +34,12 @@ def _rows(rows, order: list[str]) -> pd.DataFrame:
 
 
 class RunningCount(StatefulProcessor):
-    """Per key: the running number of rows, after each row (``n``)."""
+    """Per key: the running number of rows (``n``), after each row or, with ``emit="latest"``, once per batch."""
 
-    def __init__(self, order: list[str], out_cols: list[str]):
+    def __init__(self, order: list[str], out_cols: list[str], emit: str = "each"):
         self.order = order
         self.out_cols = out_cols
+        self.emit = _emit_mode(emit)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("count", "n long")
@@ -44,7 +51,8 @@ class RunningCount(StatefulProcessor):
         start = self.count.get()[0] if self.count.exists() else 0
         pdf["n"] = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
         self.count.update((int(pdf["n"].iloc[-1]),))
-        yield pdf[self.out_cols + ["n"]]
+        out = pdf[self.out_cols + ["n"]]
+        yield out.tail(1) if self.emit == "latest" else out
 
     def close(self) -> None:
         pass
@@ -54,10 +62,12 @@ class RunningStats(StatefulProcessor):
     """Per key: running sum, minimum and maximum of ``value`` and the ``seq`` holding each extreme.
 
     The earliest row wins ties. Rows are ``seq``, key columns and ``value``.
+    With ``emit="latest"`` only each key's last row of a batch is emitted.
     """
 
-    def __init__(self, key_cols: list[str]):
+    def __init__(self, key_cols: list[str], emit: str = "each"):
         self.key_cols = key_cols
+        self.emit = _emit_mode(emit)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.stats = handle.getValueState(
@@ -84,7 +94,7 @@ class RunningStats(StatefulProcessor):
         out["running_max"] = maxs.astype("int32")
         out["min_seq"] = min_seq
         out["max_seq"] = max_seq
-        yield out
+        yield out.tail(1) if self.emit == "latest" else out
 
     def close(self) -> None:
         pass
