@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from tidepool.sources.posts import is_json_object, parse_posts
 from tidepool.sources.tables import read_table
 from tidepool.streaming.io import (file_stream, job_dirs, read_batches, run, start_batches,
                                    start_file_sink, table_stream, use_rocksdb_state, write_batch)
+from tidepool.operators.ordered import Scan, running
 from tidepool.streaming.processors import CityChanges, CountBatches, RunningCount, RunningStats
 
 NUMBERS, POSTS = "number_feed", "post_feed"
@@ -304,6 +306,41 @@ def watch_folder(spark: SparkSession, folder: str, glob: str = "*.parquet", fmt:
     return spark.read.parquet(d["out"])
 
 
+def _mark_batches(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, once: bool,
+                  also=None) -> str:
+    """Stage that adds ``max_before_ms`` (highest ``ts_ms`` of earlier rows, by ``seq``) to a stream.
+
+    Each micro-batch is marked with the parallel ordered scan, seeded with the
+    mark of all earlier batches, read from a one-row-per-batch log. Marked rows
+    and the log are written per batch id and replaced on replay. ``also``, if
+    given, is called with each batch for side outputs. Returns the folder of
+    marked rows.
+    """
+    marked_dir, log_dir = os.path.join(out, "marked"), os.path.join(out, "high_water")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            prior = (spark.read.parquet(log_dir).where(F.col("batch_id") < batch_id)
+                     .agg(F.max("mark")).first()[0])
+        except AnalysisException:  # the first batch: no log yet
+            prior = None
+        marked = running(batch, "seq", [Scan("__mb", "max", F.col("ts_ms"))], inclusive=False,
+                         ranges="count")
+        seed = F.lit(prior).cast("long")
+        write_batch(marked.select(*batch.columns, F.greatest(F.col("__mb"), seed).alias("max_before_ms")),
+                    marked_dir, batch_id)
+        top = batch.agg(F.max("ts_ms")).first()[0]
+        mark = max([m for m in (prior, top) if m is not None], default=None)
+        write_batch(spark.createDataFrame([(mark,)], "mark long"), log_dir, batch_id)
+        if also is not None:
+            also(batch, batch_id)
+        batch.unpersist()
+
+    run(start_batches(feed, deliver, checkpoint, once))
+    return marked_dir
+
+
 def _changes_pct(cur, prev):
     return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(
         (cur - prev).cast("double") / prev * 100.0)
@@ -316,10 +353,13 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
     """Price ticks stream to typed ticks, one-minute bars and five-minute large-move alerts.
 
     1. ``marked``: every tick with its event time and the high-water mark of
-       earlier valid ticks (arrival order, all symbols), appended to a file sink.
-    2. ``rejects``: ticks that do not parse, raw, streamed from ``marked``.
-    3. ``bars`` and ``alerts``: windowed aggregates over on-time ticks, then a
-       per-symbol step that carries the previous window's maximum.
+       earlier valid ticks (arrival order, all symbols), computed per
+       micro-batch with the parallel ordered scan; ticks that do not parse go
+       raw to ``rejects``. Both are written per batch id.
+    2. ``bars`` and ``alerts``: windowed aggregates over on-time ticks, then a
+       per-symbol step that carries the previous window's maximum. They use
+       only maxima, minima and first/last rows, so a replayed batch cannot
+       change them.
 
     Late ticks (window end at or before the high-water mark) reach neither
     output. With ``end_of_feed`` a bounded run ends with a marker that closes
@@ -327,7 +367,7 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
     the next run. Returns the alerts; bars are in ``out/bars``.
     """
     from tidepool.functions.time import parse_day_first
-    from tidepool.streaming.processors import HighWater, PreviousWindow
+    from tidepool.streaming.processors import PreviousWindow
 
     use_rocksdb_state(spark)
     d = job_dirs(spark, "market_monitor", root)
@@ -338,16 +378,17 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
     feed = ticks.unionByName(file_stream(spark, control, schema=ticks.schema))
     stamped = feed.withColumn("__ts", parse_day_first(F.col("trade_date"), F.col("trade_time")))
     valid = F.col("__ts").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
-    with_ms = stamped.select(*ticks.columns, F.when(valid, F.unix_millis("__ts")).alias("ts_ms"),
-                             F.lit(0).alias("__all"))
+    with_ms = stamped.select(*ticks.columns, F.when(valid, F.unix_millis("__ts")).alias("ts_ms"))
     marked_schema = (", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ticks.schema.fields)
                      + ", ts_ms long, max_before_ms long")
-    marked = with_ms.groupBy("__all").transformWithStateInPandas(
-        HighWater(), marked_schema, "Append", "None")
-    marked_dir = os.path.join(out, "marked")
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(F.col("ts_ms").isNull()).select(*ticks.columns),
+                    os.path.join(out, "rejects"), batch_id)
 
     def kept(size_ms: int) -> DataFrame:
-        m = file_stream(spark, marked_dir, schema=marked_schema).where(F.col("ts_ms").isNotNull())
+        m = file_stream(spark, os.path.join(out, "marked"), schema=marked_schema + ", batch_id long"
+                        ).where(F.col("ts_ms").isNotNull())
         start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
         on_time = F.col("max_before_ms").isNull() | (start + size_ms > F.col("max_before_ms"))
         return m.where(on_time).withColumn("ts", F.timestamp_millis("ts_ms"))
@@ -385,10 +426,7 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
                 (F.abs(change) > threshold_pct)).select(
             "symbol", "window_start", F.col("prev_max_price").alias("prev_max"), "max_price",
             change.alias("change_pct"), F.when(F.col("max_price") != 0, F.col("max_at")).alias("max_at"))
-
-        rejects = file_stream(spark, marked_dir, schema=marked_schema).where(
-            F.col("ts_ms").isNull() & F.col("seq").isNotNull()).select(*ticks.columns)
-        return {"rejects": rejects, "bars": bars, "alerts": alerts}
+        return {"bars": bars, "alerts": alerts}
 
     if once and end_of_feed:
         # The newest file is read last; its tick is valid, has the largest
@@ -400,10 +438,10 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
             F.lit("01/01/9999").alias("trade_date"), F.lit("00:00:00").alias("trade_time"),
             F.lit(0.0).alias("price"), F.lit(0).cast("int").alias("volume"))
         marker.select(*ticks.columns).write.mode("append").parquet(control)
-    run(start_file_sink(marked, marked_dir, os.path.join(ck, "marked"), once=once))
+    _mark_batches(spark, with_ms, out, os.path.join(ck, "marked"), once, set_aside)
     started = [start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once)
                for name, q in downstream().items()]
-    for q in started:  # rejects, bars and alerts run side by side
+    for q in started:  # bars and alerts run side by side
         run(q)
     return spark.read.parquet(os.path.join(out, "alerts")).where(F.col("symbol").isNotNull())
 
@@ -464,26 +502,23 @@ def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = No
     """Five-second event-time sums where rows up to ``allowance_ms`` late still update their window.
 
     1. ``marked``: each reading with the highest event time of earlier
-       readings (arrival order), from a one-group stateful pass.
+       readings (arrival order), computed per micro-batch with the parallel
+       ordered scan.
     2. ``updates``: every reading within the allowance updates its window; each
        update ``(seq, window, total, n_rows)`` is appended as a row. Windows
        are handled in groups of one hour, each group's open windows held as
        one state value.
     The result is each window's latest update.
     """
-    from tidepool.streaming.processors import HighWater, WindowUpdates
+    from tidepool.streaming.processors import WindowUpdates
 
     use_rocksdb_state(spark)
     d = job_dirs(spark, "allowed_lateness", root)
     feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger)
-    marked_dir = os.path.join(d["out"], "marked")
-    marked = feed.select(*feed.columns, F.col("epoch_ms").alias("ts_ms"), F.lit(0).alias("__all")) \
-        .groupBy("__all").transformWithStateInPandas(
-            HighWater(), "seq long, key long, epoch_ms long, value long, ts_ms long, max_before_ms long",
-            "Append", "None")
-    run(start_file_sink(marked, marked_dir, os.path.join(d["checkpoint"], "marked"), once=once))
-    rows = file_stream(spark, marked_dir,
-                       schema="seq long, key long, epoch_ms long, value long, ts_ms long, max_before_ms long")
+    marked_dir = _mark_batches(spark, feed.withColumn("ts_ms", F.col("epoch_ms")), d["out"],
+                               os.path.join(d["checkpoint"], "marked"), once)
+    rows = file_stream(spark, marked_dir, schema="seq long, key long, epoch_ms long, value long, "
+                       "ts_ms long, max_before_ms long, batch_id long")
     window_ms = F.col("epoch_ms") - F.pmod(F.col("epoch_ms"), F.lit(size_ms))
     accepted = rows.withColumn("window_ms", window_ms).where(
         F.col("max_before_ms").isNull() |

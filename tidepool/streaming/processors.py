@@ -211,38 +211,6 @@ class CityChanges(StatefulProcessor):
         pass
 
 
-class HighWater(StatefulProcessor):
-    """Exclusive running maximum of ``ts_ms`` over earlier valid rows, in ``seq`` order.
-
-    Used with one constant key: the mark is global across symbols by
-    definition, so this step is sequential; it does a vectorised cumulative
-    max per micro-batch and keeps one number of state.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.mark = handle.getValueState("mark", "max_ts_ms long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, ["seq"])
-        if pdf.empty:
-            return
-        carry = self.mark.get()[0] if self.mark.exists() else None
-        ts = pdf["ts_ms"].astype("float64").to_numpy()
-        cum = np.fmax.accumulate(np.where(np.isnan(ts), -np.inf, ts))
-        before = np.concatenate([[-np.inf], cum[:-1]])
-        if carry is not None:
-            before = np.maximum(before, float(carry))
-        last = max(cum[-1], float(carry) if carry is not None else -np.inf)
-        if np.isfinite(last):
-            self.mark.update((int(last),))
-        out = pdf.drop(columns=["__all"], errors="ignore")
-        out["max_before_ms"] = pd.array(np.where(np.isfinite(before), before, np.nan), dtype="Int64")
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
 class PreviousWindow(StatefulProcessor):
     """Per key: closed windows in start order, each with the previous window's ``cols``.
 
