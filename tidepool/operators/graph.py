@@ -23,12 +23,12 @@ def vertices(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("vertex"))).distinct())
 
 
-def bucketed_links(edges: DataFrame, buckets: int | None = None) -> DataFrame:
+def bucketed_links(edges: DataFrame, buckets: int | None = None) -> tuple[DataFrame, str]:
     """Distinct non-loop edges with their least weight, written once as a table bucketed by ``src``.
 
-    The table lives under the checkpoint root. Joins on ``src`` read it
+    The table's files live under the checkpoint root. Joins on ``src`` read it
     without a shuffle: a round that cannot broadcast its frontier shuffles
-    only the frontier, never the edges.
+    only the frontier, never the edges. Returns the table and its catalog name.
     """
     spark = edges.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -37,7 +37,7 @@ def bucketed_links(edges: DataFrame, buckets: int | None = None) -> DataFrame:
      .groupBy("src", "dst").agg(F.min("weight").alias("weight"))
      .write.bucketBy(n, "src").sortBy("src")
      .option("path", work_dir(spark, "links")).saveAsTable(name))
-    return spark.table(name)
+    return spark.table(name), name
 
 
 def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataFrame:
@@ -54,7 +54,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    links = bucketed_links(edges)
+    links, table = bucketed_links(edges)
     dist = spark.createDataFrame([(source, 0.0)], "vertex string, distance double")
     frontier = dist
     for _ in range(max_rounds):
@@ -71,4 +71,6 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
         dist = merged.select("vertex", "distance")
         if frontier.isEmpty():
             break
+    # Distances are checkpointed; the edge table's catalog entry is no longer needed.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     return vertices(edges).join(dist, "vertex", "left")
