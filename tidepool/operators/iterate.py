@@ -17,15 +17,15 @@ def iterate_until(value: Column, step: Callable[[Column], Column],
     to the data, needs no shuffle and no driver loop, and each row stops
     changing as soon as its condition holds.
     """
-    start = F.struct(value.alias("v"), F.lit(0).alias("n"), until(value).alias("done"))
+    start = F.struct(value.alias("v"), F.lit(0).alias("n"))
 
     def advance(acc: Column, _i: Column) -> Column:
-        nxt = step(acc.getField("v"))
-        moved = F.struct(nxt.alias("v"), (acc.getField("n") + 1).alias("n"),
-                         until(nxt).alias("done"))
-        return F.when(acc.getField("done"), acc).otherwise(moved)
+        # One condition test and at most one step per iteration.
+        v = acc.getField("v")
+        moved = F.struct(step(v).alias("v"), (acc.getField("n") + 1).alias("n"))
+        return F.when(until(v), acc).otherwise(moved)
 
     final = F.aggregate(F.sequence(F.lit(1), F.lit(max_iterations)), start, advance)
     return F.struct(final.getField("v").alias("final_value"),
                     final.getField("n").alias("n_steps"),
-                    final.getField("done").alias("converged"))
+                    until(final.getField("v")).alias("converged"))
