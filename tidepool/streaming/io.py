@@ -10,6 +10,7 @@ repeated output.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,30 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
                        max_files_per_trigger=max_files_per_trigger)
 
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Start a query with at most one state partition per available core.
+
+    A stateful step keeps one state store per shuffle partition; more stores
+    than cores only add work per micro-batch. A query copies the session's
+    settings when it starts and its checkpoint then fixes the count, so the
+    setting is changed only around ``start()``.
+    """
+    current = int(spark.conf.get(_PARTITIONS, "200"))
+    wanted = max(1, min(current, spark.sparkContext.defaultParallelism))
+    if wanted == current:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, str(current))
+
+
 def start_file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
                     once: bool = True, mode: str = "append", options: dict | None = None,
                     interval: str | None = None) -> StreamingQuery:
@@ -71,7 +96,8 @@ def start_file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parque
     w = (df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint)
          .options(**(options or {})))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime=interval or "10 seconds")
-    return w.start(out)
+    with _state_partitions(df.sparkSession):
+        return w.start(out)
 
 
 def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -84,7 +110,8 @@ def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     """
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime=interval or "10 seconds")
-    return w.start()
+    with _state_partitions(df.sparkSession):
+        return w.start()
 
 
 def run(query: StreamingQuery) -> None:
