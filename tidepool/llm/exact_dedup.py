@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidepool.llm.store import stored
 from tidepool.session import work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on local disk, without reserving room ahead in each of many partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FINGERPRINT = "digest string, doc_id long, locator long"
 
 
@@ -75,9 +80,9 @@ def _first_seen(spark, root: str) -> DataFrame:
     Copies are combined before the shuffle, so a text with very many copies
     costs its partition one row per task.
     """
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "locator"))
         seen = spark.readStream.schema(FINGERPRINT).parquet(f"{root}/landed").groupBy("digest").agg(
@@ -86,7 +91,11 @@ def _first_seen(spark, root: str) -> DataFrame:
             "checkpointLocation", f"{root}/state").start()
         query.awaitTermination()
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(f"{root}/state")
     return state.select("key.digest", F.col("value.*")).toDF("digest", "first", "copies").select(
         "digest", F.col("first.doc_id").alias("keep_id"), F.col("first.locator").alias("locator"), "copies")

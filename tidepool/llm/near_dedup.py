@@ -81,13 +81,17 @@ def _search(docs: DataFrame, entries: DataFrame, shingle: int, percent: int) ->
         # The larger set bounds the union from below and the smaller one the
         # intersection from above, so pairs of too different sizes can't link.
         pairs = _candidates(entries, labels, turn).where(
-            100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("a", "b").distinct()
-        pairs = stored(pairs, "candidates")
+            100 * F.least("n", "m") >= percent * F.greatest("n", "m")).groupBy("a", "b").count()
+        if turn == 0:
+            # Most texts are settled by the centre that they meet most often.
+            best = F.max(F.struct("count", (-F.col("b")).alias("b")))
+            pairs = pairs.groupBy("a").agg(best.alias("best")).select("a", (-F.col("best.b")).alias("b"))
+        pairs = stored(pairs.select("a", "b"), "candidates")
         if pairs.isEmpty():
             break
         new = stored(_confirmed(pairs, shingles, percent), "confirmed")
         if new.isEmpty():
-            quiet += 1
+            quiet += turn > 0
         else:
             quiet, found = 0, new if found is None else found.union(new)
             labels = connected_components(found)
@@ -96,16 +100,17 @@ def _search(docs: DataFrame, entries: DataFrame, shingle: int, percent: int) ->
 
 
 def _candidates(entries: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs ``a``, ``b`` (set sizes ``n``, ``m``) not yet in one component.
+    """Pairs ``a``, ``b`` (set sizes ``n``, ``m``) of a text and a bucket's centre
+    that are not yet in one component.
 
-    The first round also pairs everyone in small buckets.
+    The second round also pairs everyone in small buckets.
     """
     if labels is not None:
         entries = entries.join(labels, entries["rep"] == labels["node"], "left").withColumn(
             "component", F.coalesce("component", "rep"))
     else:
         entries = entries.withColumn("component", F.col("rep"))
-    order = F.col("rep") if turn == 0 else F.xxhash64("rep", "bucket", F.lit(turn))
+    order = F.col("rep") if turn < 2 else F.xxhash64("rep", "bucket", F.lit(turn))
     centre = entries.groupBy("bucket").agg(
         F.min(F.struct(order.alias("o"), F.col("rep"), F.col("n"), F.col("component"))).alias("c"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -113,12 +118,13 @@ def _candidates(entries: DataFrame, labels: DataFrame | None, turn: int) -> Data
                            F.col("c.component").alias("other"))
     pairs = entries.join(centre, "bucket").where("component <> other").select(
         F.col("rep").alias("a"), "b", "n", "m")
-    if turn == 0:
+    if turn == 1:
         small = entries.where(F.col("size").between(3, SMALL_BUCKET))
-        mates = small.groupBy("bucket").agg(F.collect_list(F.struct(F.col("rep").alias("b"), F.col("n").alias("m"))).alias("mates"))
+        mates = small.groupBy("bucket").agg(F.collect_list(F.struct(F.col("rep").alias("b"), F.col("n").alias("m"),
+                                                                       F.col("component").alias("other"))).alias("mates"))
         pairs = pairs.union(small.join(mates, "bucket").select("rep", "n", F.explode("mates").alias("mate"))
-                            .where("rep > mate.b").select("rep", "mate.b", "n", "mate.m"))
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "n", "m")
+                            .where("rep > mate.b and component <> mate.other").select("rep", "mate.b", "n", "mate.m"))
+    return pairs
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
