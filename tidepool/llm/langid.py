@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tidepool.llm.tokens import in_portions
 
 UNKNOWN = "und"
-#: Longest stretch that is encoded at once; the dictionary fades beyond it.
-STRETCH = 8192
+#: Longest stretch that is encoded at once, so that a long text can't learn from
+#: itself; and the compression level.
+STRETCH, LEVEL = 1024, 6
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def language_samples(labelled: DataFrame, per_language: int = 100_000, max_text: int = 5_000,
+def language_samples(labelled: DataFrame, per_language: int = 300_000, max_text: int = 5_000,
                      languages: int = 500) -> dict[str, bytes]:
     """Fit: a dictionary of at most ``per_language`` bytes for each ``lang``.
 
@@ -54,7 +55,7 @@ def _letters(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text).lower()
 
 
-def identify(docs: DataFrame, samples: dict[str, bytes], margin: float = 0.02) -> DataFrame:
+def identify(docs: DataFrame, samples: dict[str, bytes], margin: float = 0.005) -> DataFrame:
     """Name the language of every whole text of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``lang_pred``, ``score`` and ``rejected``. The score is 0 when
@@ -86,7 +87,7 @@ def _coders(samples: dict[str, bytes]) -> dict:
     coders = {}
     for lang, sample in samples.items():
         known = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.precompute_compress(level=3)
+        known.precompute_compress(level=LEVEL)
         coders[lang] = zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False,
                                                 write_checksum=False).compress
     return coders

@@ -14,6 +14,8 @@ from tidepool.llm.langid import identify, language_samples
 from tidepool.llm.mixing import mix_sources
 from tidepool.llm.near_dedup import near_duplicates
 from tidepool.llm.packing import pack, token_pieces
+from tidepool.llm.passage_dedup import without_repeats
+from tidepool.llm.suffix_dedup import repeated_passages
 from tidepool.llm.token_files import read_token_files, write_token_files
 from tidepool.llm.topk import integer_vectors, top_k
 from tidepool.sources.tables import read_table
@@ -63,3 +65,14 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer, end_id=0)
     return read_token_files(files).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size and checksum without 50-word passages of earlier ones."""
+    return without_repeats(read_table(spark, tables_dir, "documents"), window=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with both places."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"), window=50)
