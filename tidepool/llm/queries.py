@@ -15,6 +15,7 @@ from tidepool.llm.mixing import mix_sources
 from tidepool.llm.near_dedup import near_duplicates
 from tidepool.llm.packing import pack, token_pieces
 from tidepool.llm.passage_dedup import without_repeats
+from tidepool.llm.scoring import score_texts
 from tidepool.llm.suffix_dedup import repeated_passages
 from tidepool.llm.token_files import read_token_files, write_token_files
 from tidepool.llm.topk import integer_vectors, top_k
@@ -76,3 +77,12 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, with both places."""
     return repeated_passages(read_table(spark, tables_dir, "documents"), window=50)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    scores = score_texts(docs, ~held_out, tokenizer, end_id=1)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
