@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-CLASSES, WIDTH, STEP = 128, 24, 16
+CLASSES, WIDTH, STEP = 256, 32, 16
 CONTEXT = 2 * STEP
 _START = CLASSES
 _MASK = np.where(np.arange(CONTEXT) > np.arange(STEP)[:, None] + STEP, -1e9, 0).astype(np.float32)
@@ -40,20 +40,27 @@ def new_model(seed: int = 0) -> Model:
     return model | {"bias": np.zeros(CLASSES, np.float32), "up_bias": np.zeros(2 * WIDTH, np.float32)}
 
 
+def _safe(logits: np.ndarray) -> np.ndarray:
+    """Shift rows of logits only where their exponentials could overflow."""
+    if logits.max(initial=0) > 60:
+        logits -= logits.max(axis=-1, keepdims=True)
+    return logits
+
+
 def _forward(m: Model, inputs: np.ndarray) -> tuple:
     x = m["embed"][inputs] + m["place"]
     own = x[:, STEP:]
     q, k, v = own @ m["query"], x @ m["key"], x @ m["value"]
     a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _MASK
-    np.exp(a - a.max(axis=2, keepdims=True), out=a)
+    a = np.exp(_safe(a), out=a)
     a /= a.sum(axis=2, keepdims=True)
     seen = a @ v
     z = own + seen @ m["mix"]
     h = np.maximum(z @ m["up"] + m["up_bias"], 0)
     y = z + h @ m["down"]
-    logits = y.reshape(-1, WIDTH) @ m["out"] + m["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return x, own, q, k, v, a, seen, z, h, y, logits
+    logits = y.reshape(-1, WIDTH) @ m["out"]
+    logits += m["bias"]
+    return x, own, q, k, v, a, seen, z, h, y, _safe(logits)
 
 
 def log_likelihood(m: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Scoring texts with language models learned from the corpus itself.
 
 Two figures per text: a word-count baseline, and a causal self-attention model on
-subword ids. The attention model predicts the next id's class; how an id shares
-its class is counted over the whole corpus. Counts of words are a table of any
+subword ids. The attention model predicts the next id's class; how the ids share a
+class, given the class before it, is counted over the whole corpus. Counts of words are a table of any
 size: the most frequent ones, a fixed number, travel to the tasks, and a join
 looks up all others.
 """
@@ -23,9 +23,12 @@ from tidepool.llm.words import hashed_words
 #: Stands for the end of a text among the hashed words.
 END = -1
 FREQUENT = 1 << 17
+#: Pairs of a class and the id after it whose counts the model keeps, the most
+#: frequent ones, and the weight of an id's general share against them.
+PAIRS, PRIOR = 1 << 20, 5.0
 
 
-def score_texts(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int, sample_tokens: int = 2_000_000,
+def score_texts(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int, sample_words: int = 1_000_000,
                 steps: int = 1500) -> DataFrame:
     """Log10 probabilities of all texts of ``docs`` (``doc_id``, ``text``).
 
@@ -36,8 +39,8 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int
 
     Null text is empty: an end alone. With nothing to learn from, all words are
     equally unknown. Word and id counts cover all texts to learn from; only the
-    attention weights are fitted on a sample of about ``sample_tokens`` ids of whole
-    texts, drawn by hash.
+    classes and attention weights are fitted on a sample of about ``sample_words``
+    words of whole texts, drawn by hash.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     counts = rows.where("learn").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -57,9 +60,9 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
         F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - norm)).alias("rare_score"))
 
-    classes, share, model = _fit(texts, sample_tokens, steps)
+    shares, model = _fit(texts, sample_words, int(total), steps)
     scored = texts.select("key", "doc_id", "n_tokens", "n_frequent", "frequent_score", "ids").mapInArrow(
-        lambda batches: _score(batches, classes, share, model),
+        lambda batches: _score(batches, shares, model),
         "key long, doc_id long, n_tokens long, n_frequent long, frequent_score double, score double")
     return scored.join(rare, "key", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
@@ -99,35 +102,58 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, know
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a packed column, and where each text's begin."""
     parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), "<u4"), np.concatenate(([0], np.cumsum([len(p) // 4 for p in parts]))).astype(np.int64)
+    return np.frombuffer(b"".join(parts), "<u4").astype(np.int64), np.concatenate(([0], np.cumsum([len(p) // 4 for p in parts]))).astype(np.int64)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
+class Shares:
+    """How probable an id is within its class, given the class before it."""
+
+    def __init__(self, classes: np.ndarray, pairs: np.ndarray, counts: np.ndarray):
+        """``pairs``: class before << 32 | id, ascending; ``counts``: how often."""
+        self.classes, self.pairs, self.counts = classes, pairs, counts.astype(np.float32)
+        before, ids = pairs >> 32, pairs & 0xFFFFFFFF
+        single = np.bincount(ids, counts, len(classes)) + 0.5
+        self.general = (single / np.bincount(classes, single)[classes]).astype(np.float32)
+        size = attention.CLASSES
+        self.sums = np.bincount(before * size + classes[ids], counts, (size + 1) * size).reshape(-1, size)
+
+    def before(self, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The class before each id, or a mark of its own at the start of a text."""
+        before = np.concatenate(([0], kinds[:-1]))[:len(kinds)]
+        before[bounds[:-1]] = attention.CLASSES
+        return before
+
+    def logs(self, ids: np.ndarray, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        before = self.before(kinds, bounds)
+        pair = before << 32 | ids
+        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0))
+        seen = np.where(self.pairs[at] == pair, self.counts[at], 0) if len(self.pairs) else 0
+        return np.log(seen + PRIOR * self.general[ids]) - np.log(self.sums[before, kinds] + PRIOR)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    empty = Shares(classes, np.empty(0, np.int64), np.empty(0))
     for batch in batches:
-        new = np.bincount(_unpacked(batch.column(0))[0])
-        size = max(len(new), len(counts))
-        counts = np.pad(counts, (0, size - len(counts))) + np.pad(new, (0, size - len(new)))
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
+        for first, last in in_portions(batch.column(0)):
+            if first < last:
+                ids, bounds = _unpacked(batch.column(0)[first:last])
+                pairs, n = np.unique(empty.before(classes[ids], bounds) << 32 | ids, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
 
-def _fit(texts: DataFrame, sample_tokens: int, steps: int) -> tuple[np.ndarray, np.ndarray, attention.Model]:
-    """Class of every id, log share of every id in its class, attention weights."""
+def _fit(texts: DataFrame, sample_words: int, total_words: int, steps: int) -> tuple[Shares, attention.Model]:
     learn = texts.where("learn")
-    counted = learn.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    total = int(counted["n"].sum())
-    counts = np.zeros(max(1 << 16, int(counted["id"].max()) + 1 if total else 0), np.int64)
-    counts[counted["id"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
     luck = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
-    sample = learn.where((luck < sample_tokens / max(total, 1)) & (F.length("ids") <= 4 * max(1, sample_tokens // 50))).select("ids")
-    ids, bounds = _unpacked(sample.toArrow()["ids"].combine_chunks())
-    classes = _classes(ids, counts)
-    totals = np.bincount(classes, counts + 0.5, attention.CLASSES)
-    return classes, np.log(counts + 0.5) - np.log(totals[classes]), attention.train(classes[ids], bounds, steps)
+    sample = learn.where((luck < sample_words / max(total_words, 1)) & (F.col("n_tokens") <= max(1, sample_words // 50)))
+    ids, bounds = _unpacked(sample.select("ids").toArrow()["ids"].combine_chunks())
+    classes = _classes(ids, np.bincount(ids, minlength=1 << 17))
+    pairs = learn.select("ids").mapInArrow(lambda batches: _count_pairs(batches, classes), "pair long, n long")
+    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair")
+    shares = Shares(classes, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+    return shares, attention.train(classes[ids], bounds, steps)
 
 
-def _classes(ids: np.ndarray, counts: np.ndarray, alone: int = 96) -> np.ndarray:
+def _classes(ids: np.ndarray, counts: np.ndarray, alone: int = 200) -> np.ndarray:
     """The most frequent ids have a class of their own; others are grouped with
     ids that have similar neighbours in the sample."""
     order = np.argsort(-counts, kind="stable")
@@ -153,7 +179,7 @@ def _classes(ids: np.ndarray, counts: np.ndarray, alone: int = 96) -> np.ndarray
     return classes
 
 
-def _score(batches: Iterator[pa.RecordBatch], classes: np.ndarray, share: np.ndarray, model: attention.Model,
+def _score(batches: Iterator[pa.RecordBatch], shares: Shares, model: attention.Model,
            portion: int = 512) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in in_portions(batch.column(5), 1 << 20):
@@ -161,9 +187,9 @@ def _score(batches: Iterator[pa.RecordBatch], classes: np.ndarray, share: np.nda
             if not len(part):
                 continue
             ids, bounds = _unpacked(part.column(5))
-            kinds = classes[ids]
+            kinds = shares.classes[ids]
             inputs, places, owner = attention.windows(kinds, bounds)
-            logs = share[ids]
+            logs = shares.logs(ids, kinds, bounds)
             for k in range(0, len(owner), portion):
                 at = places[k:k + portion]
                 found = attention.log_likelihood(model, inputs[k:k + portion], kinds[at])
