@@ -53,7 +53,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")), "sets")
     entries = sets.select("rep", "n", F.explode("buckets").alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Stored totals let Spark split a bucket's rows between tasks in the join.
+    crowded = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "crowded")
     entries = stored(entries.join(crowded, "bucket"), "buckets")
     links = _search(docs, entries, shingle, percent)
 
@@ -114,8 +115,8 @@ def _candidates(entries: DataFrame, labels: DataFrame | None, turn: int) -> Data
     centre = entries.groupBy("bucket").agg(
         F.min(F.struct(order.alias("o"), F.col("rep"), F.col("n"), F.col("component"))).alias("c"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    centre = centre.select("bucket", F.col("c.rep").alias("b"), F.col("c.n").alias("m"),
-                           F.col("c.component").alias("other"))
+    centre = stored(centre.select("bucket", F.col("c.rep").alias("b"), F.col("c.n").alias("m"),
+                                  F.col("c.component").alias("other")), "centres")
     pairs = entries.join(centre, "bucket").where("component <> other").select(
         F.col("rep").alias("a"), "b", "n", "m")
     if turn == 1:

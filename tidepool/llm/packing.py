@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.llm.store import stored
-from tidepool.llm.tokens import in_portions, packed_ids, shared_encoder
+from tidepool.llm.tokens import encoded, packed_ids, shared_encoder
 
 #: Pieces of one length are numbered in groups of about this many.
 NUMBERED_TOGETHER = 500_000
+#: Tokens that leave a Python task at once.
+PORTION = 1 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -33,23 +35,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
         for batch in batches:
-            for first, last in in_portions(batch.column(1)):
-                rows = []
-                for doc_id, text in zip(batch.column(0)[first:last].to_pylist(), batch.column(1)[first:last].to_pylist(), strict=True):
-                    ids = np.append(encoder.encode(text or ""), np.uint32(end_id))
-                    for k, start in enumerate(range(0, len(ids), capacity)):
-                        part = ids[start:start + capacity]
-                        rows.append((doc_id, k, start, len(part), packed_ids(part)))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                        ["doc_id", "piece", "start", "length", "ids"])
+            rows, size = [], 0
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1), encoder, end_id), strict=True):
+                for k, start in enumerate(range(0, len(ids), capacity)):
+                    part = ids[start:start + capacity]
+                    rows.append((doc_id, k, start, len(part), packed_ids(part)))
+                size += len(ids)
+                if size > PORTION:
+                    yield _batch(rows, kinds)
+                    rows, size = [], 0
+            yield _batch(rows, kinds)
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _batch(rows: list[tuple], kinds: tuple) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                                      ["doc_id", "piece", "start", "length", "ids"])
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Place every row of ``pieces`` into a sequence of at most ``capacity``.
 

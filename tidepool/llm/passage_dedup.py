@@ -43,7 +43,7 @@ def repeated_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
         "key long, doc_id long, anchor array<long>, content array<long>, start array<int>, edges array<int>"), "paths")
     paths = paths.select("key", "doc_id", F.explode(F.arrays_zip("anchor", "content", "start", "edges")).alias("p")).select(
         "key", "doc_id", "p.*")
-    shared = paths.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stored(paths.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"), "shared-anchors")
     paths = stored(paths.join(shared, "anchor", "left_semi"), "shared-paths")
 
     owners = stored(paths.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner")), "path-owners")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidepool.llm import attention
 from tidepool.llm.store import stored
-from tidepool.llm.tokens import in_portions, packed_ids, shared_encoder
+from tidepool.llm.tokens import encoded, in_portions, packed_ids, shared_encoder
 from tidepool.llm.words import hashed_words
 
 #: Stands for the end of a text among the hashed words.
@@ -91,7 +91,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, know
             found = known[at] == codes if len(known) else np.zeros(len(codes), bool)
             score = np.bincount(owner[found], logs[at[found]], texts)
             rare, lost = codes[~found], np.concatenate(([0], np.cumsum(np.bincount(owner[~found], minlength=texts))))
-            ids = [packed_ids(np.append(encoder.encode(t or ""), np.uint32(end_id))) for t in part.column(1).to_pylist()]
+            ids = [packed_ids(i) for i in encoded(part.column(1), encoder, end_id)]
             yield pa.RecordBatch.from_arrays(
                 [part.column(2), part.column(0), part.column(3), pa.array(ids, pa.binary()), pa.array(sizes.astype(np.int64)),
                  pa.array(np.bincount(owner[found], minlength=texts).astype(np.int64)), pa.array(score.astype(float)),

@@ -40,7 +40,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     suffixes = stored(texts.mapInArrow(lambda batches: _suffixes(batches, window),
                                        "key long, doc_id long, head array<long>, place array<int>"), "suffixes")
     suffixes = suffixes.select("key", "doc_id", F.explode(F.arrays_zip("head", "place")).alias("s")).select("key", "doc_id", "s.*")
-    shared = suffixes.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stored(suffixes.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"), "shared-anchors")
     places = suffixes.join(shared, "head", "left_semi").groupBy("key").agg(F.collect_set("place").alias("places"))
     around = texts.join(places, "key").select("doc_id", "text", "places").mapInArrow(
         lambda batches: _contexts(batches, window), "doc long, place int, after binary, before binary")

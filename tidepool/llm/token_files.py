@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.llm.store import stored
-from tidepool.llm.tokens import in_portions, packed_ids, shared_encoder
+from tidepool.llm.tokens import encoded, packed_ids, shared_encoder
 from tidepool.session import work_dir
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -105,12 +105,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     folder = folder or work_dir(spark, "token-files")
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         encoder = shared_encoder(tokenizer)
         for batch in batches:
-            for first, last in in_portions(batch.column(1)):
-                for doc_id, text in zip(batch.column(0)[first:last].to_pylist(), batch.column(1)[first:last].to_pylist(), strict=True):
-                    yield doc_id, packed_ids(np.append(encoder.encode(text or ""), np.uint32(end_id)))
+            ids = encoded(batch.column(1), encoder, end_id)
+            yield from zip(batch.column(0).to_pylist(), map(packed_ids, ids), strict=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -118,9 +117,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         store.create_dir(base)
         name = f"{part:06d}-{uuid.uuid4().hex}.tokens"
         with store.open_output_stream(f"{base}/{name}") as out:
-            documents, tokens = write_documents(out, encoded(batches))
+            count, tokens = write_documents(out, documents(batches))
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [f"{folder}/{name}"],
-                                          "documents": [documents], "tokens": [tokens]})
+                                          "documents": [count], "tokens": [tokens]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
     written = stored(ordered.mapInArrow(write, "part int, path string, documents long, tokens long"), "token-file-list")

@@ -49,40 +49,56 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.starts = np.zeros(self.memory + 1, np.int64)
-
-    def _learn(self, units: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([u.decode() for u in units], add_special_tokens=False)]
-        first = len(self.known)
-        if first + len(units) >= len(self.starts):
-            self.starts = np.concatenate((self.starts, np.zeros(first + len(units), np.int64)))
-        ends = self.starts[first] + np.cumsum([len(e) for e in encoded])
-        self.starts[first + 1:first + 1 + len(units)] = ends
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
-        self.ids[self.starts[first]:ends[-1]] = list(chain.from_iterable(encoded))
-        self.known.update(zip(units, range(first, first + len(units)), strict=True))
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text, as unsigned 32-bit integers."""
-        if _OTHER_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        units = _UNIT.findall(text.encode())
-        if not units:
-            return np.empty(0, np.uint32)
-        new = [u for u in set(units) if u not in self.known]
+        self.known = _Numbers()
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin; null is empty."""
+        if len(self.known) > self.memory:
+            self._forget()
+        odd = {k: t for k, t in enumerate(texts) if t and _OTHER_SPACE.search(t)}
+        units = [_UNIT.findall(t.encode()) if t and k not in odd else [] for k, t in enumerate(texts)]
+        sizes = np.array([len(u) for u in units], np.int64)
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(units)), np.int64, int(sizes.sum()))
+        self._learn()
+        start = self.ends[at]
+        length = self.ends[at + 1] - start
+        ends = np.concatenate(([0], np.cumsum(length)))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(start - ends[:-1], length)]
+        bounds = ends[np.concatenate(([0], np.cumsum(sizes)))]
+        for k, text in odd.items():
+            own = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            ids = np.insert(ids, bounds[k], own)
+            bounds[k + 1:] += len(own)
+        return ids, bounds
+
+    def _learn(self) -> None:
+        new, self.known.new = self.known.new, []
         if new:
-            if len(self.known) > self.memory:
-                self._forget()
-                new = list(set(units))
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
-        start = self.starts[at]
-        length = self.starts[at + 1] - start
-        ends = np.cumsum(length)
-        return self.ids[np.arange(ends[-1]) + np.repeat(start - ends + length, length)]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([u.decode() for u in new], add_special_tokens=False)]
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])))
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, unit: bytes) -> int:
+        self[unit] = number = len(self)
+        self.new.append(unit)
+        return number
+
+
+def encoded(texts: pa.Array, encoder: Encoder, end_id: int):
+    """Yields every text's ids, followed by ``end_id``."""
+    for first, last in in_portions(texts):
+        ids, bounds = encoder.encode(texts[first:last].to_pylist())
+        for k in range(last - first):
+            yield np.append(ids[bounds[k]:bounds[k + 1]], np.uint32(end_id))
 
 
 def packed_ids(ids: np.ndarray) -> bytes:
