@@ -61,7 +61,8 @@ def mix_sources(docs: DataFrame, shards: int = 32, seed: int = 0, weights: tuple
     ``source_size``, ``target``, and ``shards``: one shard number for each time the
     document is taken, so an empty array for one that is left out. Targets are
     those of ``source_targets``; what is taken differs from the target by less than the
-    smallest documents of one split block.
+    smallest documents of one split block, unless a source is mostly one document:
+    documents are taken whole.
 
     Null texts have no words; null sources form one source. Rows equal in doc_id
     and text are taken together. Equal input and ``seed`` give an equal mix.
