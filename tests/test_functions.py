@@ -53,3 +53,18 @@ def test_source_label_first_rule_wins(spark):
 def test_on_topic_substrings(spark):
     got = _one(spark, on_topic, ["industry news", "CO2 levels", "Sea Level", "nothing here", None])
     assert got == [True, True, True, False, None]
+
+
+def test_parsers_reject_trailing_text(spark):
+    from tidepool.functions.text import plain_int, space_tokens
+    from tidepool.functions.time import parse_day_first
+    from tidepool.sources.posts import is_json_object
+
+    row = spark.createDataFrame([("3\n", "hello  \n", "03/02/2026\n", "10:00:00")], "i string, t string, d string, c string")
+    got = row.select(plain_int(F.col("i")), space_tokens(F.col("t")), parse_day_first(F.col("d"), F.col("c"))).first()
+    assert tuple(got) == (None, ["hello", "", "\n"], None)
+    # Texts made up for the test; only the first two are one JSON object.
+    texts = ['{"a":1}', ' {"a":{"b":[1,2]}} ', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1},"x":{"b":2}',
+             "[1]", "", "{", '{"a":1}]', '{"a":1}}', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    assert sorted(r.i for r in rows.where(is_json_object(F.col("v"))).collect()) == [0, 1]

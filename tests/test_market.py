@@ -52,7 +52,7 @@ def test_market_monitor_stream_equals_batch(spark, tables, tmp_path):
     root = str(tmp_path / "job")
     alerts = jobs.market_monitor(spark, d, root=root)
     assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, market.large_move_alerts(spark, d).collect()))
-    bars = spark.read.parquet(os.path.join(root, "out", "bars"))
+    bars = jobs.market_bars(spark, root)
     assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, market.price_bars(spark, d).collect()))
     rejects = spark.read.parquet(os.path.join(root, "out", "rejects"))
     assert sorted(r.seq for r in rejects.collect()) == [6, 7, 8]

@@ -1,11 +1,13 @@
 """Streaming jobs: equal to the batch jobs, across several micro-batches and restarts."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
-from tidepool.plans import fraud, numbers
+from oracle import assert_same
+from tidepool.plans import fraud, market, numbers
 from tidepool.sources.text import read_lines, stream_lines
 from tidepool.streaming import jobs
 
@@ -99,9 +101,10 @@ def test_fraud_monitor_equals_batch_rules_across_a_restart(spark, tmp_path):
         .write.parquet(os.path.join(tables, "lost_cards.parquet"))
     root = str(tmp_path / "job")
     _land(spark, feed, _txns(0, 40), TXN, 0)
-    jobs.card_fraud_monitor(spark, tables, root=root, end_of_feed=False)
-    _land(spark, feed, _txns(40, 60), TXN, 1)
-    streamed = jobs.card_fraud_monitor(spark, tables, root=root)
+    jobs.card_fraud_monitor(spark, tables, root=root)
+    _land(spark, feed, _txns(40, 30), TXN, 1)
+    _land(spark, feed, _txns(70, 30), TXN, 2)
+    streamed = jobs.card_fraud_monitor(spark, f"file://{tables}", root=root, max_files_per_trigger=1)
     batch = fraud.fraud_alerts(spark, tables)
     def key(r):
         return (r.rule, r.seq, r.n or 0)
@@ -109,6 +112,73 @@ def test_fraud_monitor_equals_batch_rules_across_a_restart(spark, tmp_path):
     assert {r.rule for r in batch.collect()} >= {"alarmed_customer", "lost_card", "velocity", "city_change"}
 
 
+def test_market_monitor_equals_batch_reports_across_a_restart(spark, tmp_path):
+    schema = "seq long, symbol string, trade_date string, trade_time string, price double, volume int"
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "job")
+
+    def ticks(start, count):
+        return [(i, f"S{i % 2}", "03/02/2026" if i % 11 else "3/2/26", f"10:{i // 4:02d}:{(i * 15 - i % 3 * 14) % 60:02d}",
+                 100.0 + (i * 37) % 50, i % 5) for i in range(start, start + count)]
+
+    feed = os.path.join(tables, "price_ticks.parquet")
+    _land(spark, feed, ticks(0, 50), schema, 0)
+    jobs.market_monitor(spark, tables, root=root)
+    _land(spark, feed, ticks(50, 70), schema, 1)
+    _land(spark, feed, ticks(120, 90), schema, 2)
+    alerts = jobs.market_monitor(spark, tables, root=root, max_files_per_trigger=1)
+    want = market.large_move_alerts(spark, tables).collect()
+    assert len(want) > 4 and sorted(map(tuple, alerts.collect())) == sorted(map(tuple, want))
+    bars = jobs.market_bars(spark, root)
+    assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, market.price_bars(spark, tables).collect()))
+    assert spark.read.parquet(os.path.join(root, "out", "rejects")).count() == 20
+
+
+def test_lookup_follows_seq_in_any_order_of_landing(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    roster, listed = (os.path.join(tables, f"{t}.parquet") for t in ("staff", "staff_exclusions"))
+    person = "emp_id string, name string, role string, dept string, dept_code string"
+    _land(spark, roster, [(2, "a", "n", "r", "D", "x"), (7, "a", "n", "r", "D", "x"), (3, "b", "n", "r", "D", "x")],
+          f"seq long, {person}", 0)
+    _land(spark, listed, [("a", "n", "r", "D", "x", 5)], f"{person}, seq long", 0)
+    root = str(tmp_path / "job")
+    assert sorted(r.seq for r in jobs.evolving_lookup(spark, tables, root=root).collect()) == [2, 3]
+    _land(spark, roster, [(4, "a", "n", "r", "D", "x"), (9, "b", "n", "r", "D", "x")], f"seq long, {person}", 1)
+    _land(spark, listed, [("b", "n", "r", "D", "x", 1)], f"{person}, seq long", 1)
+    assert sorted(r.seq for r in jobs.evolving_lookup(spark, tables, root=root).collect()) == [2, 4]
+
+
+def test_running_figures_go_on_after_a_restart(spark, tmp_path):
+    from tidepool.plans import posts, sales
+    tables = str(tmp_path / "tables")
+    feeds = {
+        "sales_feed": ("seq long, sale_date string, month string, category string, product string, profit int, arrival_ts timestamp",
+                       lambda i: (i, "01-02-2026", ["May", "June", None][i % 3], "Category5", "p", (i * 7) % 11 - 3, T0)),
+        "post_feed": ("seq long, value string", lambda i: (i, json.dumps({
+            "created_at": f"Mon Feb 02 1{i % 3}:24:15 +0000 2026", "text": "global warming  now" if i % 5 else "x",
+            "source": "<a>Twitter for iPhone</a>", "user": {"lang": "en"}}) if i % 7 else "{broken"))}  # made-up posts
+    for start, count in ((0, 20), (20, 15), (35, 25)):
+        for name, (schema, row) in feeds.items():
+            _land(spark, os.path.join(tables, f"{name}.parquet"), [row(i) for i in range(start, start + count)], schema, start)
+        streams = {f: getattr(jobs, f)(spark, tables, root=str(tmp_path / f), max_files_per_trigger=1)
+                   for f in ("sales_running_stats", "post_trend_monitor", "running_token_count")}
+    assert_same(streams["sales_running_stats"], tables, sales.SALES_RUNNING_STATS_SQL)
+    for got, want in ((streams["post_trend_monitor"], posts.post_trends(spark, tables)),
+                      (streams["running_token_count"], posts.running_token_count(spark, tables))):
+        assert got.count() > 2 and sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    assert spark.read.parquet(str(tmp_path / "post_trend_monitor" / "out" / "rejects")).count() == 9
+
+
+def test_readings_keep_their_first_stamp(spark, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "job")
+    feed = os.path.join(tables, "number_feed.parquet")
+    _land(spark, feed, _rows(0, 5), NUM, 0)
+    first = {r.seq: r.ingest_ts for r in jobs.ingestion_time(spark, tables, root=root).collect()}
+    _land(spark, feed, _rows(5, 5), NUM, 1)
+    later = {r.seq: r.ingest_ts for r in jobs.ingestion_time(spark, tables, root=root).collect()}
+    assert len(later) == 10 and all(later[k] == v for k, v in first.items())
+    assert min(later[k] for k in range(5, 10)) > max(first.values())
+
+
 def test_allowed_lateness_stream_equals_batch_and_logs_each_update(spark, tmp_path):
     tables = str(tmp_path / "tables")
     feed = os.path.join(tables, "number_feed.parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_INT = r"^[+-]?[0-9]+$"
+_PLAIN_INT = r"^[+-]?[0-9]+\z"
 
 
 def plain_int(text: Column) -> Column:
@@ -24,7 +24,7 @@ def space_tokens(text: Column, drop_empty: bool = False) -> Column:
     "", "b"]``) unless ``drop_empty``. A text that is empty or only spaces
     gives an empty array.
     """
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.rtrim(text)
     tokens = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
     return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 

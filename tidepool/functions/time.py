@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DDMMYYYY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_HHMMSS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DDMMYYYY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_HHMMSS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def floor_ms(epoch_ms: Column, size_ms: int) -> Column:
@@ -21,10 +21,6 @@ def floor_ts(ts: Column, size_seconds: float) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)))
 
 
-def ms_to_ts(epoch_ms: Column) -> Column:
-    return F.timestamp_millis(epoch_ms)
-
-
 def parse_day_first(date_text: Column, time_text: Column) -> Column:
     """UTC instant from ``dd/MM/yyyy`` and ``HH:mm:ss`` texts, null unless both are exact and real.
 

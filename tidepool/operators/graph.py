@@ -35,6 +35,7 @@ def bucketed_links(edges: DataFrame, buckets: int | None = None) -> tuple[DataFr
     name = f"tidepool_links_{uuid.uuid4().hex[:12]}"
     (edges.where(F.col("src") != F.col("dst"))
      .groupBy("src", "dst").agg(F.min("weight").alias("weight"))
+     .repartition(n, "src")  # one file per bucket
      .write.bucketBy(n, "src").sortBy("src")
      .option("path", work_dir(spark, "links")).saveAsTable(name))
     return spark.table(name), name

@@ -12,7 +12,8 @@ and computes the scan in three parallel steps:
 
 1. a window over ``(key, bucket)`` gives each row its aggregate within its
    range (one task per key *and* range);
-2. a grouped aggregate gives each ``(key, bucket)`` its total; a window over
+2. a grouped aggregate over the window's output gives each ``(key, bucket)`` its
+   total, combined before it is shuffled; a window over
    these totals (one row per key and range, a small table) gives the carry-in
    from all earlier ranges of the key;
 3. the carry-in is joined back on ``(key, bucket)`` and combined with the
@@ -23,9 +24,9 @@ min-max span); only the cut points, a few numbers per range, reach the
 driver. The only requirement for exact results is that the bucket is a
 non-decreasing function of the order, which a search over sorted cut points
 (or clamped floor division) guarantees. The
-rows are shuffled once, by (key, range); bucket totals are taken from the
-window's output without another shuffle, and the carry-in table (one row per
-key and range) is small enough to be broadcast back.
+input is read once for the range bounds (see ``bounds_from``), once for the rows and once
+for the totals, so store an expensive input first. The carry-in table has one row
+per key and range.
 """
 
 from __future__ import annotations
@@ -251,3 +252,28 @@ def row_number(df: DataFrame, order: list[str] | str, name: str = "n",
     """1-based position of each row within its partition, in ``order``."""
     return running(df, order, [Scan(name, "count", F.lit(1))], partition_by, True, buckets,
                    bounds_from, ranges)
+
+
+def running_totals(df: DataFrame, order: list[str], scans: list[Scan], partition_by: list[str]) -> DataFrame:
+    """What ``scans`` come to per key over all of ``df``, combined before the shuffle."""
+    return df.groupBy(*partition_by).agg(*[_total(s, F.struct(*order)).alias(s.name) for s in scans])
+
+
+def continued(df: DataFrame, order: list[str], scans: list[Scan], partition_by: list[str],
+              before: DataFrame) -> DataFrame:
+    """Running figures of ``df`` that go on from ``before``.
+
+    ``before`` holds :func:`running_totals` of any number of earlier batches. Only
+    sums, counts, minima and maxima can be carried on like this.
+    """
+    if any(s.kind in ("first", "last") for s in scans):
+        raise ValueError("first and last can't be carried on from totals")
+    merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+    carried = before.groupBy(*[F.col(k).alias(f"__tp_{k}") for k in partition_by]).agg(
+        *[merge[s.kind](s.name).alias(f"__tp_carry_{s.name}") for s in scans])
+    same = F.lit(True)
+    for k in partition_by:
+        same = same & F.col(k).eqNullSafe(F.col(f"__tp_{k}"))
+    figures = running(df, order, scans, partition_by, ranges="count").join(carried, same, "left")
+    return figures.select(*df.columns, *[
+        _combine(s, F.col(f"__tp_carry_{s.name}"), F.col(s.name)).alias(s.name) for s in scans])

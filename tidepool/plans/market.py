@@ -45,56 +45,82 @@ def _pct(cur: Column, prev: Column) -> Column:
         (cur - prev).cast("double") / prev * 100.0)
 
 
-def on_time(ticks: DataFrame, size_s: float) -> DataFrame:
+def on_time(ticks: DataFrame, size_s: float, bounds_from: DataFrame | None = None) -> DataFrame:
     """Ticks that are not late for their ``size_s`` window, with ``window_start``."""
-    hw = high_water(ticks, "seq", F.unix_millis(F.col("ts")))
+    return in_window(high_water(ticks, "seq", F.unix_millis(F.col("ts")), bounds_from=bounds_from), size_s)
+
+
+def in_window(marked: DataFrame, size_s: float) -> DataFrame:
+    """On-time rows of ticks that carry the highest earlier event time as ``max_before``."""
     ws = floor_ts(F.col("ts"), size_s)
     end_ms = F.unix_millis(ws) + int(size_s * 1000)
-    return hw.where(not_late(end_ms, F.col("max_before"))).drop("max_before").withColumn("window_start", ws)
+    return marked.where(not_late(end_ms, F.col("max_before"))).drop("max_before").withColumn("window_start", ws)
+
+
+#: Columns of :func:`window_parts`.
+PARTS = ("symbol string, window_start timestamp, first struct<seq: bigint, ts: timestamp>, "
+         "last struct<seq: bigint, ts: timestamp>, max_price double, min_price double, max_volume int, "
+         "min_volume int, top struct<price: double, before: bigint, ts: timestamp>")
+
+
+def window_parts(kept: DataFrame) -> DataFrame:
+    """Extremes per symbol and window, in a form that :func:`merged` can combine."""
+    stamp = F.struct("seq", "ts")
+    return kept.groupBy("symbol", "window_start").agg(
+        F.min(stamp).alias("first"), F.max(stamp).alias("last"),
+        F.max("price").alias("max_price"), F.min("price").alias("min_price"),
+        F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"),
+        F.max(F.struct("price", (-F.col("seq")).alias("before"), "ts")).alias("top"))
+
+
+def merged(parts: DataFrame) -> DataFrame:
+    """One row per symbol and window from the parts of several batches."""
+    return parts.groupBy("symbol", "window_start").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        *[(F.max if c.startswith("max") else F.min)(c).alias(c)
+          for c in ("max_price", "min_price", "max_volume", "min_volume")], F.max("top").alias("top"))
 
 
-def bars(ticks: DataFrame, size_s: float = 60.0) -> DataFrame:
+def bars_of(parts: DataFrame, size_s: float = 60.0) -> DataFrame:
     """Per symbol and window: first/last stamps, extremes and change of each maximum.
 
     The change compares with the symbol's previous window that holds kept
-    ticks. The ordered step runs over the bars (one row per symbol and
-    window), not over ticks.
+    ticks. The ordered step runs over the windows, not over ticks.
     """
-    g = on_time(ticks, size_s).groupBy("symbol", "window_start").agg(
-        F.min_by("ts", "seq").alias("first_ts"), F.max_by("ts", "seq").alias("last_ts"),
-        F.max("price").alias("max_price"), F.min("price").alias("min_price"),
-        F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"))
     w = Window.partitionBy("symbol").orderBy("window_start")
-    return g.select(
+    return parts.select(
         "symbol", "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {int(size_s)} SECONDS")).alias("window_end"),
-        "first_ts", "last_ts", "max_price", "min_price", "max_volume", "min_volume",
+        F.col("first.ts").alias("first_ts"), F.col("last.ts").alias("last_ts"),
+        "max_price", "min_price", "max_volume", "min_volume",
         _pct(F.col("max_price"), F.lag("max_price").over(w)).alias("price_change_pct"),
         _pct(F.col("max_volume"), F.lag("max_volume").over(w)).alias("volume_change_pct"))
 
 
-def large_moves(ticks: DataFrame, size_s: float = 300.0, threshold_pct: float = 5.0) -> DataFrame:
+def moves_of(parts: DataFrame, threshold_pct: float = 5.0) -> DataFrame:
     """Windows whose highest price moved more than ``threshold_pct`` from the previous window's."""
-    g = on_time(ticks, size_s).groupBy("symbol", "window_start").agg(
-        F.max("price").alias("max_price"),
-        F.max_by("ts", F.struct(F.col("price"), -F.col("seq"))).alias("__max_at"))
     w = Window.partitionBy("symbol").orderBy("window_start")
-    withprev = g.withColumn("prev_max", F.lag("max_price").over(w))
+    withprev = parts.withColumn("prev_max", F.lag("max_price").over(w))
     change = (F.col("max_price") - F.col("prev_max")) / F.col("prev_max") * 100.0
     return withprev.where(F.col("prev_max").isNotNull() & (F.col("prev_max") != 0) &
                           (F.abs(change) > threshold_pct)).select(
         "symbol", "window_start", "prev_max", "max_price", change.alias("change_pct"),
-        F.when(F.col("max_price") != 0, F.col("__max_at")).alias("max_at"))
+        F.when(F.col("max_price") != 0, F.col("top.ts")).alias("max_at"))
+
+
+def _parts(spark: SparkSession, tables_dir: str, size_s: float) -> DataFrame:
+    # The raw feed's seq bounds come from file footers, without parsing any tick.
+    return window_parts(on_time(valid_ticks(spark, tables_dir), size_s, read_table(spark, tables_dir, TICKS)))
 
 
 def price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars per symbol over valid, on-time ticks."""
-    return bars(valid_ticks(spark, tables_dir))
+    return bars_of(_parts(spark, tables_dir, 60.0))
 
 
 def large_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute windows whose highest price moved more than 5% from the previous window's."""
-    return large_moves(valid_ticks(spark, tables_dir))
+    return moves_of(_parts(spark, tables_dir, 300.0))
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.

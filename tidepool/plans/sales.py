@@ -89,7 +89,7 @@ def sort_by_total(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("category").isNull().cast("int").alias("__k_cat_null"),
         F.col("month").isNull().cast("int").alias("__k_month_null"))
     ranked = row_number(keyed, ["__k_total", "__k_total_null", "__k_cat_null", "category",
-                                "__k_month_null", "month"], name="position")
+                                "__k_month_null", "month"], name="position", ranges="count")
     return ranked.select(F.col("position").cast("int"), "category", "month", "total")
 
 

@@ -68,7 +68,7 @@ def exclusion_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running headcount per department over the kept roster rows."""
     rows = kept_staff(spark, tables_dir).select("seq", "dept")
-    return row_number(rows, "seq", "n", partition_by=["dept"])
+    return row_number(rows, "seq", "n", partition_by=["dept"], bounds_from=staff(spark, tables_dir))
 
 
 def headcounts(kept: DataFrame) -> DataFrame:

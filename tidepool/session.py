@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,13 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set by the operator and must be visible to every
-    executor. When it is unset (a laptop or a test run) a fresh private folder
-    is created and registered, so ``DataFrame.checkpoint`` and streaming
-    checkpoints work the same way.
+    executor. When it is unset and the master is local (a laptop or a test run)
+    a fresh private folder is created and registered, so ``DataFrame.checkpoint``
+    and streaming checkpoints work the same way; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidepool-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():

@@ -21,11 +21,6 @@ def write_lines(df: DataFrame, out: str, line: Column, mode: str = "overwrite")
     df.select(line.alias("value")).write.mode(mode).text(out)
 
 
-def write_tuples(df: DataFrame, out: str, mode: str = "overwrite") -> None:
-    """Write every row as a tuple line such as ``(Accounts,60)``."""
-    write_lines(df, out, tuple_line(*df.columns), mode)
-
-
 def write_delimited(df: DataFrame, out: str, sep: str = " ", line_sep: str = "\n",
                     mode: str = "overwrite") -> None:
     """Write delimited text with chosen field and row separators, no header.

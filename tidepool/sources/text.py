@@ -27,7 +27,7 @@ def _number(tagged: DataFrame, splits: DataFrame) -> DataFrame:
     before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file", "block", "__first",
                             F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    return (tagged.join(F.broadcast(offsets), ["file", "block"])
+    return (tagged.join(offsets, ["file", "block"])
             .select("file", (F.col("__offset") + F.col("__id") - F.col("__first") + 1).alias("line_no"),
                     "line"))
 
@@ -65,7 +65,7 @@ def stream_lines(spark: SparkSession, folder: str, root: str | None = None, once
         in_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         offsets = splits.select("file", "block", "__first",
                                 F.coalesce(F.sum("__rows").over(in_file), F.lit(0)).alias("__offset"))
-        rows = (tagged.join(F.broadcast(offsets), ["file", "block"])
+        rows = (tagged.join(offsets, ["file", "block"])
                 .select("file", (F.col("__offset") + F.col("__id") - F.col("__first")).alias("pos"),
                         "line"))
         write_batch(rows, d["out"], batch_id)
@@ -75,5 +75,5 @@ def stream_lines(spark: SparkSession, folder: str, root: str | None = None, once
     sizes = got.groupBy("file").agg(F.count("*").alias("__rows"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    return (got.join(F.broadcast(offsets), "file")
+    return (got.join(offsets, "file")
             .select("file", (F.col("__offset") + F.col("pos") + 1).alias("line_no"), "line"))

@@ -10,10 +10,10 @@ repeated output.
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -55,40 +55,23 @@ def file_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
     return rs.load(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reads, is a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.sc().hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` of a tables folder: its file(s) ``<name>.parquet``."""
     path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return file_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, tables_dir, glob=f"{name}.parquet",
                        max_files_per_trigger=max_files_per_trigger)
 
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession):
-    """Start a query with at most one state partition per available core.
-
-    A stateful step keeps one state store per shuffle partition; more stores
-    than cores only add work per micro-batch. A query copies the session's
-    settings when it starts and its checkpoint then fixes the count, so the
-    setting is changed only around ``start()``.
-    """
-    current = int(spark.conf.get(_PARTITIONS, "200"))
-    wanted = max(1, min(current, spark.sparkContext.defaultParallelism))
-    if wanted == current:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, str(wanted))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, str(current))
-
-
 def start_file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
                     once: bool = True, mode: str = "append", options: dict | None = None,
                     interval: str | None = None) -> StreamingQuery:
@@ -96,8 +79,7 @@ def start_file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parque
     w = (df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint)
          .options(**(options or {})))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime=interval or "10 seconds")
-    with _state_partitions(df.sparkSession):
-        return w.start(out)
+    return w.start(out)
 
 
 def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -110,8 +92,7 @@ def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     """
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime=interval or "10 seconds")
-    with _state_partitions(df.sparkSession):
-        return w.start()
+    return w.start()
 
 
 def run(query: StreamingQuery) -> None:
@@ -143,3 +124,10 @@ def read_batches(spark: SparkSession, folder: str, fmt: str = "parquet",
         reader = reader.schema(schema)
     df = reader.load(folder)
     return df.drop("batch_id") if "batch_id" in df.columns else df
+
+
+def earlier_batches(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What :func:`write_batch` wrote into ``folder`` before ``batch_id`` (nothing at first)."""
+    if not is_folder(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id long").parquet(folder).where(F.col("batch_id") < batch_id).drop("batch_id")

@@ -13,24 +13,28 @@ Running it again with the same ``root`` resumes where it stopped.
 from __future__ import annotations
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.functions.rules import on_topic, source_label
-from tidepool.functions.text import hour_label
-from tidepool.functions.time import floor_ts
+from tidepool.functions.time import floor_ts, parse_day_first
+from tidepool.operators.joins import listed_before
+from tidepool.operators.ordered import Scan, continued, running, running_totals
+from tidepool.plans import fraud, market
 from tidepool.plans.fraud import ALARMED, LOST, TXNS
+from tidepool.plans.posts import counted_posts, tokens
 from tidepool.plans.sales import SALES, kept_sales
 from tidepool.plans.staff import EXCLUSIONS, STAFF
-from tidepool.sources.posts import is_json_object, parse_posts
+from tidepool.sources.posts import parse_posts
+from tidepool.sources.stamps import stamp_ingestion
 from tidepool.sources.tables import read_table
-from tidepool.streaming.io import (file_stream, job_dirs, read_batches, run, start_batches,
+from tidepool.streaming.io import (earlier_batches, file_stream, is_folder, job_dirs, read_batches, run, start_batches,
                                    start_file_sink, table_stream, use_rocksdb_state, write_batch)
-from tidepool.operators.ordered import Scan, running
-from tidepool.streaming.processors import CityChanges, CountBatches, RunningCount, RunningStats
+from tidepool.streaming.processors import CountBatches
 
 NUMBERS, POSTS = "number_feed", "post_feed"
 
@@ -46,20 +50,21 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
     Writes five folders (``sum``, ``min``, ``min_row``, ``max``, ``max_row``)
     plus ``stats`` with every figure, one commit per micro-batch.
     """
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "sales_running_stats", root)
     feed = kept_sales(table_stream(spark, tables_dir, SALES, max_files_per_trigger)).select(
         "seq", "month", F.col("profit").cast("bigint").alias("value"))
-    stats = feed.groupBy("month").transformWithStateInPandas(
-        RunningStats(["month"], emit),
-        "seq long, month string, running_sum long, running_min int, running_max int, "
-        "min_seq long, max_seq long", "Append", "None")
+    value, seq = F.col("value"), F.col("seq")
+    scans = [Scan("running_sum", "sum", value), Scan("low", "min", F.struct("value", "seq")),
+             Scan("high", "max", F.struct("value", (-seq).alias("before"), "seq"))]
     parts = {"sum": ["seq", "month", "running_sum"], "min": ["seq", "month", "running_min"],
              "min_row": ["seq", "month", "min_seq"], "max": ["seq", "month", "running_max"],
              "max_row": ["seq", "month", "max_seq"]}
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def deliver(figures: DataFrame, batch_id: int) -> None:
+        batch = figures.select(
+            "seq", "month", "running_sum", F.col("low.value").cast("int").alias("running_min"),
+            F.col("high.value").cast("int").alias("running_max"), F.col("low.seq").alias("min_seq"),
+            F.col("high.seq").alias("max_seq")).persist()
         outputs = {"stats": batch, **{name: batch.select(*cols) for name, cols in parts.items()}}
         # Six independent writes of one cached batch, submitted as concurrent jobs.
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
@@ -69,10 +74,47 @@ def sales_running_stats(spark: SparkSession, tables_dir: str, root: str | None =
                 future.result()
         batch.unpersist()
 
-    run(start_batches(stats, deliver, d["checkpoint"], once))
+    run(_running_figures(feed, ["seq"], scans, ["month"], d, once, emit, deliver))
     return read_batches(spark, os.path.join(d["out"], "stats"))
 
 
+def _rows_so_far() -> Scan:
+    return Scan("n", "count", F.lit(1))
+
+
+def _running_figures(feed: DataFrame, order: list[str], scans: list[Scan], keys: list[str], dirs: dict[str, str],
+                     once: bool, emit: str, deliver=None, name: str = "running") -> StreamingQuery:
+    """Start a stream of running figures per key that go on from batch to batch.
+
+    Each micro-batch runs through the parallel ordered scan, so a key with a large
+    share of the feed is spread over many tasks, and goes on from the totals
+    that earlier batches left under ``totals``. ``deliver(figures, batch_id)`` takes the
+    rows with their figures, or with ``emit="latest"`` each key's last row; by default
+    they are written to ``out/<name>``.
+    """
+    if emit not in ("each", "latest"):
+        raise ValueError("emit must be 'each' or 'latest'")
+    spark, log = feed.sparkSession, os.path.join(dirs["root"], "totals", name)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        totals = running_totals(batch, order, scans, keys)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema)
+        figures = continued(batch, order, scans, keys, earlier_batches(spark, log, schema, batch_id))
+        if emit == "latest":
+            rest = [c for c in figures.columns if c not in order and c not in keys]
+            last = F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("last")
+            figures = figures.groupBy(*keys).agg(last).select(*[c if c in keys else f"last.{c}" for c in figures.columns])
+        if deliver is None:
+            write_batch(figures, os.path.join(dirs["out"], name), batch_id)
+        else:
+            deliver(figures, batch_id)
+        write_batch(totals, log, batch_id)
+        batch.unpersist()
+
+    return start_batches(feed, handle, os.path.join(dirs["checkpoint"], name), once)
+
+
 def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                       once: bool = True,
                       max_files_per_trigger: int | None = None, emit: str = "each") -> DataFrame:
@@ -83,15 +125,11 @@ def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = N
     with ``emit="latest"`` each department's last count per micro-batch); the
     result is the latest count per department.
     """
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "headcount_monitor", root)
     excluded = read_table(spark, tables_dir, EXCLUSIONS).select("emp_id")
     kept = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).join(excluded, "emp_id", "left_anti")
-    counts = kept.select("seq", "dept").groupBy("dept").transformWithStateInPandas(
-        RunningCount(["seq"], ["seq", "dept"], emit), "seq long, dept string, n long", "Append", "None")
-    out = os.path.join(d["out"], "running")
-    run(start_file_sink(counts, out, d["checkpoint"], once=once))
-    return (spark.read.parquet(out).groupBy("dept").agg(F.max("n").alias("headcount")))
+    run(_running_figures(kept.select("seq", "dept"), ["seq"], [_rows_so_far()], ["dept"], d, once, emit))
+    return read_batches(spark, os.path.join(d["out"], "running")).groupBy("dept").agg(F.max("n").alias("headcount"))
 
 
 def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -103,25 +141,14 @@ def post_trend_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     running counts ``(seq, source, hour, n)`` go to ``out/running``. The
     result is the latest count per label and hour.
     """
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "post_trend_monitor", root)
     raw = table_stream(spark, tables_dir, POSTS, max_files_per_trigger)
-    rejects = raw.where(~is_json_object(F.col("value")) | F.col("value").isNull())
+    posts, rejects = parse_posts(raw)
     set_aside = start_file_sink(rejects, os.path.join(d["out"], "rejects"),
                                 os.path.join(d["checkpoint"], "rejects"), once=once)
-    posts, _ = parse_posts(raw)
-    counted = posts.where((F.col("lang") == "en") & F.col("text").isNotNull() &
-                          on_topic(F.col("text"))).select(
-        "seq", source_label(F.col("source")).alias("source"),
-        hour_label(F.col("created_at")).alias("hour"))
-    counts = counted.groupBy("source", "hour").transformWithStateInPandas(
-        RunningCount(["seq"], ["seq", "source", "hour"], emit),
-        "seq long, source string, hour string, n long", "Append", "None")
-    out = os.path.join(d["out"], "running")
-    counting = start_file_sink(counts, out, os.path.join(d["checkpoint"], "running"), once=once)
+    run(_running_figures(counted_posts(posts), ["seq"], [_rows_so_far()], ["source", "hour"], d, once, emit))
     run(set_aside)
-    run(counting)
-    return (spark.read.parquet(out).groupBy("source", "hour").agg(F.max("n").alias("posts")))
+    return read_batches(spark, os.path.join(d["out"], "running")).groupBy("source", "hour").agg(F.max("n").alias("posts"))
 
 
 def count_batch_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -211,81 +238,57 @@ def topic_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
     return spark.read.parquet(d["out"])
 
 
-def _sentinel(spark: SparkSession, like: DataFrame, ts_col: str, folder: str) -> None:
-    """Write one row with a far-future ``ts_col`` that moves the watermark past every window."""
-    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != ts_col]
-    row = spark.range(1).select(*fields, F.lit("9999-01-01 00:00:00").cast("timestamp").alias(ts_col))
-    row.select(*like.columns).write.mode("append").parquet(folder)
-
-
-def _sentinel_schema_folder(spark: SparkSession, like: DataFrame, folder: str) -> None:
-    """Create the control folder with an empty file of ``like``'s schema, so it can be streamed."""
-    spark.createDataFrame([], like.schema).write.mode("append").parquet(folder)
+#: What the fraud monitor remembers of a transaction for its 10-second windows.
+SEEN = "seq long, customer_id string, txn_id string, city string, arrival_ts timestamp"
 
 
 def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       once: bool = True, delay: str = "1 minute",
-                       end_of_feed: bool = True,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The four fraud rules over the transaction stream, appended to ``out/alerts/<part>``.
-
-    * watch-list and lost-card hits: stream-static semi joins;
-    * velocity: a windowed count per customer and 10-second arrival window
-      under a watermark on ``arrival_ts``, emitted once the window closes;
-    * city changes: a stateful walk per customer and window.
-
-    With ``end_of_feed`` a bounded run declares the feed finished: an
-    end-of-feed marker, landed in the control folder after the data and so
-    read last, closes every open window (it belongs to no customer and never
-    alerts). Without it, windows still open stay in the checkpoint and the
-    next run resumes them.
+                       once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The four fraud rules over the transaction stream, appended to ``out/alerts`` per micro-batch.
+
+    Watch-list and lost-card hits need only the batch. For velocity and city
+    changes the batch is joined by the earlier transactions of the customers
+    and 10-second arrival windows that it touches, and the batch rules run over both,
+    so results don't depend on how the feed is cut or where a run stopped.
+    No window is ever closed: a later transaction of a window that has an
+    alert restates its velocity alert with the new count, and the returned
+    rows hold the latest count only.
     """
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "card_fraud_monitor", root)
-    control = os.path.join(d["root"], "control")
-    txns = table_stream(spark, tables_dir, TXNS, max_files_per_trigger)
-    cols = txns.columns
-    _sentinel_schema_folder(spark, txns, control)
-    feed = txns.unionByName(file_stream(spark, control, schema=txns.schema))
-    alarmed = read_table(spark, tables_dir, ALARMED).select("customer_id")
-    lost = read_table(spark, tables_dir, LOST).select("card_no")
-    nothing = F.lit(None).cast("bigint").alias("n")
-    lists = (feed.join(alarmed, "customer_id", "left_semi")
-             .select(F.lit("alarmed_customer").alias("rule"), "seq", "customer_id", "txn_id", nothing)
-             .unionByName(feed.join(lost, "card_no", "left_semi")
-                          .select(F.lit("lost_card").alias("rule"), "seq", "customer_id", "txn_id",
-                                  nothing)))
-    velocity = (feed.withWatermark("arrival_ts", delay)
-                .groupBy("customer_id", F.window("arrival_ts", "10 seconds"))
-                .agg(F.count("*").alias("n"),
-                     F.min_by(F.struct("seq", "txn_id"), F.col("seq")).alias("first"))
-                .where(F.col("n") > 10)
-                .select(F.lit("velocity").alias("rule"), F.col("first.seq").alias("seq"),
-                        "customer_id", F.col("first.txn_id").alias("txn_id"), "n"))
-    walked = (feed.where(F.col("customer_id").isNotNull())
-              .select("seq", "customer_id", "txn_id",
-                      F.unix_millis(floor_ts(F.col("arrival_ts"), 10)).alias("window_ms"),
-                      F.lower(F.coalesce(F.col("city"), F.lit(""))).alias("city_lc"))
-              .groupBy("customer_id")
-              .transformWithStateInPandas(
-                  CityChanges(), "seq long, customer_id string, txn_id string, "
-                  "window_ms long, changes long", "Append", "None")
-              .select(F.lit("city_change").alias("rule"), "seq", "customer_id", "txn_id",
-                      F.col("changes").alias("n")))
-    alerts = os.path.join(d["out"], "alerts")
-    queries = {"lists": lists, "velocity": velocity, "city_change": walked}
-    if once and end_of_feed:
-        # Written now, the marker is the newest file, so it is read after all data.
-        _sentinel(spark, txns.select(*cols), "arrival_ts", control)
-    started = [start_file_sink(q, os.path.join(alerts, name), os.path.join(d["checkpoint"], name),
-                               once=once) for name, q in queries.items()]
-    for q in started:  # the three rule streams run side by side
-        run(q)
-    parts = [spark.read.parquet(os.path.join(alerts, name)) for name in queries]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("rule", "seq", "customer_id", "txn_id", "n")
+    seen, out = os.path.join(d["root"], "seen"), os.path.join(d["out"], "alerts")
+    feed = table_stream(spark, tables_dir, TXNS, max_files_per_trigger)
+    alarmed, lost = read_table(spark, tables_dir, ALARMED), read_table(spark, tables_dir, LOST)
+    size = F.expr("INTERVAL 10 SECONDS")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = batch.select("seq", "customer_id", "txn_id", "city", "arrival_ts")
+        window = floor_ts(F.col("arrival_ts"), 10).alias("w")
+        touched = new.select(F.col("customer_id").alias("c"), window).distinct()
+        first, last = new.agg(F.min(window), F.max(window)).first()
+        earlier = earlier_batches(spark, seen, SEEN, batch_id).where(
+            (F.col("arrival_ts") >= F.lit(first)) & (F.col("arrival_ts") < F.lit(last) + size))
+        same = F.col("customer_id").eqNullSafe(F.col("c")) & (floor_ts(F.col("arrival_ts"), 10) == F.col("w"))
+        context = earlier.join(touched, same, "left_semi").unionByName(new)
+        nothing = F.lit(None)
+        found = [(fraud.watchlist_hits(batch, alarmed), "alarmed_customer", "seq", "txn_id", nothing, nothing),
+                 (fraud.lost_card_hits(batch, lost), "lost_card", "seq", "txn_id", nothing, nothing),
+                 (fraud.velocity(context), "velocity", "first_seq", "first_txn_id", F.col("n"), F.col("window_start")),
+                 (fraud.city_changes(context).join(new.select("seq"), "seq", "left_semi"), "city_change", "seq",
+                  "txn_id", F.col("changes"), nothing)]
+        rows = [df.select(F.lit(rule).alias("rule"), F.col(seq).alias("seq"), "customer_id", F.col(txn).alias("txn_id"),
+                          n.cast("bigint").alias("n"), w.cast("timestamp").alias("window_start"))
+                for df, rule, seq, txn, n, w in found]
+        write_batch(reduce(DataFrame.unionByName, rows), out, batch_id)
+        write_batch(new, seen, batch_id)
+        batch.unpersist()
+
+    run(start_batches(feed, deliver, d["checkpoint"], once))
+    alerts = read_batches(spark, out)
+    counts = alerts.where("rule = 'velocity'").groupBy("rule", "customer_id", "window_start").agg(
+        F.max(F.struct("n", (-F.col("seq")).alias("order"), "seq", "txn_id")).alias("a"))
+    return alerts.where("rule <> 'velocity'").drop("window_start").unionByName(
+        counts.select("rule", "a.seq", "customer_id", "a.txn_id", "a.n"))
 
 
 def watch_folder(spark: SparkSession, folder: str, glob: str = "*.parquet", fmt: str = "parquet",
@@ -307,172 +310,118 @@ def watch_folder(spark: SparkSession, folder: str, glob: str = "*.parquet", fmt:
 
 
 def _mark_batches(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, once: bool,
-                  also=None) -> str:
-    """Stage that adds ``max_before_ms`` (highest ``ts_ms`` of earlier rows, by ``seq``) to a stream.
+                  also=None) -> StreamingQuery:
+    """Start the stage that adds ``max_before_ms`` (highest ``ts_ms`` of earlier rows, by ``seq``).
 
     Each micro-batch is marked with the parallel ordered scan, seeded with the
     mark of all earlier batches, read from a one-row-per-batch log. Marked rows
-    and the log are written per batch id and replaced on replay. ``also``, if
-    given, is called with each batch for side outputs. Returns the folder of
-    marked rows.
+    and the log are written per batch id, to ``out/marked`` and
+    ``out/high_water``, and replaced on replay. ``also``, if given, is called with
+    each marked batch, its id, and the marks before and after it.
     """
     marked_dir, log_dir = os.path.join(out, "marked"), os.path.join(out, "high_water")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        try:
-            prior = (spark.read.parquet(log_dir).where(F.col("batch_id") < batch_id)
-                     .agg(F.max("mark")).first()[0])
-        except AnalysisException:  # the first batch: no log yet
-            prior = None
+        prior = earlier_batches(spark, log_dir, "mark long", batch_id).agg(F.max("mark")).first()[0]
         marked = running(batch, "seq", [Scan("__mb", "max", F.col("ts_ms"))], inclusive=False,
                          ranges="count")
         seed = F.lit(prior).cast("long")
-        write_batch(marked.select(*batch.columns, F.greatest(F.col("__mb"), seed).alias("max_before_ms")),
-                    marked_dir, batch_id)
+        marked = marked.select(*batch.columns, F.greatest(F.col("__mb"), seed).alias("max_before_ms"))
+        write_batch(marked, marked_dir, batch_id)
         top = batch.agg(F.max("ts_ms")).first()[0]
         mark = max([m for m in (prior, top) if m is not None], default=None)
-        write_batch(spark.createDataFrame([(mark,)], "mark long"), log_dir, batch_id)
         if also is not None:
-            also(batch, batch_id)
+            done = spark.read.schema(marked.schema).parquet(os.path.join(marked_dir, f"batch_id={batch_id}"))
+            also(done, batch_id, prior, mark)
+        write_batch(spark.createDataFrame([(mark,)], "mark long"), log_dir, batch_id)
         batch.unpersist()
 
-    run(start_batches(feed, deliver, checkpoint, once))
-    return marked_dir
-
-
-def _changes_pct(cur, prev):
-    return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(
-        (cur - prev).cast("double") / prev * 100.0)
+    return start_batches(feed, deliver, checkpoint, once)
 
 
 def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                    once: bool = True, threshold_pct: float = 5.0,
-                   end_of_feed: bool = True,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Price ticks stream to typed ticks, one-minute bars and five-minute large-move alerts.
 
-    1. ``marked``: every tick with its event time and the high-water mark of
-       earlier valid ticks (arrival order, all symbols), computed per
-       micro-batch with the parallel ordered scan; ticks that do not parse go
-       raw to ``rejects``. Both are written per batch id.
-    2. ``bars`` and ``alerts``: windowed aggregates over on-time ticks, then a
-       per-symbol step that carries the previous window's maximum. They use
-       only maxima, minima and first/last rows, so a replayed batch cannot
-       change them.
-
-    Late ticks (window end at or before the high-water mark) reach neither
-    output. With ``end_of_feed`` a bounded run ends with a marker that closes
-    every open window; without it, open windows wait in the checkpoint for
-    the next run. Returns the alerts; bars are in ``out/bars``.
+    Every micro-batch is marked with the high-water mark of earlier valid ticks
+    (arrival order, all symbols); ticks that do not parse go raw to
+    ``out/rejects``, and late ones (window end at or before the mark) reach no
+    report. Each batch leaves its extremes per symbol and window, and appends
+    to ``out/bars`` and ``out/alerts`` the windows that the mark has passed, which
+    no later tick can change. Returns all alerts so far, those of still open
+    windows included; these stay open for the next run.
     """
-    from tidepool.functions.time import parse_day_first
-    from tidepool.streaming.processors import PreviousWindow
-
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "market_monitor", root)
-    out, ck = d["out"], d["checkpoint"]
-    control = os.path.join(d["root"], "control")
-    ticks = table_stream(spark, tables_dir, "price_ticks", max_files_per_trigger)
-    _sentinel_schema_folder(spark, ticks, control)
-    feed = ticks.unionByName(file_stream(spark, control, schema=ticks.schema))
-    stamped = feed.withColumn("__ts", parse_day_first(F.col("trade_date"), F.col("trade_time")))
-    valid = F.col("__ts").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
-    with_ms = stamped.select(*ticks.columns, F.when(valid, F.unix_millis("__ts")).alias("ts_ms"))
-    marked_schema = (", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ticks.schema.fields)
-                     + ", ts_ms long, max_before_ms long")
-
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("ts_ms").isNull()).select(*ticks.columns),
-                    os.path.join(out, "rejects"), batch_id)
-
-    def kept(size_ms: int) -> DataFrame:
-        m = file_stream(spark, os.path.join(out, "marked"), schema=marked_schema + ", batch_id long"
-                        ).where(F.col("ts_ms").isNotNull())
-        start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
-        on_time = F.col("max_before_ms").isNull() | (start + size_ms > F.col("max_before_ms"))
-        return m.where(on_time).withColumn("ts", F.timestamp_millis("ts_ms"))
-
-    def downstream() -> dict[str, DataFrame]:
-        bars_in = (kept(60_000).withWatermark("ts", "0 seconds")
-                   .groupBy("symbol", F.window("ts", "1 minute"))
-                   .agg(F.min_by("ts", "seq").alias("first_ts"), F.max_by("ts", "seq").alias("last_ts"),
-                        F.max("price").alias("max_price"), F.min("price").alias("min_price"),
-                        F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"))
-                   .select("symbol", F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"), "first_ts", "last_ts", "max_price",
-                           "min_price", "max_volume", "min_volume"))
-        bars = bars_in.groupBy("symbol").transformWithStateInPandas(
-            PreviousWindow(["max_price", "max_volume"], "max_price double, max_volume int"),
-            "symbol string, window_start timestamp, window_end timestamp, first_ts timestamp, "
-            "last_ts timestamp, max_price double, min_price double, max_volume int, min_volume int, "
-            "prev_max_price double, prev_max_volume int", "Append", "None"
-        ).select("symbol", "window_start", "window_end", "first_ts", "last_ts", "max_price", "min_price",
-                 "max_volume", "min_volume",
-                 _changes_pct(F.col("max_price"), F.col("prev_max_price")).alias("price_change_pct"),
-                 _changes_pct(F.col("max_volume"), F.col("prev_max_volume")).alias("volume_change_pct"))
-
-        moves_in = (kept(300_000).withWatermark("ts", "0 seconds")
-                    .groupBy("symbol", F.window("ts", "5 minutes"))
-                    .agg(F.max("price").alias("max_price"),
-                         F.max_by("ts", F.struct(F.col("price"), -F.col("seq"))).alias("max_at"))
-                    .select("symbol", F.col("window.start").alias("window_start"), "max_price", "max_at"))
-        change = (F.col("max_price") - F.col("prev_max_price")) / F.col("prev_max_price") * 100.0
-        alerts = moves_in.groupBy("symbol").transformWithStateInPandas(
-            PreviousWindow(["max_price"], "max_price double"),
-            "symbol string, window_start timestamp, max_price double, max_at timestamp, "
-            "prev_max_price double", "Append", "None"
-        ).where(F.col("prev_max_price").isNotNull() & (F.col("prev_max_price") != 0) &
-                (F.abs(change) > threshold_pct)).select(
-            "symbol", "window_start", F.col("prev_max_price").alias("prev_max"), "max_price",
-            change.alias("change_pct"), F.when(F.col("max_price") != 0, F.col("max_at")).alias("max_at"))
-        return {"bars": bars, "alerts": alerts}
-
-    if once and end_of_feed:
-        # The newest file is read last; its tick is valid, has the largest
-        # seq and a far-future time, and closes every open window.
-        marker = spark.range(1).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in ticks.schema.fields
-              if f.name not in ("seq", "trade_date", "trade_time", "price", "volume")],
-            F.lit(9223372036854775807).alias("seq"),
-            F.lit("01/01/9999").alias("trade_date"), F.lit("00:00:00").alias("trade_time"),
-            F.lit(0.0).alias("price"), F.lit(0).cast("int").alias("volume"))
-        marker.select(*ticks.columns).write.mode("append").parquet(control)
-    _mark_batches(spark, with_ms, out, os.path.join(ck, "marked"), once, set_aside)
-    started = [start_file_sink(q, os.path.join(out, name), os.path.join(ck, name), once=once)
-               for name, q in downstream().items()]
-    for q in started:  # bars and alerts run side by side
-        run(q)
-    return spark.read.parquet(os.path.join(out, "alerts")).where(F.col("symbol").isNotNull())
+    out = d["out"]
+    ticks = table_stream(spark, tables_dir, market.TICKS, max_files_per_trigger)
+    stamp = parse_day_first(F.col("trade_date"), F.col("trade_time"))
+    valid = stamp.isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
+    feed = ticks.withColumn("ts_ms", F.when(valid, F.unix_millis(stamp)))
+
+    def report(batch: DataFrame, batch_id: int, prior: int | None, mark: int | None) -> None:
+        write_batch(batch.where("ts_ms is null").select(*ticks.columns), os.path.join(out, "rejects"), batch_id)
+        marked = batch.where("ts_ms is not null").withColumn("ts", F.timestamp_millis("ts_ms")).withColumnRenamed(
+            "max_before_ms", "max_before")
+        for name, (size_s, finish) in _reports(threshold_pct).items():
+            parts = os.path.join(out, "parts", name)
+            write_batch(market.window_parts(market.in_window(marked, size_s)), parts, batch_id)
+            end = F.unix_millis("window_start") + size_s * 1000
+            closed = (end <= mark) & (F.lit(prior is None) | (end > F.lit(prior or 0))) if mark is not None else F.lit(False)
+            so_far = market.merged(earlier_batches(spark, parts, market.PARTS, batch_id + 1))
+            write_batch(finish(so_far).where(closed), os.path.join(out, name), batch_id)
+
+    run(_mark_batches(spark, feed, out, d["checkpoint"], once, report))
+    return _market_report(spark, d["root"], "alerts", threshold_pct)
+
+
+def _reports(threshold_pct: float) -> dict:
+    """Window seconds of each market report, and what makes it from merged windows."""
+    return {"bars": (60, market.bars_of), "alerts": (300, lambda parts: market.moves_of(parts, threshold_pct))}
+
+
+def _market_report(spark: SparkSession, root: str, name: str, threshold_pct: float = 5.0) -> DataFrame:
+    size_s, finish = _reports(threshold_pct)[name]
+    out = os.path.join(root, "out")
+    mark = spark.read.parquet(os.path.join(out, "high_water")).agg(F.max("mark")).first()[0] or 0
+    still_open = F.unix_millis("window_start") + size_s * 1000 > mark
+    parts = read_batches(spark, os.path.join(out, "parts", name))
+    return read_batches(spark, os.path.join(out, name)).unionByName(finish(market.merged(parts)).where(still_open))
 
 
 def market_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The one-minute bar report written by :func:`market_monitor` under ``root``."""
-    return spark.read.parquet(os.path.join(root, "out", "bars"))
+    """The one-minute bars of :func:`market_monitor` under ``root``, open windows included."""
+    return _market_report(spark, root, "bars")
 
 
 def evolving_lookup(spark: SparkSession, tables_dir: str, root: str | None = None,
                     once: bool = True,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Roster rows kept unless an exclusion entry for the employee arrived earlier.
+    """Roster rows kept unless an exclusion entry for the employee has a smaller ``seq``.
 
-    The roster and the exclusion list are two streams merged in arrival order
-    and walked per employee; the list updates the lookup while roster rows
-    flow. Kept rows ``(seq, emp_id, dept)`` are appended to ``out``.
+    Two streams: exclusion entries are appended to the lookup under ``entries``,
+    and every roster batch is joined with the lookup as it then stands; kept
+    rows ``(seq, emp_id, dept)`` are appended to ``out``. A bounded run takes the
+    entries first. Entries that land after the roster rows they exclude are
+    applied to the returned rows.
     """
-    from tidepool.streaming.processors import GrowingList
-
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "evolving_lookup", root)
-    roster = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).select(
-        F.lit(0).alias("kind"), "seq", "emp_id", "dept")
-    entries = table_stream(spark, tables_dir, EXCLUSIONS, max_files_per_trigger).select(
-        F.lit(1).alias("kind"), "seq", "emp_id", F.lit(None).cast("string").alias("dept"))
-    kept = roster.unionByName(entries).groupBy("emp_id").transformWithStateInPandas(
-        GrowingList(["seq", "emp_id", "dept"]), "seq long, emp_id string, dept string",
-        "Append", "None")
-    run(start_file_sink(kept, d["out"], d["checkpoint"], once=once))
-    return spark.read.parquet(d["out"])
+    listed = os.path.join(d["root"], "entries")
+    entries = table_stream(spark, tables_dir, EXCLUSIONS, max_files_per_trigger).select("emp_id", F.col("seq").alias("since"))
+    roster = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).select("seq", "emp_id", "dept")
+
+    def unlisted(rows: DataFrame) -> DataFrame:
+        known = earlier_batches(spark, listed, "emp_id string, since long", 1 << 62)
+        return listed_before(rows, known, "emp_id", "seq", "since", strict=True, keep=False)
+
+    updates = start_batches(entries, lambda batch, k: write_batch(batch, listed, k),
+                            os.path.join(d["checkpoint"], "entries"), once)
+    if once:
+        run(updates)
+    run(start_batches(roster, lambda batch, k: write_batch(unlisted(batch), d["out"], k),
+                      os.path.join(d["checkpoint"], "roster"), once))
+    return unlisted(read_batches(spark, d["out"]))
 
 
 def running_token_count(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -483,15 +432,22 @@ def running_token_count(spark: SparkSession, tables_dir: str, root: str | None =
     Messages are parsed, split at single spaces and counted per token in
     (offset, position) order; counts survive stops through the checkpoint.
     """
-    from tidepool.plans.posts import tokens
-
-    use_rocksdb_state(spark)
     d = job_dirs(spark, "running_token_count", root)
     posts, _ = parse_posts(table_stream(spark, tables_dir, POSTS, max_files_per_trigger))
-    counts = tokens(posts).groupBy("token").transformWithStateInPandas(
-        RunningCount(["seq", "pos"], ["seq", "pos", "token"]),
-        "seq long, pos int, token string, n long", "Append", "None")
-    run(start_file_sink(counts, d["out"], d["checkpoint"], once=once))
+    run(_running_figures(tokens(posts), ["seq", "pos"], [_rows_so_far()], ["token"], d, once, "each"))
+    return read_batches(spark, os.path.join(d["out"], "running"))
+
+
+def ingestion_time(spark: SparkSession, tables_dir: str, root: str | None = None, once: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stamp each reading once with the time it entered the job, as ``ingest_ts``.
+
+    A stamp is committed with its row, so a later run with the same ``root`` stamps
+    only readings that have landed since.
+    """
+    d = job_dirs(spark, "ingestion_time", root)
+    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger)
+    run(start_file_sink(stamp_ingestion(feed), d["out"], d["checkpoint"], once=once))
     return spark.read.parquet(d["out"])
 
 
@@ -515,8 +471,13 @@ def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = No
     use_rocksdb_state(spark)
     d = job_dirs(spark, "allowed_lateness", root)
     feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger)
-    marked_dir = _mark_batches(spark, feed.withColumn("ts_ms", F.col("epoch_ms")), d["out"],
-                               os.path.join(d["checkpoint"], "marked"), once)
+    marking = _mark_batches(spark, feed.withColumn("ts_ms", F.col("epoch_ms")), d["out"],
+                            os.path.join(d["checkpoint"], "marked"), once)
+    if once:  # a polling run follows the marked rows as they come
+        run(marking)
+    marked_dir = os.path.join(d["out"], "marked")
+    while not is_folder(spark, marked_dir):
+        time.sleep(1)
     rows = file_stream(spark, marked_dir, schema="seq long, key long, epoch_ms long, value long, "
                        "ts_ms long, max_before_ms long, batch_id long")
     window_ms = F.col("epoch_ms") - F.pmod(F.col("epoch_ms"), F.lit(size_ms))

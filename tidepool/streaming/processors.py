@@ -20,12 +20,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _emit_mode(emit: str) -> str:
-    if emit not in ("each", "latest"):
-        raise ValueError("emit must be 'each' or 'latest'")
-    return emit
-
-
 def _rows(rows, order: list[str]) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
     if not frames:
@@ -33,89 +27,6 @@ def _rows(rows, order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-class RunningCount(StatefulProcessor):
-    """Per key: the running number of rows (``n``), after each row or, with ``emit="latest"``, once per batch."""
-
-    def __init__(self, order: list[str], out_cols: list[str], emit: str = "each"):
-        self.order = order
-        self.out_cols = out_cols
-        self.emit = _emit_mode(emit)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, self.order)
-        if pdf.empty:
-            return
-        start = self.count.get()[0] if self.count.exists() else 0
-        pdf["n"] = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
-        self.count.update((int(pdf["n"].iloc[-1]),))
-        out = pdf[self.out_cols + ["n"]]
-        yield out.tail(1) if self.emit == "latest" else out
-
-    def close(self) -> None:
-        pass
-
-
-class RunningStats(StatefulProcessor):
-    """Per key: running sum, minimum and maximum of ``value`` and the ``seq`` holding each extreme.
-
-    The earliest row wins ties. Rows are ``seq``, key columns and ``value``.
-    With ``emit="latest"`` only each key's last row of a batch is emitted.
-    """
-
-    def __init__(self, key_cols: list[str], emit: str = "each"):
-        self.key_cols = key_cols
-        self.emit = _emit_mode(emit)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stats = handle.getValueState(
-            "stats", "total long, lo long, lo_seq long, hi long, hi_seq long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, ["seq"])
-        if pdf.empty:
-            return
-        v = pdf["value"].astype("int64").to_numpy()
-        seq = pdf["seq"].astype("int64").to_numpy()
-        if self.stats.exists():
-            total, lo, lo_seq, hi, hi_seq = self.stats.get()
-        else:
-            total, lo, lo_seq, hi, hi_seq = 0, None, None, None, None
-        sums = total + np.cumsum(v)
-        mins, min_seq = _running_extreme(v, seq, lo, lo_seq, np.less, np.minimum)
-        maxs, max_seq = _running_extreme(v, seq, hi, hi_seq, np.greater, np.maximum)
-        self.stats.update((int(sums[-1]), int(mins[-1]), int(min_seq[-1]), int(maxs[-1]),
-                           int(max_seq[-1])))
-        out = pdf[["seq"] + self.key_cols].copy()
-        out["running_sum"] = sums
-        out["running_min"] = mins.astype("int32")
-        out["running_max"] = maxs.astype("int32")
-        out["min_seq"] = min_seq
-        out["max_seq"] = max_seq
-        yield out.tail(1) if self.emit == "latest" else out
-
-    def close(self) -> None:
-        pass
-
-
-def _running_extreme(v, seq, carry, carry_seq, better, pick):
-    """Running extreme of ``v`` after a carried one, and the seq of the earliest row holding it."""
-    if carry is None:
-        extremes = pick.accumulate(v)
-        prev = np.concatenate([[v[0]], extremes[:-1]])
-        new = better(v, prev)
-        new[0] = True
-    else:
-        extremes = pick.accumulate(np.concatenate([[carry], v]))[1:]
-        prev = np.concatenate([[carry], extremes[:-1]])
-        new = better(v, prev)
-    pos = np.maximum.accumulate(np.where(new, np.arange(len(v)), -1))
-    holders = np.where(pos >= 0, seq[np.maximum(pos, 0)], -1 if carry_seq is None else carry_seq)
-    return extremes, holders.astype("int64")
-
-
 class CountBatches(StatefulProcessor):
     """Per key: the sum of each full group of ``size`` consecutive values, then start over.
 
@@ -162,122 +73,6 @@ class CountBatches(StatefulProcessor):
         pass
 
 
-class CityChanges(StatefulProcessor):
-    """Per customer: walk each arrival window in arrival order, counting city changes.
-
-    A change is a row whose lower-cased city differs from a non-empty previous
-    city of the same window; rows at ``at_least`` or more changes are emitted.
-    The customer's open windows are one state value (window starts, last
-    cities, change counts), read and written once per micro-batch; windows
-    more than ``horizon_ms`` older than the newest are dropped, so state stays
-    bounded without timers.
-    """
-
-    def __init__(self, at_least: int = 2, horizon_ms: int = 3_600_000):
-        self.at_least = at_least
-        self.horizon_ms = horizon_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.walks = handle.getValueState(
-            "walks", "windows array<long>, prevs array<string>, changes array<long>")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, ["seq"])
-        if pdf.empty:
-            return
-        walks = {}
-        if self.walks.exists():
-            windows, prevs, changes = self.walks.get()
-            walks = {int(w): [p, int(c)] for w, p, c in zip(windows, prevs, changes)}
-        emitted, counts = [], []
-        for i, (city, window_ms) in enumerate(zip(pdf["city_lc"], pdf["window_ms"])):
-            walk = walks.setdefault(int(window_ms), [None, 0])
-            prev = walk[0]
-            if prev is not None and prev != "" and city != prev:
-                walk[1] += 1
-            walk[0] = city
-            if walk[1] >= self.at_least:
-                emitted.append(i)
-                counts.append(walk[1])
-        newest = max(walks)
-        kept = sorted(w for w in walks if w >= newest - self.horizon_ms)
-        self.walks.update(([w for w in kept], [walks[w][0] for w in kept], [walks[w][1] for w in kept]))
-        if emitted:
-            out = pdf.iloc[emitted][["seq", "customer_id", "txn_id", "window_ms"]].copy()
-            out["changes"] = np.array(counts, dtype="int64")
-            yield out
-
-    def close(self) -> None:
-        pass
-
-
-class PreviousWindow(StatefulProcessor):
-    """Per key: closed windows in start order, each with the previous window's ``cols``.
-
-    Adds ``prev_<col>`` (null for the key's first window) and remembers the
-    last window's values.
-    """
-
-    def __init__(self, cols: list[str], state_ddl: str):
-        self.cols = cols
-        self.state_ddl = state_ddl
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", self.state_ddl)
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, ["window_start"])
-        if pdf.empty:
-            return
-        prev = list(self.last.get()) if self.last.exists() else [None] * len(self.cols)
-        for i, col in enumerate(self.cols):
-            shifted = pdf[col].shift(1).astype("object")
-            shifted.iloc[0] = prev[i]
-            pdf[f"prev_{col}"] = shifted
-        tail = pdf.iloc[-1]
-        self.last.update(tuple(None if pd.isna(tail[c]) else tail[c].item() if hasattr(tail[c], "item")
-                               else tail[c] for c in self.cols))
-        yield pdf
-
-    def close(self) -> None:
-        pass
-
-
-class GrowingList(StatefulProcessor):
-    """Per key: rows and list entries in one arrival order; keep rows no earlier entry names.
-
-    Input has ``kind`` (0 for a row, 1 for a list entry; at equal ``seq`` a
-    row goes first, so only strictly earlier entries count). Entries are
-    never removed, so the state is the earliest entry's ``seq``.
-    """
-
-    def __init__(self, out_cols: list[str]):
-        self.out_cols = out_cols
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.listed = handle.getValueState("listed", "since long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, ["seq", "kind"])
-        if pdf.empty:
-            return
-        since = self.listed.get()[0] if self.listed.exists() else None
-        entries = pdf["kind"].to_numpy() == 1
-        seq = pdf["seq"].astype("int64").to_numpy()
-        first_entry = np.where(entries, seq, np.iinfo("int64").max)
-        earliest_before = np.minimum.accumulate(np.concatenate([[np.iinfo("int64").max], first_entry[:-1]]))
-        if since is not None:
-            earliest_before = np.minimum(earliest_before, since)
-        keep = (~entries) & (earliest_before == np.iinfo("int64").max)
-        if entries.any():
-            self.listed.update((int(min(first_entry.min(), since if since is not None else first_entry.min())),))
-        if keep.any():
-            yield pdf.loc[keep, self.out_cols]
-
-    def close(self) -> None:
-        pass
-
-
 class WindowUpdates(StatefulProcessor):
     """Per group of windows (one hour): after every accepted row, its window's sum so far and row count.
 
