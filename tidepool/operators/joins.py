@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
               fill: str | None = None, fill_cols: list[str] | None = None) -> DataFrame:
     """Join on one key; for outer joins the key comes from whichever side has it.
