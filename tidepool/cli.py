@@ -28,7 +28,7 @@ JOBS = {
         "state_snapshot", "route_split", "iterate_until", "ingestion_time")},
     **{name: getattr(fraud, name) for name in (
         "watchlist_alerts", "lost_card_alerts", "velocity_alerts", "city_change_alerts",
-        "fraud_alerts", "evolving_watchlist_alerts")},
+        "fraud_alerts", "fraud_case_report", "evolving_watchlist_alerts")},
     **{name: getattr(staff, name) for name in (
         "filter_rows", "prefix_count", "running_prefix_count", "exclusion_join",
         "running_headcount", "headcount", "evolving_lookup", "join_inner", "join_left",
@@ -36,7 +36,8 @@ JOBS = {
     **{name: getattr(cabs, name) for name in (
         "ongoing_trips", "avg_passengers_by_pickup", "avg_passengers_by_driver",
         "popular_destination", "cab_trip_report")},
-    **{name: getattr(market, name) for name in ("typed_ingest", "price_bars", "large_move_alerts")},
+    **{name: getattr(market, name) for name in (
+        "typed_ingest", "price_bars", "large_move_alerts", "market_bar_corrections")},
     **{name: getattr(posts, name) for name in (
         "post_ingest", "english_posts", "keyword_filter", "classify_source",
         "posts_by_source_hour", "post_trends", "tokenize", "running_token_count")},

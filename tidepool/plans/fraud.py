@@ -128,6 +128,17 @@ def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts(*_tables(spark, tables_dir))
 
 
+def fraud_case_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer with an alert: alerts per rule, and the alerted transactions' number, amount and times."""
+    rules = ["alarmed_customer", "lost_card", "velocity", "city_change"]
+    named = fraud_alerts(spark, tables_dir).groupBy("customer_id", "seq").agg(
+        *[F.count_if(F.col("rule") == rule).alias(rule) for rule in rules])
+    txns = read_table(spark, tables_dir, TXNS).select("seq", "amount", "arrival_ts")
+    return named.join(txns, "seq").groupBy("customer_id").agg(
+        *[F.sum(rule).alias(rule) for rule in rules], F.count("*").alias("txns"), F.sum("amount").alias("amount"),
+        F.min("arrival_ts").alias("first_at"), F.max("arrival_ts").alias("last_at"))
+
+
 def evolving_watchlist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch-list and lost-card hits against the lists as they stood at each arrival."""
     txns, alarmed, lost = _tables(spark, tables_dir)
@@ -185,3 +196,16 @@ UNION ALL
 SELECT 'lost_card', seq, txn_id, customer_id FROM card_txns t
 WHERE EXISTS (SELECT 1 FROM lost_cards l WHERE l.card_no = t.card_no AND l.reported_at <= t.arrival_ts)
 """
+
+FRAUD_CASE_REPORT_SQL = f"""
+WITH a AS ({FRAUD_ALERTS_SQL}),
+s AS (SELECT DISTINCT customer_id, seq FROM a),
+t AS (SELECT s.customer_id, COUNT(*) AS txns, CAST(SUM(amount) AS BIGINT) AS amount,
+             MIN(arrival_ts) AS first_at, MAX(arrival_ts) AS last_at
+      FROM s JOIN card_txns USING (seq) GROUP BY s.customer_id)
+SELECT a.customer_id, COUNT(*) FILTER (rule = 'alarmed_customer') AS alarmed_customer,
+       COUNT(*) FILTER (rule = 'lost_card') AS lost_card, COUNT(*) FILTER (rule = 'velocity') AS velocity,
+       COUNT(*) FILTER (rule = 'city_change') AS city_change, ANY_VALUE(txns) AS txns, ANY_VALUE(amount) AS amount,
+       ANY_VALUE(first_at) AS first_at, ANY_VALUE(last_at) AS last_at
+FROM a JOIN t USING (customer_id) GROUP BY a.customer_id
+"""

@@ -9,6 +9,8 @@ valid ticks that arrived earlier (any symbol).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +125,23 @@ def large_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves_of(_parts(spark, tables_dir, 300.0))
 
 
+def market_bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute bars that late ticks would change, with the new and the published extremes.
+
+    Both versions of a bar come from one aggregate over all valid ticks.
+    """
+    ticks = high_water(valid_ticks(spark, tables_dir), "seq", F.unix_millis("ts"),
+                       bounds_from=read_table(spark, tables_dir, TICKS)).withColumn("window_start", floor_ts(F.col("ts"), 60))
+    known = not_late(F.unix_millis("window_start") + 60_000, F.col("max_before"))
+    values = {f"{name}_{column}": (pick, column) for column in ("price", "volume")
+              for name, pick in (("max", F.max), ("min", F.min))}
+    bars = ticks.groupBy("symbol", "window_start").agg(
+        F.count_if(~known).alias("late_ticks"), *[pick(column).alias(name) for name, (pick, column) in values.items()],
+        *[pick(F.when(known, F.col(column))).alias(f"old_{name}") for name, (pick, column) in values.items()])
+    same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in values])
+    return bars.where(~same)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 _VALID = """(SELECT seq, symbol,
@@ -175,3 +194,15 @@ SELECT symbol, ws AS window_start, prev_max, max_price,
 FROM p WHERE prev_max IS NOT NULL AND prev_max <> 0
   AND abs((max_price - prev_max) / prev_max * 100.0) > 5
 """
+
+_SIDES = ["max_price", "min_price", "max_volume", "min_volume"]
+MARKET_BAR_CORRECTIONS_SQL = f"""
+WITH t AS (SELECT *, make_timestamptz(epoch_us(ts) // 60000000 * 60000000) AS window_start,
+                  MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM {_VALID}),
+k AS (SELECT *, mb IS NULL OR window_start + INTERVAL 60 SECOND > mb AS known FROM t),
+b AS (SELECT symbol, window_start, COUNT(*) FILTER (NOT known) AS late_ticks,
+             {", ".join(f"{c[:3]}({c[4:]}) AS {c}" for c in _SIDES)},
+             {", ".join(f"{c[:3]}({c[4:]}) FILTER (known) AS old_{c}" for c in _SIDES)}
+      FROM k GROUP BY symbol, window_start)
+SELECT * FROM b WHERE {" OR ".join(f"{c} IS DISTINCT FROM old_{c}" for c in _SIDES)}
+"""
