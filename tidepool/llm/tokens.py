@@ -9,13 +9,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A word with the white space and punctuation before it. A letter or digit of
-#: ASCII ends it when punctuation follows, so a word is known in any company.
-_SPACE, _MARK = rb" \t\n\x0b\x0c\r", rb"!-/:-@\[-`{-~"
-_UNIT = re.compile(rb"[%s]*[%s]*[^%s%s]*(?:(?<=[^A-Za-z0-9])[%s]+[^%s%s]*)*" % (
-    _SPACE, _MARK, _SPACE, _MARK, _MARK, _SPACE, _MARK))
-#: Separators that a tokenizer may count as white space but ``_UNIT`` doesn't.
+from tidepool.llm.words import mix
+
+_SPACE, _MARK, _PLAIN = (np.zeros(256, bool) for _ in range(3))
+_SPACE[list(b" \t\n\x0b\x0c\r")] = True
+_PLAIN[[c for c in range(128) if chr(c).isalnum()]] = True
+_MARK[33:127] = ~_PLAIN[33:127]
+#: Separators that a tokenizer may count as white space but ``_SPACE`` doesn't.
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -36,11 +38,11 @@ class Encoder:
     the white space or punctuation after it.
 
     Strings of special tokens inside a text are ordinary text. Known words are
-    forgotten when more than ``memory`` of them have gathered, which costs time but
-    changes no result.
+    forgotten when they or their ids number more than ``memory`` or eight times
+    as many, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, memory: int = 800_000):
+    def __init__(self, path: str, memory: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -49,48 +51,73 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = _Numbers()
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        # Hashes of the known words, ascending, and where the ids of each lie.
+        self.known, self.first, self.length = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin; null is empty."""
-        if len(self.known) > self.memory:
+        if len(self.known) > self.memory or len(self.ids) > 8 * self.memory:
             self._forget()
-        odd = {k: t for k, t in enumerate(texts) if t and _OTHER_SPACE.search(t)}
-        units = [_UNIT.findall(t.encode()) if t and k not in odd else [] for k, t in enumerate(texts)]
-        sizes = np.array([len(u) for u in units], np.int64)
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(units)), np.int64, int(sizes.sum()))
-        self._learn()
-        start = self.ends[at]
-        length = self.ends[at + 1] - start
+        parts = [t.encode() if t else b"" for t in texts]
+        data = b"".join(parts)
+        bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
+        if not data:
+            return np.empty(0, np.uint32), np.zeros(len(bounds), np.int64)
+        whole = [k for k, t in enumerate(texts) if t and _OTHER_SPACE.search(t)]
+        starts = _word_starts(np.frombuffer(data, np.uint8), bounds, whole)
+        keys = _word_keys(np.frombuffer(data, np.uint8), starts)
+        at = self._places(keys)
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new, example = np.unique(keys[missing], return_index=True)
+            ends = np.append(starts[1:], len(data))
+            self._learn(new, [data[starts[k]:ends[k]].decode() for k in missing[example]])
+            at = self._places(keys)
+        length = self.length[at]
         ends = np.concatenate(([0], np.cumsum(length)))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(start - ends[:-1], length)]
-        bounds = ends[np.concatenate(([0], np.cumsum(sizes)))]
-        for k, text in odd.items():
-            own = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            ids = np.insert(ids, bounds[k], own)
-            bounds[k + 1:] += len(own)
-        return ids, bounds
-
-    def _learn(self) -> None:
-        new, self.known.new = self.known.new, []
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast([u.decode() for u in new], add_special_tokens=False)]
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])))
-
-
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends[:-1], length)]
+        return ids, ends[np.searchsorted(starts, bounds)]
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Each word's place among the known ones, or -1."""
+        if not len(self.known):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+        return np.where(self.known[at] == keys, at, -1)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        length = np.array([len(i) for i in found], np.int64)
+        at = np.searchsorted(self.known, keys)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, at, length)
+        self.known = np.insert(self.known, at, keys)
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray, whole: list[int]) -> np.ndarray:
+    """Where words begin, with the white space and punctuation before them.
+
+    Punctuation after a letter or digit of ASCII begins the next word, so a word is
+    known in any company. The texts numbered in ``whole`` count as one word each.
+    """
+    space = _SPACE[data]
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[1:] |= _MARK[data[1:]] & _PLAIN[data[:-1]]
+    for k in whole:
+        begins[bounds[k]:bounds[k + 1]] = False
+    begins[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    return np.flatnonzero(begins)
 
-    def __init__(self):
-        super().__init__()
-        self.new: list[bytes] = []
 
-    def __missing__(self, unit: bytes) -> int:
-        self[unit] = number = len(self)
-        self.new.append(unit)
-        return number
+def _word_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, from all its bytes and their places."""
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    sums = np.add.reduceat(mix(((place + 1) << 8 | data).view(np.uint64)), starts)
+    return mix(sums + lengths.astype(np.uint64))
 
 
 def encoded(texts: pa.Array, encoder: Encoder, end_id: int):
@@ -106,8 +133,8 @@ def packed_ids(ids: np.ndarray) -> bytes:
     return ids.astype("<u4").tobytes()
 
 
-def in_portions(texts: pa.Array, size: int = 4 << 20):
+def in_portions(texts: pa.Array, size: int = 2 << 20):
     """Index ranges of an Arrow text column with about ``size`` bytes each."""
-    lengths = np.asarray(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
+    lengths = np.asarray(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
     yield from zip([0, *cuts], [*cuts, len(texts)], strict=True)
