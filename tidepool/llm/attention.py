@@ -64,10 +64,35 @@ def _forward(m: Model, inputs: np.ndarray) -> tuple:
 
 
 def log_likelihood(m: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target class, window by window."""
-    logits = _forward(m, inputs)[-1]
+    """Natural log probability of each target class, window by window.
+
+    The same model as in training; as an input is one of few classes at one of few
+    places, its projections are looked up instead of multiplied out.
+    """
+    def look_up(weights: np.ndarray, inputs: np.ndarray, first: int = 0) -> np.ndarray:
+        found = (m["embed"] @ weights).take(inputs, axis=0)
+        found += (m["place"] @ weights)[first:]
+        return found
+
+    own = inputs[:, STEP:]
+    q = look_up(m["query"] * np.float32(WIDTH ** -0.5), own, STEP)
+    a = q @ look_up(m["key"], inputs).transpose(0, 2, 1)
+    a += _MASK
+    a = np.exp(_safe(a), out=a)
+    z = a @ look_up(m["value"] @ m["mix"], inputs)
+    z /= a.sum(axis=2, keepdims=True)
+    z += m["embed"].take(own, axis=0)
+    z += m["place"][STEP:]
+    z = z.reshape(-1, WIDTH)
+    h = z @ m["up"]
+    h += m["up_bias"]
+    z += np.maximum(h, 0, out=h) @ m["down"]
+    logits = z @ m["out"]
+    logits += m["bias"]
+    logits = _safe(logits)
     picked = logits[np.arange(len(logits)), targets.ravel()]
-    return (picked - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(targets.shape)
+    total = np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32)
+    return (picked - np.log(total)).reshape(targets.shape)
 
 
 def _gradients(m: Model, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> Model:
