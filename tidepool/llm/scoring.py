@@ -10,6 +10,7 @@ looks up all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, know
                 ["key", "doc_id", "learn", "ids", "n_tokens", "n_frequent", "frequent_score", "rare"])
 
 
-def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a packed column, and where each text's begin."""
     parts = column.to_pylist()
     return np.frombuffer(b"".join(parts), "<u4").astype(np.int64), np.concatenate(([0], np.cumsum([len(p) // 4 for p in parts]))).astype(np.int64)
@@ -145,12 +146,28 @@ def _fit(texts: DataFrame, sample_words: int, total_words: int, steps: int) -> t
     learn = texts.where("learn")
     luck = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     sample = learn.where((luck < sample_words / max(total_words, 1)) & (F.col("n_tokens") <= max(1, sample_words // 50)))
-    ids, bounds = _unpacked(sample.select("ids").toArrow()["ids"].combine_chunks())
-    classes = _classes(ids, np.bincount(ids, minlength=1 << 17))
+    # One task fits the model: small matrices gain nothing from more cores.
+    fitted = sample.select("key", "ids").repartition(1).sortWithinPartitions("key", "ids").mapInArrow(
+        lambda batches: _fitted(batches, steps), "model binary").first()
+    model = dict(np.load(BytesIO(fitted["model"]))) if fitted else _parameters(np.empty(0, np.int64), np.zeros(1, np.int64), 0)
+    classes = model.pop("classes")
     pairs = learn.select("ids").mapInArrow(lambda batches: _count_pairs(batches, classes), "pair long, n long")
     pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair")
-    shares = Shares(classes, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
-    return shares, attention.train(classes[ids], bounds, steps)
+    return Shares(classes, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)), model
+
+
+def _fitted(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
+    """Classes and attention weights as one binary value."""
+    columns = [batch.column(1) for batch in batches]
+    if columns:
+        file = BytesIO()
+        np.savez(file, **_parameters(*_unpacked(pa.chunked_array(columns)), steps))
+        yield pa.RecordBatch.from_arrays([pa.array([file.getvalue()])], ["model"])
+
+
+def _parameters(ids: np.ndarray, bounds: np.ndarray, steps: int) -> dict[str, np.ndarray]:
+    classes = _classes(ids, np.bincount(ids, minlength=1 << 17))
+    return {"classes": classes} | attention.train(classes[ids], bounds, steps)
 
 
 def _classes(ids: np.ndarray, counts: np.ndarray, alone: int = 200) -> np.ndarray:
@@ -180,7 +197,7 @@ def _classes(ids: np.ndarray, counts: np.ndarray, alone: int = 200) -> np.ndarra
 
 
 def _score(batches: Iterator[pa.RecordBatch], shares: Shares, model: attention.Model,
-           portion: int = 512) -> Iterator[pa.RecordBatch]:
+           portion: int = 128) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in in_portions(batch.column(5), 1 << 20):
             part = batch.slice(first, last - first)
