@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidepool.llm import attention
+from tidepool.llm import attention, scoring
 from tidepool.llm.components import connected_components
 from tidepool.llm.exact_dedup import exact_duplicates
 from tidepool.llm.langid import UNKNOWN, identify, language_samples
@@ -296,6 +296,17 @@ def test_text_scores(docs, rows):
     assert all(g.score < 0 for g in got)
 
 
+def test_id_counts_cover_every_pair(spark):
+    """Over a million different pairs of a class and the id after it."""
+    r = np.random.default_rng(4)
+    ids = np.stack((r.integers(0, 200, (20, 100_000)), r.integers(200, 49_000, (20, 100_000))), axis=2).reshape(20, -1)
+    texts = spark.createDataFrame([(k, True, i.astype("<u4").tobytes(), i.size) for k, i in enumerate(ids)],
+                                  "key long, learn boolean, ids binary, n_tokens long")
+    shares, _ = scoring._fit(texts, sample_words=1000, total_words=ids.size, steps=1)
+    assert shares.sums.sum() == ids.size
+    assert np.count_nonzero(shares.counts) > 1 << 20
+
+
 def test_attention_learns_and_its_gradients_are_right():
     r = np.random.default_rng(0)
     classes = np.tile(np.arange(20), 200)  # the next class follows from the last one

@@ -24,9 +24,10 @@ from tidepool.llm.words import hashed_words
 #: Stands for the end of a text among the hashed words.
 END = -1
 FREQUENT = 1 << 17
-#: Pairs of a class and the id after it whose counts the model keeps, the most
-#: frequent ones, and the weight of an id's general share against them.
-PAIRS, PRIOR = 1 << 20, 5.0
+#: Token ids are smaller than this.
+IDS = 1 << 17
+#: The weight of an id's general share against its counts after one class.
+PRIOR = 5.0
 
 
 def score_texts(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int, sample_words: int = 1_000_000,
@@ -109,37 +110,47 @@ def _unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 class Shares:
     """How probable an id is within its class, given the class before it."""
 
-    def __init__(self, classes: np.ndarray, pairs: np.ndarray, counts: np.ndarray):
-        """``pairs``: class before << 32 | id, ascending; ``counts``: how often."""
-        self.classes, self.pairs, self.counts = classes, pairs, counts.astype(np.float32)
-        before, ids = pairs >> 32, pairs & 0xFFFFFFFF
-        single = np.bincount(ids, counts, len(classes)) + 0.5
+    def __init__(self, classes: np.ndarray, counts: np.ndarray):
+        """``counts``: how often each id (column) follows each class (row)."""
+        self.classes, self.counts = classes, counts
+        single = np.zeros(len(classes))
+        single[:counts.shape[1]] = counts.sum(axis=0, dtype=float)
+        single += 0.5
         self.general = (single / np.bincount(classes, single)[classes]).astype(np.float32)
-        size = attention.CLASSES
-        self.sums = np.bincount(before * size + classes[ids], counts, (size + 1) * size).reshape(-1, size)
-
-    def before(self, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The class before each id, or a mark of its own at the start of a text."""
-        before = np.concatenate(([0], kinds[:-1]))[:len(kinds)]
-        before[bounds[:-1]] = attention.CLASSES
-        return before
+        self.sums = np.stack([np.bincount(classes[:counts.shape[1]], row, attention.CLASSES) for row in counts])
 
     def logs(self, ids: np.ndarray, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        before = self.before(kinds, bounds)
-        pair = before << 32 | ids
-        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0))
-        seen = np.where(self.pairs[at] == pair, self.counts[at], 0) if len(self.pairs) else 0
+        before, width = _before(kinds, bounds), self.counts.shape[1]
+        seen = np.where(ids < width, self.counts[before, np.minimum(ids, width - 1)], 0)
         return np.log(seen + PRIOR * self.general[ids]) - np.log(self.sums[before, kinds] + PRIOR)
 
 
+def _before(kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The class before each id, or a mark of its own at the start of a text."""
+    before = np.concatenate(([0], kinds[:-1]))[:len(kinds)]
+    before[bounds[:-1]] = attention.CLASSES
+    return before
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    empty = Shares(classes, np.empty(0, np.int64), np.empty(0))
     for batch in batches:
         for first, last in in_portions(batch.column(0)):
             if first < last:
                 ids, bounds = _unpacked(batch.column(0)[first:last])
-                pairs, n = np.unique(empty.before(classes[ids], bounds) << 32 | ids, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+                pairs, n = np.unique(_before(classes[ids], bounds) * IDS + ids, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(n)], ["pair", "n"])
+
+
+def _table(pairs: DataFrame, rows: int) -> np.ndarray:
+    """Add up counts ``n`` of ``pair`` (row * IDS + id) in one array, as wide as the ids need.
+
+    Its size is bounded by the tokenizer's vocabulary, whatever the size of the corpus.
+    """
+    found = pairs.groupBy("pair").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    row, column = np.divmod(found["pair"].to_numpy(), IDS)
+    table = np.zeros((rows, column.max(initial=0) + 1), np.float32)
+    table[row, column] = found["n"].to_numpy()
+    return table
 
 
 def _fit(texts: DataFrame, sample_words: int, total_words: int, steps: int) -> tuple[Shares, attention.Model]:
@@ -151,9 +162,8 @@ def _fit(texts: DataFrame, sample_words: int, total_words: int, steps: int) -> t
         lambda batches: _fitted(batches, steps), "model binary").first()
     model = dict(np.load(BytesIO(fitted["model"]))) if fitted else _parameters(np.empty(0, np.int64), np.zeros(1, np.int64), 0)
     classes = model.pop("classes")
-    pairs = learn.select("ids").mapInArrow(lambda batches: _count_pairs(batches, classes), "pair long, n long")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair")
-    return Shares(classes, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)), model
+    pairs = learn.select("ids").mapInArrow(lambda batches: _count_pairs(batches, classes), "pair int, n long")
+    return Shares(classes, _table(pairs, attention.CLASSES + 1)), model
 
 
 def _fitted(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
@@ -166,7 +176,7 @@ def _fitted(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.Record
 
 
 def _parameters(ids: np.ndarray, bounds: np.ndarray, steps: int) -> dict[str, np.ndarray]:
-    classes = _classes(ids, np.bincount(ids, minlength=1 << 17))
+    classes = _classes(ids, np.bincount(ids, minlength=IDS))
     return {"classes": classes} | attention.train(classes[ids], bounds, steps)
 
 
