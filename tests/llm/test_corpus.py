@@ -127,6 +127,34 @@ def test_near_duplicates(docs, rows):
     assert all(g.kept == (g.doc_id == g.component_id) for g in got)
 
 
+def test_near_duplicates_hidden_in_a_large_family(spark):
+    """Texts made up to be just too different from each other, but for some pairs."""
+    r = random.Random(11)
+    sets = []
+    for i in range(700):
+        text = {k: f"w{k}" for k in range(250)}
+        own = r.sample(range(250), 18)
+        text |= {k: f"own{i}x{k}" for k in own}
+        sets.append(set(text.values()))
+        if i % 7 == 0:
+            twin = {k: f"w{k}" for k in range(250)} | {k: text[k] for k in own[:10]}
+            twin |= {k: f"twin{i}x{k}" for k in r.sample([k for k in range(250) if k not in own], 8)}
+            sets.append(set(twin.values()))
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if 100 * both >= 80 * (len(a) + len(sets[j]) - both):
+                group = [group[j] if g == group[i] else g for g in group]
+    assert 50 < sum(g != i for i, g in enumerate(group)) < 400
+    docs = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    got = {g.doc_id: g.component_id for g in near_duplicates(docs, shingle=1).collect()}
+    lowest = {}
+    for i, g in enumerate(group):
+        lowest.setdefault(g, i)
+    assert got == {i: lowest[g] for i, g in enumerate(group)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(1001, 1040)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

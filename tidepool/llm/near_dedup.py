@@ -5,7 +5,8 @@ signature; empty bins borrow from full ones by a fixed random order per bin
 (optimal densification), so sparse texts stay comparable. Groups of bins make
 bucket keys. Texts that meet in a bucket are not paired with each other: each is
 joined to one centre, so a bucket of m texts gives m - 1 candidates, and every
-candidate is confirmed on the full shingle sets.
+candidate is confirmed on the full shingle sets. Links that no centre shows are then
+found by what sets texts apart from most others of their family.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.store import stored
@@ -23,7 +24,7 @@ from tidepool.llm.words import Words, hashed_words, mix, ragged
 BANDS, ROWS = 40, 5
 #: Buckets up to this size are compared in full; larger ones by centres.
 SMALL_BUCKET = 8
-#: Rounds of centres that must pass without a new link before the search ends.
+#: Rounds of centres that must pass without a new link before the rest is searched in full.
 QUIET_ROUNDS = 2
 
 
@@ -43,8 +44,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     Signatures find a pair at the threshold with a probability above
     1 - 1e-6. In a bucket of more than ``SMALL_BUCKET`` different texts, centres
-    change from round to round, and rounds go on until ``QUIET_ROUNDS`` of them
-    find no new link.
+    change from round to round until ``QUIET_ROUNDS`` of them find no new link;
+    an exact search then finds all links that are left in such buckets.
     """
     spark = docs.sparkSession
     signed = stored(docs.select("doc_id", "text").mapInArrow(
@@ -89,7 +90,10 @@ def _search(docs: DataFrame, entries: DataFrame, shingle: int, percent: int) ->
             pairs = pairs.groupBy("a").agg(best.alias("best")).select("a", (-F.col("best.b")).alias("b"))
         pairs = stored(pairs.select("a", "b"), "candidates")
         if pairs.isEmpty():
-            break
+            if turn > 0:
+                break
+            turn += 1
+            continue
         new = stored(_confirmed(pairs, shingles, percent), "confirmed")
         if new.isEmpty():
             quiet += turn > 0
@@ -97,20 +101,78 @@ def _search(docs: DataFrame, entries: DataFrame, shingle: int, percent: int) ->
             quiet, found = 0, new if found is None else found.union(new)
             labels = connected_components(found)
         turn += 1
+
+    pairs = _hidden(entries, labels, shingles, percent)
+    if pairs is not None:
+        new = stored(_confirmed(pairs, shingles, percent), "confirmed")
+        if not new.isEmpty():
+            labels = connected_components(new if found is None else found.union(new))
     return labels
 
 
+def _hidden(entries: DataFrame, labels: DataFrame | None, shingles: DataFrame, percent: int) -> DataFrame | None:
+    """Pairs ``a``, ``b`` that hold every link between components that meet in a
+    large bucket, or None if there are no such components.
+
+    Texts that meet in these buckets form families. Let C be the shingles that most
+    texts of a family have, and D(x) those that x has and C lacks or the other way
+    round. Texts x and y are linked when D(x) and D(y) differ in at most
+    (100 - percent) / (100 + percent) * (|x| + |y|) shingles. So either both are that
+    close to C, and then to the text closest to it, or D(x) and D(y) overlap; by
+    how much at least is known, so the rarest shingles of D are enough to meet.
+    """
+    entries = _labelled(entries, labels, "rep")
+    open_buckets = stored(entries.where(F.col("size") > SMALL_BUCKET).groupBy("bucket").agg(
+        F.min("rep").alias("b"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"), "open-buckets")
+    if open_buckets.isEmpty():
+        return None
+    families = connected_components(entries.join(open_buckets, "bucket").select(F.col("rep").alias("a"), "b"))
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    families = families.union(families.select("family", "family")).distinct()
+    texts = shingles.join(families, "doc_id").withColumn("key", F.xxhash64("shingles")).dropDuplicates(["doc_id", "key"])
+    texts = stored(_labelled(texts, labels, "doc_id").select("family", "doc_id", "key", "component", "shingles"), "families")
+
+    common = texts.select("family", F.explode("shingles").alias("s")).groupBy("family", "s").agg(F.count("*").alias("uses")).join(
+        texts.groupBy("family").agg(F.count("*").alias("texts")), "family").where("2 * uses > texts").groupBy("family").agg(
+        F.collect_list("s").alias("common"))
+    common_or_none = F.coalesce("common", F.array().cast("array<long>"))
+    apart = texts.join(common, "family", "left").select(
+        "family", "doc_id", "key", "component", F.size("shingles").alias("n"),
+        F.concat(F.array_except("shingles", common_or_none), F.array_except(common_or_none, "shingles")).alias("apart"))
+    # Two texts whose excesses add up to zero or less are linked for certain.
+    apart = stored(apart.withColumn("excess", (100 + percent) * F.size("apart") - (100 - percent) * F.col("n")), "apart")
+    closest = apart.groupBy("family").agg(F.min(F.struct("excess", "doc_id", "component")).alias("c"))
+    apart = apart.join(closest, "family")
+    near = apart.where("excess + c.excess <= 0 and component <> c.component").select(
+        F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
+
+    overlap = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("c.excess")) / (2 * (100 + percent))))
+    marks = apart.select("family", "doc_id", "key", "component", "n", (F.size("apart") - overlap + 1).alias("enough"),
+                         F.explode("apart").alias("s"))
+    uses = marks.groupBy("family", "s").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rarest = F.row_number().over(Window.partitionBy("doc_id", "key").orderBy("uses", "s"))
+    marks = stored(marks.join(uses, ["family", "s"]).withColumn("rank", rarest).where("rank <= enough and low < high").select(
+        "family", "s", "doc_id", "component", "n"), "marks")
+    others = marks.select("family", "s", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"))
+    met = marks.join(others, ["family", "s"]).where("doc_id > b and component <> other").where(
+        100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select(F.col("doc_id").alias("a"), "b")
+    return stored(near.union(met).distinct(), "candidates")
+
+
+def _labelled(rows: DataFrame, labels: DataFrame | None, name: str) -> DataFrame:
+    """``rows`` with the ``component`` of the text in column ``name``."""
+    if labels is None:
+        return rows.withColumn("component", F.col(name))
+    return rows.join(labels, rows[name] == labels["node"], "left").withColumn("component", F.coalesce("component", name))
+
+
 def _candidates(entries: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """Pairs ``a``, ``b`` (set sizes ``n``, ``m``) of a text and a bucket's centre
     that are not yet in one component.
 
     The second round also pairs everyone in small buckets.
     """
-    if labels is not None:
-        entries = entries.join(labels, entries["rep"] == labels["node"], "left").withColumn(
-            "component", F.coalesce("component", "rep"))
-    else:
-        entries = entries.withColumn("component", F.col("rep"))
+    entries = _labelled(entries, labels, "rep")
     order = F.col("rep") if turn < 2 else F.xxhash64("rep", "bucket", F.lit(turn))
     centre = entries.groupBy("bucket").agg(
         F.min(F.struct(order.alias("o"), F.col("rep"), F.col("n"), F.col("component"))).alias("c"),
