@@ -192,6 +192,18 @@ def test_shared_passages_are_true_and_complete(docs, rows):
     assert {i for m in got for i in (m.doc_id, m.other_id)} == want
 
 
+def test_shared_passages_among_texts_that_share_their_end(spark):
+    r = random.Random(9)
+    text = lambda n: [f"w{r.randrange(10 ** 6)}" for _ in range(n)]
+    rows = []
+    for _ in range(60):
+        passage = text(55)
+        rows += [text(20) + passage + text(60) for _ in range(2)] + [text(30) + passage[-48:] + text(60) for _ in range(8)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    got = {tuple(m) for m in repeated_passages(docs).collect()}
+    assert got == {(i + 1, 20, 55, i, 20) for i in range(0, len(rows), 10)}
+
+
 def test_top_k(spark):
     r = random.Random(3)
     rows = [(i, [r.uniform(-1, 1) for _ in range(8)]) for i in range(60)] + [(70 + i, [0.5] * 8) for i in range(15)]

@@ -4,7 +4,8 @@ A sparse suffix array: only suffixes at content-selected positions (see ``anchor
 are kept, and of these only the ones whose first words occur in several documents.
 They are sorted by the words that follow; neighbours in that order share the
 longest prefixes, and each pair is extended to the left and right from the position
-that it has in common.
+that it has in common. Where suffixes that share less stand between two that share
+a whole window of words, the window's hash brings these two together.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidepool.llm.words import Words, hashed_words, ragged
 MATCH = ["doc_id", "start", "words", "other_id", "other_start"]
 SUFFIX = ["doc", "place", "after", "before"]
 SCHEMA = ("doc_id long, start int, words int, other_id long, other_start int, "
-          "doc long, place int, after binary, before binary")
+          "doc long, place int, after binary, before binary, window long")
 
 
 def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -51,11 +52,19 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         lambda batches: _neighbours(batches, window), SCHEMA), "neighbours")
     # The first and last suffix of every range meet those of the next ranges.
     ends = compared.where("doc is not null").select(*SUFFIX).coalesce(1).sortWithinPartitions(*order)
-    matches = compared.where("doc_id is not null").select(*MATCH).union(
-        ends.mapInArrow(lambda batches: _neighbours(batches, window), SCHEMA).where("doc_id is not null").select(*MATCH))
+    matches = compared.where("words is not null").select(*MATCH).union(_separated(compared, window)).union(
+        ends.mapInArrow(lambda batches: _neighbours(batches, window), SCHEMA).where("words is not null").select(*MATCH))
     return _joined(matches)
 
 
+def _separated(compared: DataFrame, window: int) -> DataFrame:
+    """Matches between holders of one window that don't stand next to each other."""
+    holders = compared.where("window is not null").select("window", "doc_id", "start")
+    first = holders.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("high"))
+    return holders.join(first.where("first.doc_id < high"), "window").where("doc_id > first.doc_id").select(
+        "doc_id", "start", F.lit(window).alias("words"), F.col("first.doc_id").alias("other_id"), F.col("first.start").alias("other_start"))
+
+
 def _joined(matches: DataFrame) -> DataFrame:
     """Unite overlapping matches that lie on one diagonal of two documents."""
     same = Window.partitionBy("doc_id", "other_id", F.col("start") - F.col("other_start"))
@@ -117,35 +126,67 @@ def _codes(words: Words, at: np.ndarray, owner: np.ndarray) -> pa.Array:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Compare every suffix with the one before it; also pass on the first and last."""
+    """Compare every suffix with the one before it; also pass on the first and last,
+    and the windows around a suffix that the one before it lacks."""
     last = None
     for batch in batches:
         if not len(batch):
             continue
-        if last is None:
+        fresh = last is None
+        if fresh:
             yield _ends(batch.slice(0, 1))
         rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
         last = batch.slice(len(batch) - 1)
         doc, place = rows["doc"].to_numpy(), rows["place"].to_numpy()
-        right, left = _shared(rows["after"], window), _shared(rows["before"], window - ANCHOR_WORDS)
+        after, before = _matrix(rows["after"], window), _matrix(rows["before"], window - ANCHOR_WORDS)
+        right, left = _shared(after), _shared(before)
         match = np.flatnonzero((right + left >= window) & (doc[1:] != doc[:-1]))
         late = np.where(doc[match + 1] > doc[match], match + 1, match)
         early = 2 * match + 1 - late
         columns = [doc[late], place[late] - left[match], (right + left)[match], doc[early], place[early] - left[match]]
         out = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()), strict=True)]
-        out += [pa.nulls(len(match), t) for t in (pa.int64(), pa.int32(), pa.binary(), pa.binary())]
-        yield pa.RecordBatch.from_arrays(out, MATCH + SUFFIX)
+        out += [pa.nulls(len(match), t) for t in (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(out, [*MATCH, *SUFFIX, "window"])
+        row, back, hashes = _new_windows(after, before, right, left, fresh)
+        out = [pa.array(doc[row]), pa.array((place[row] - back).astype(np.int32))]
+        out += [pa.nulls(len(row), t) for t in (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*out, pa.array(hashes.view(np.int64))], [*MATCH, *SUFFIX, "window"])
     if last is not None:
         yield _ends(last)
 
 
-def _shared(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def _new_windows(after: np.ndarray, before: np.ndarray, right: np.ndarray, left: np.ndarray,
+                 fresh: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows around a suffix that the row before it doesn't hold at the same place: the
+    row, how many words before the suffix the window begins, and its hash.
+
+    Two suffixes alone with their first words are compared anyway and have none.
+    """
+    window, back = after.shape[1], np.arange(before.shape[1] + 1)
+    same = np.concatenate(([True] * 2, right >= ANCHOR_WORDS, [True] * 2))  # same[i + 1]: row i is like row i - 1
+    several = (same[1:-2] & (same[:-3] | same[2:-1])) | (same[2:-1] & same[3:])
+    several[0] &= fresh
+    rows = np.flatnonzero(several)
+    right, left = np.concatenate(([0], right))[rows, None], np.concatenate(([0], left))[rows, None]
+    after, before = after[rows], before[rows]
+    whole = (back <= (before != 0).sum(axis=1)[:, None]) & (window - back <= (after != 0).sum(axis=1)[:, None])
+    row, back = np.nonzero(whole & ~((back <= left) & (window - back <= right)))
+    codes = np.concatenate((before[:, ::-1], after), axis=1).astype(np.uint64)
+    start = row * codes.shape[1] + before.shape[1] - back
+    return rows[row], back, Words(0, codes.ravel(), np.empty(0, np.int64)).spans(start, start + window)
+
+
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, width)
+
+
+def _shared(codes: np.ndarray) -> np.ndarray:
     """How many leading words each row has in common with the one before it."""
-    codes = np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, width)
     same = (codes[1:] == codes[:-1]) & (codes[1:] != 0)
     return np.logical_and.accumulate(same, axis=1).sum(axis=1).astype(np.int32)
 
 
 def _ends(row: pa.RecordBatch) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
-    return pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in kinds), *row.columns], MATCH + SUFFIX)
+    return pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in kinds), *row.columns, pa.nulls(1, pa.int64())],
+                                      [*MATCH, *SUFFIX, "window"])
