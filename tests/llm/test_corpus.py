@@ -324,6 +324,15 @@ def test_languages_of_held_out_texts(spark):
     assert [(g.lang_pred, g.rejected) for g in identify(odd.coalesce(1), samples).collect()] == [(UNKNOWN, True)] * 3 + [("aa", False)]
 
 
+def test_languages_with_long_texts_are_learned(spark):
+    r = random.Random(6)
+    text = lambda sounds, n: " ".join("".join(r.choices(sounds.split(), k=3)) for _ in range(n))  # invented languages
+    rows = [("aa", text("ta ki mo ra shi no ku", 3000)) for _ in range(8)] + [("bb", text("sch ung lich ein ver ge", 100_000))]
+    rows += [("bb", text("sch ung lich ein ver ge", 60)) for _ in range(60)]
+    samples = language_samples(spark.createDataFrame(rows, "lang string, text string"), per_language=20_000)
+    assert set(samples) == {"aa", "bb"} and min(map(len, samples.values())) > 10_000
+
+
 def test_text_scores(docs, rows):
     learn = F.col("doc_id") % 5 != 1
     got = score_texts(docs, learn, WORDS, end_id=1, steps=60).collect()

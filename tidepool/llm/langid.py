@@ -26,22 +26,26 @@ def language_samples(labelled: DataFrame, per_language: int = 300_000, max_text:
                      languages: int = 500) -> dict[str, bytes]:
     """Fit: a dictionary of at most ``per_language`` bytes for each ``lang``.
 
-    Whole texts are taken in the order of a hash of the text, texts longer than
-    ``max_text`` characters excepted, so equal input gives equal dictionaries.
+    Distinct texts are taken in the order of a hash of the text, so equal input gives
+    equal dictionaries. Of a text longer than ``max_text`` characters a stretch of
+    that length is taken, from a place that the hash chooses.
     At most ``languages`` languages, the most frequent, are learned. That bounds
     what reaches the driver to their product. Rows with a null or blank text or
     a null language teach nothing.
     """
-    size = F.length("text")
+    size = F.least(F.length("text"), F.lit(max_text))
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    common = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.sum(size).alias("size")).orderBy(
+    distinct = rows.groupBy("lang", F.xxhash64("text").alias("key")).agg(F.count("*").alias("rows"), F.max(size).alias("size"))
+    common = distinct.groupBy("lang").agg(F.sum("rows").alias("rows"), F.sum("size").alias("size")).orderBy(
         F.desc("rows"), "lang").limit(languages).collect()
     total = {r["lang"]: r["size"] for r in common}
     share = F.lit(1.0)
     for lang in total:  # a thin slice of each language, chosen by hash before anything is sorted
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, 4.0 * per_language / max(total[lang], 1)))).otherwise(share)
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    few = rows.where(F.col("lang").isin(list(total)) & (size <= max_text)).where(luck < share).dropDuplicates(["lang", "text"])
+    few = rows.where(F.col("lang").isin(list(total))).where(luck < share).dropDuplicates(["lang", "text"])
+    place = F.pmod(F.xxhash64("text"), F.length("text") - size + 1).cast("int") + 1
+    few = few.select("lang", F.substring("text", place, F.lit(max_text)).alias("text"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     few = few.withColumn("sum", F.sum(size).over(order)).where(F.col("sum") <= per_language)
     texts: dict[str, list[str]] = {lang: [] for lang in total}
