@@ -9,6 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidepool.llm.collocations import collocations
+from tidepool.llm.decontamination import contamination
 from tidepool.llm.exact_dedup import exact_duplicates
 from tidepool.llm.langid import identify, language_samples
 from tidepool.llm.mixing import mix_sources
@@ -86,3 +88,13 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     scores = score_texts(docs, ~held_out, tokenizer, end_id=1)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words and benchmark items that it shares ten-word runs with."""
+    return contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language among phrases that occur 100 times or more."""
+    return collocations(read_table(spark, tables_dir, "documents"), longest=5, min_count=100, top=2000)

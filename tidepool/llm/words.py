@@ -83,8 +83,11 @@ class Words:
         return start, owner
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split and hash the words of an Arrow text column; null is empty text."""
+def hashed_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _is_space) -> Iterator[Words]:
+    """Split and hash the words of an Arrow text column; null is empty text.
+
+    ``breaks`` says for each of the 256 byte values whether it stands between words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -96,12 +99,12 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         begins = offsets[first:last + 1] - offsets[first]
-        yield _hash_slice(first, data[offsets[first]:offsets[last]], begins, lower)
+        yield _hash_slice(first, data[offsets[first]:offsets[last]], begins, lower, breaks)
         first = last
 
 
-def _hash_slice(first: int, data: np.ndarray, begins: np.ndarray, lower: bool) -> Words:
-    inside = ~_is_space[data]
+def _hash_slice(first: int, data: np.ndarray, begins: np.ndarray, lower: bool, breaks: np.ndarray) -> Words:
+    inside = ~breaks[data]
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside.copy()
     before[begins[:-1][begins[:-1] < len(data)]] = False
     starts = np.flatnonzero(inside & ~before)
