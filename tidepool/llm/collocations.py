@@ -1,11 +1,11 @@
 """Phrases whose words stand together more often than chance.
 
-A phrase of ``min_count`` occurrences has only words and word pairs that occur as
-often. So words are counted first, then neighbours among frequent words, and only
-stretches where every pair of neighbours is frequent are searched for longer phrases. Each
-shard of such stretches gets an FM-index (see ``word_index``) that lists its phrases with
-their counts; sums over all shards decide. No shard has to know what is frequent
-elsewhere beyond two bitmaps of fixed size.
+A phrase of ``min_count`` occurrences has only words, pairs and triples that occur as
+often. So words are counted first, then pairs of frequent words, then triples of frequent
+pairs. Stretches where every pair is frequent are searched for phrases: each shard of
+them gets an FM-index (see ``word_index``) that lists its phrases with their
+counts, as long as their triples are frequent; sums over all shards decide. No shard has
+to know what is frequent elsewhere beyond three bitmaps of bounded size.
 """
 
 from __future__ import annotations
@@ -55,9 +55,9 @@ def collocations(docs: DataFrame, longest: int = 5, min_count: int = 100, top: i
         F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= min_count)), "words")
     sizes, frequent = counted.where("word is null").select("lang", "n"), counted.where("word is not null")
     known = bitmap(frequent.select(F.xxhash64("lang", "word")))
-    pairs = texts.mapInArrow(lambda batches: _shards(batches, _pairs, known), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    linked = bitmap(pairs.where(F.col("n") >= min_count).select("pair"))
-    found = stored(texts.mapInArrow(lambda batches: _shards(batches, _phrases, known, linked, longest), "lang string, phrase string, a long").groupBy(
+    pairs = _frequent_runs(texts, min_count, 2, known)
+    triples = _frequent_runs(texts, min_count, 3, known, pairs)
+    found = stored(texts.mapInArrow(lambda batches: _shards(batches, _phrases, longest, known, pairs, triples), "lang string, phrase string, a long").groupBy(
         "lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count), "phrases")
     scored = stored(_scored(found, frequent, sizes), "scored")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
@@ -65,6 +65,12 @@ def collocations(docs: DataFrame, longest: int = 5, min_count: int = 100, top: i
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
+def _frequent_runs(texts: DataFrame, min_count: int, size: int, *known: Bitmap) -> Bitmap:
+    """The runs of ``size`` words that occur ``min_count`` times, as far as their parts are in ``known``."""
+    runs = texts.mapInArrow(lambda batches: _shards(batches, _runs, size, *known), "run long, n long")
+    return bitmap(stored(runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("run"), "runs"))
+
+
 def _scored(found: DataFrame, words: DataFrame, sizes: DataFrame) -> DataFrame:
     """Phrases that no longer one stands for, with their lowest cut."""
     parts = F.split("phrase", " ")
@@ -135,28 +141,45 @@ def _hashes(lang: str, words: pa.Array) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
 
 
-def _neighbours(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, known: Bitmap) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent words stand together, and a hash of the two."""
-    hashes = _hashes(lang, words)
-    frequent = known.may_hold(hashes)[ids]
+def _joint(hashes: list[np.ndarray]) -> np.ndarray:
+    """One hash for each run of words, from those of its words."""
+    joint = hashes[0]
+    for more in hashes[1:]:
+        joint = mix(joint * np.uint64(0x9E3779B97F4A7C15) + more)
+    return joint
+
+
+def _places(hashes: np.ndarray, joined: np.ndarray, size: int, known: Bitmap, *linked: Bitmap) -> np.ndarray:
+    """Where runs of ``size`` words start in one piece, all of whose words, and pairs if given, are frequent."""
+    frequent = known.may_hold(hashes)
     at = np.flatnonzero(joined[:-1] & frequent[:-1] & frequent[1:])
-    return at, mix(hashes[ids[at]] * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[at + 1]])
+    for pairs in linked:
+        at = at[pairs.may_hold(_joint([hashes[at], hashes[at + 1]]))]
+    return at if size == 2 else at[:-1][at[1:] == at[:-1] + 1]
 
 
-def _pairs(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, known: Bitmap) -> pa.RecordBatch:
-    pairs, counts = np.unique(_neighbours(lang, ids, joined, words, known)[1], return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+def _runs(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, size: int, *known: Bitmap) -> pa.RecordBatch:
+    hashes = _hashes(lang, words)[ids]
+    at = _places(hashes, joined, size, *known)
+    runs, counts = np.unique(_joint([hashes[at + k] for k in range(size)]), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
 
 
-def _phrases(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, known: Bitmap, linked: Bitmap, longest: int) -> pa.RecordBatch:
-    at, pairs = _neighbours(lang, ids, joined, words, known)
-    at = at[linked.may_hold(pairs)]
+def _phrases(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, longest: int, known: Bitmap, pairs: Bitmap, triples: Bitmap) -> pa.RecordBatch:
+    hashes = _hashes(lang, words)
     goes_on = np.zeros(len(ids) + 1, bool)
-    goes_on[at] = True
+    goes_on[_places(hashes[ids], joined, 2, known, pairs)] = True
     used = np.flatnonzero(goes_on[:-1] | np.append(False, goes_on[:-2]))
     text = np.insert(ids[used] + 1, np.flatnonzero(~goes_on[used]) + 1, 0)
+
+    def frequent(found: np.ndarray) -> np.ndarray:
+        kept = np.ones(len(found), bool)
+        for k in {0, found.shape[1] - 3} if found.shape[1] > 2 else ():
+            kept &= triples.may_hold(_joint([hashes[found[:, k + i] - 1] for i in range(3)]))
+        return kept
+
     runs, counts = [pa.array([], pa.string())], [np.empty(0, np.int64)]
-    for found, n in phrases(text, longest):
+    for found, n in phrases(text, longest, frequent):
         runs.append(pc.binary_join_element_wise(*(words.take(pa.array(column - 1)) for column in found.T), pa.scalar(" ", pa.large_string())).cast(pa.string()))
         counts.append(n)
     phrase = pa.concat_arrays(runs)

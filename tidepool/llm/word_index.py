@@ -8,7 +8,7 @@ follows from how many of its rows go on with smaller words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -35,12 +35,13 @@ def _sorted_positions(text: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(rank, kind="stable")
 
 
-def phrases(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def phrases(text: np.ndarray, depth: int, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All runs of 2 to ``depth`` words in ``text``, shortest first.
 
     ``text`` holds word ids from 1 to below 2**31; 0 stands between stretches, and no run
     goes over it. For every length yields the distinct runs (one row of ids each) and how
     often each occurs, overlaps included. Phrases grow to the right and to the left in turn.
+    ``keep``, if given, says for rows of ids which of them are listed and may grow.
     """
     text = np.concatenate(([0], text)).astype(np.int64)
     onwards, backwards = _Transform(text, depth), _Transform(text[::-1], depth)
@@ -54,6 +55,9 @@ def phrases(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarr
         else:
             words, counts, right, left = _grown(backwards, words[:, ::-1], counts, right, left)
             words = words[:, ::-1]
+        if keep is not None:
+            kept = keep(words)
+            words, counts, left, right = words[kept], counts[kept], left[kept], right[kept]
         yield words, counts
 
 
