@@ -110,6 +110,8 @@ def test_fraud_monitor_equals_batch_rules_across_a_restart(spark, tmp_path):
         return (r.rule, r.seq, r.n or 0)
     assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
     assert {r.rule for r in batch.collect()} >= {"alarmed_customer", "lost_card", "velocity", "city_change"}
+    written = spark.read.parquet(os.path.join(root, "out", "alerts"))
+    assert written.count() == written.select("rule", "seq").distinct().count() == batch.count()
 
 
 def test_market_monitor_equals_batch_reports_across_a_restart(spark, tmp_path):

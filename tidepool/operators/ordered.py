@@ -40,6 +40,8 @@ from pyspark.sql import types as T
 KINDS = ("sum", "count", "min", "max", "first", "last")
 _B = "__tp_bucket"
 _K = "__tp_key"
+#: How totals of separate stretches combine, for the kinds that can.
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
@@ -259,6 +261,11 @@ def running_totals(df: DataFrame, order: list[str], scans: list[Scan], partition
     return df.groupBy(*partition_by).agg(*[_total(s, F.struct(*order)).alias(s.name) for s in scans])
 
 
+def merged_totals(totals: DataFrame, scans: list[Scan], partition_by: list[str]) -> DataFrame:
+    """:func:`running_totals` of several batches as those of all of them together."""
+    return totals.groupBy(*partition_by).agg(*[_MERGE[s.kind](s.name).alias(s.name) for s in scans])
+
+
 def continued(df: DataFrame, order: list[str], scans: list[Scan], partition_by: list[str],
               before: DataFrame) -> DataFrame:
     """Running figures of ``df`` that go on from ``before``.
@@ -268,9 +275,8 @@ def continued(df: DataFrame, order: list[str], scans: list[Scan], partition_by:
     """
     if any(s.kind in ("first", "last") for s in scans):
         raise ValueError("first and last can't be carried on from totals")
-    merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    carried = before.groupBy(*[F.col(k).alias(f"__tp_{k}") for k in partition_by]).agg(
-        *[merge[s.kind](s.name).alias(f"__tp_carry_{s.name}") for s in scans])
+    carried = merged_totals(before, scans, partition_by).select(
+        *[F.col(k).alias(f"__tp_{k}") for k in partition_by], *[F.col(s.name).alias(f"__tp_carry_{s.name}") for s in scans])
     same = F.lit(True)
     for k in partition_by:
         same = same & F.col(k).eqNullSafe(F.col(f"__tp_{k}"))

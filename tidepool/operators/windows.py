@@ -10,6 +10,8 @@ rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,21 @@ def sessionize(df: DataFrame, event: str, gap, name: str = "session_start",
     out = running(starts, order, [Scan(name, "max", F.col("__tp_start"))], partition_by,
                   bounds_from=bounds_from if bounds_from is not None else df)
     return out.drop(prev, "__tp_start")
+
+
+def merged_spans(spans: DataFrame, gap: int, figures: dict[str, Callable[[str], Column]], partition_by=()) -> DataFrame:
+    """Join ``spans`` that overlap or lie at most ``gap`` apart.
+
+    A span runs from ``first`` to ``last`` (numbers) and carries the columns of ``figures``, each with
+    the aggregate that combines it. Single rows are spans of no length, and the result can
+    be merged with more spans, so sessions can grow and grow together from batch to
+    batch. Two bucketed scans, as in :func:`sessionize`.
+    """
+    keys = list(partition_by)
+    combined = [F.max("last").alias("last"), *[merge(name).alias(name) for name, merge in figures.items()]]
+    spans = spans.groupBy(*keys, "first").agg(*combined)
+    reach = running(spans, "first", [Scan("__tp_reach", "max", F.col("last"))], keys, inclusive=False)
+    apart = F.col("__tp_reach").isNull() | (F.col("first") - F.col("__tp_reach") > gap)
+    started = running(reach.withColumn("__tp_start", F.when(apart, F.col("first"))), "first",
+                      [Scan("__tp_session", "max", F.col("__tp_start"))], keys, bounds_from=spans)
+    return started.groupBy(*keys, F.col("__tp_session").alias("first")).agg(*combined)

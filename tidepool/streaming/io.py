@@ -131,3 +131,69 @@ def earlier_batches(spark: SparkSession, folder: str, schema: str, batch_id: int
     if not is_folder(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(f"{schema}, batch_id long").parquet(folder).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def previous_batch(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What :func:`write_batch` wrote into ``folder`` for the batch before ``batch_id`` (nothing at first)."""
+    if not batch_id:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(folder, f"batch_id={batch_id - 1}"))
+
+
+def next_batch_id(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> int:
+    """One more than the last batch that has a folder in ``folder``, named ``prefix`` and its id."""
+    if not is_folder(spark, folder):
+        return 0
+    where = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [f.getPath().getName() for f in where.getFileSystem(spark._jsc.sc().hadoopConfiguration()).listStatus(where)]
+    return max((int(n.removeprefix(prefix)) + 1 for n in names if n.startswith(prefix) and n.removeprefix(prefix).isdigit()), default=0)
+
+
+class BatchLog:
+    """Rows that micro-batches leave for later ones, folded together as they age.
+
+    Each batch adds its rows as one block. When ``every`` blocks of a size are full they are
+    also written as one block of the next size, after ``fold`` has combined their rows.
+    A batch reads the fewest blocks that cover all batches before it, so the number of
+    blocks read grows with the logarithm of the batches. A block depends only on
+    its own batches, so one that a replay writes again has the same rows. Smaller blocks stay, since a
+    replayed batch may need them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str,
+                 fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, every: int = 8):
+        self.spark, self.folder, self.schema, self.fold, self.every = spark, folder, schema, fold, every
+
+    def _path(self, size: int, start: int) -> str:
+        return os.path.join(self.folder, f"{size}-batches", str(start))
+
+    def blocks(self, batch_id: int) -> list[str]:
+        """The folders that together hold the rows of all batches before ``batch_id``."""
+        found, start, size = [], 0, 1
+        while size * self.every <= batch_id:
+            size *= self.every
+        while start < batch_id:
+            while start + size > batch_id:
+                size //= self.every
+            found.append(self._path(size, start))
+            start += size
+        return found
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Rows of all batches before ``batch_id``, combined as far as they have been folded."""
+        blocks = self.blocks(batch_id)
+        return self.spark.read.schema(self.schema).parquet(*blocks) if blocks else self.spark.createDataFrame([], self.schema)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Leave ``rows`` as those of ``batch_id``; on replay they replace what it left before."""
+        rows.write.mode("overwrite").parquet(self._path(1, batch_id))
+        size = self.every
+        while (batch_id + 1) % size == 0:
+            start, part = batch_id + 1 - size, size // self.every
+            parts = self.spark.read.schema(self.schema).parquet(*[self._path(part, start + k * part) for k in range(self.every)])
+            self.fold(parts).write.mode("overwrite").parquet(self._path(size, start))
+            size *= self.every
+
+    def all(self) -> DataFrame:
+        """Rows of all batches so far."""
+        return self.before(next_batch_id(self.spark, os.path.join(self.folder, "1-batches"), ""))

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.functions.time import floor_ts, parse_day_first
+from tidepool.functions.time import floor_ms, floor_ts, parse_day_first
 from tidepool.operators.joins import listed_before
-from tidepool.operators.ordered import Scan, continued, running, running_totals
+from tidepool.operators.ordered import Scan, continued, merged_totals, running, running_totals
+from tidepool.operators.windows import merged_spans, not_late, sliding_starts_ms
 from tidepool.plans import fraud, market
 from tidepool.plans.fraud import ALARMED, LOST, TXNS
 from tidepool.plans.posts import counted_posts, tokens
@@ -32,8 +33,9 @@ from tidepool.plans.staff import EXCLUSIONS, STAFF
 from tidepool.sources.posts import parse_posts
 from tidepool.sources.stamps import stamp_ingestion
 from tidepool.sources.tables import read_table
-from tidepool.streaming.io import (earlier_batches, file_stream, is_folder, job_dirs, read_batches, run, start_batches,
-                                   start_file_sink, table_stream, use_rocksdb_state, write_batch)
+from tidepool.streaming.io import (BatchLog, earlier_batches, file_stream, is_folder, job_dirs, next_batch_id, previous_batch,
+                                   read_batches, run, start_batches, start_file_sink, table_stream, use_rocksdb_state,
+                                   write_batch)
 from tidepool.streaming.processors import CountBatches
 
 NUMBERS, POSTS = "number_feed", "post_feed"
@@ -94,13 +96,14 @@ def _running_figures(feed: DataFrame, order: list[str], scans: list[Scan], keys:
     """
     if emit not in ("each", "latest"):
         raise ValueError("emit must be 'each' or 'latest'")
-    spark, log = feed.sparkSession, os.path.join(dirs["root"], "totals", name)
+    spark, folder = feed.sparkSession, os.path.join(dirs["root"], "totals", name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         totals = running_totals(batch, order, scans, keys)
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema)
-        figures = continued(batch, order, scans, keys, earlier_batches(spark, log, schema, batch_id))
+        log = BatchLog(spark, folder, schema, lambda rows: merged_totals(rows, scans, keys))
+        figures = continued(batch, order, scans, keys, log.before(batch_id))
         if emit == "latest":
             rest = [c for c in figures.columns if c not in order and c not in keys]
             last = F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("last")
@@ -109,7 +112,7 @@ def _running_figures(feed: DataFrame, order: list[str], scans: list[Scan], keys:
             write_batch(figures, os.path.join(dirs["out"], name), batch_id)
         else:
             deliver(figures, batch_id)
-        write_batch(totals, log, batch_id)
+        log.add(totals, batch_id)
         batch.unpersist()
 
     return start_batches(feed, handle, os.path.join(dirs["checkpoint"], name), once)
@@ -250,12 +253,14 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
     changes the batch is joined by the earlier transactions of the customers
     and 10-second arrival windows that it touches, and the batch rules run over both,
     so results don't depend on how the feed is cut or where a run stopped.
-    No window is ever closed: a later transaction of a window that has an
-    alert restates its velocity alert with the new count, and the returned
-    rows hold the latest count only.
+    Every alert is appended once. A velocity alert has no count there, since later transactions of
+    its window still raise it: counts are kept in ``counts`` and joined to the returned rows.
     """
     d = job_dirs(spark, "card_fraud_monitor", root)
-    seen, out = os.path.join(d["root"], "seen"), os.path.join(d["out"], "alerts")
+    out, of_window = os.path.join(d["out"], "alerts"), ["customer_id", "window_start"]
+    seen = BatchLog(spark, os.path.join(d["root"], "seen"), SEEN)
+    counts = BatchLog(spark, os.path.join(d["root"], "counts"), "customer_id string, window_start timestamp, n long",
+                      lambda rows: rows.groupBy(*of_window).agg(F.max("n").alias("n")))
     feed = table_stream(spark, tables_dir, TXNS, max_files_per_trigger)
     alarmed, lost = read_table(spark, tables_dir, ALARMED), read_table(spark, tables_dir, LOST)
     size = F.expr("INTERVAL 10 SECONDS")
@@ -266,29 +271,34 @@ def card_fraud_monitor(spark: SparkSession, tables_dir: str, root: str | None =
         window = floor_ts(F.col("arrival_ts"), 10).alias("w")
         touched = new.select(F.col("customer_id").alias("c"), window).distinct()
         first, last = new.agg(F.min(window), F.max(window)).first()
-        earlier = earlier_batches(spark, seen, SEEN, batch_id).where(
+        earlier = seen.before(batch_id).where(
             (F.col("arrival_ts") >= F.lit(first)) & (F.col("arrival_ts") < F.lit(last) + size))
         same = F.col("customer_id").eqNullSafe(F.col("c")) & (floor_ts(F.col("arrival_ts"), 10) == F.col("w"))
-        context = earlier.join(touched, same, "left_semi").unionByName(new)
-        nothing = F.lit(None)
+        earlier = earlier.join(touched, same, "left_semi").persist()
+        context, nothing = earlier.unionByName(new), F.lit(None)
+        busy = fraud.velocity(context).persist()
+        known = fraud.velocity(earlier).select(*[F.col(c).alias(f"known_{c}") for c in of_window])
+        fresh = busy.join(known, F.col("customer_id").eqNullSafe(F.col("known_customer_id")) &
+                          (F.col("window_start") == F.col("known_window_start")), "left_anti")
         found = [(fraud.watchlist_hits(batch, alarmed), "alarmed_customer", "seq", "txn_id", nothing, nothing),
                  (fraud.lost_card_hits(batch, lost), "lost_card", "seq", "txn_id", nothing, nothing),
-                 (fraud.velocity(context), "velocity", "first_seq", "first_txn_id", F.col("n"), F.col("window_start")),
+                 (fresh, "velocity", "first_seq", "first_txn_id", nothing, F.col("window_start")),
                  (fraud.city_changes(context).join(new.select("seq"), "seq", "left_semi"), "city_change", "seq",
                   "txn_id", F.col("changes"), nothing)]
         rows = [df.select(F.lit(rule).alias("rule"), F.col(seq).alias("seq"), "customer_id", F.col(txn).alias("txn_id"),
                           n.cast("bigint").alias("n"), w.cast("timestamp").alias("window_start"))
                 for df, rule, seq, txn, n, w in found]
         write_batch(reduce(DataFrame.unionByName, rows), out, batch_id)
-        write_batch(new, seen, batch_id)
-        batch.unpersist()
+        counts.add(busy.select(*of_window, F.col("n").cast("bigint").alias("n")), batch_id)
+        seen.add(new, batch_id)
+        for df in (busy, earlier, batch):
+            df.unpersist()
 
     run(start_batches(feed, deliver, d["checkpoint"], once))
     alerts = read_batches(spark, out)
-    counts = alerts.where("rule = 'velocity'").groupBy("rule", "customer_id", "window_start").agg(
-        F.max(F.struct("n", (-F.col("seq")).alias("order"), "seq", "txn_id")).alias("a"))
-    return alerts.where("rule <> 'velocity'").drop("window_start").unionByName(
-        counts.select("rule", "a.seq", "customer_id", "a.txn_id", "a.n"))
+    latest = counts.fold(counts.all()).select(*[F.col(c).alias(f"of_{c}") for c in of_window], F.col("n").alias("latest"))
+    same = F.col("customer_id").eqNullSafe(F.col("of_customer_id")) & (F.col("window_start") == F.col("of_window_start"))
+    return alerts.join(latest, same, "left").select("rule", "seq", "customer_id", "txn_id", F.coalesce("n", "latest").alias("n"))
 
 
 def watch_folder(spark: SparkSession, folder: str, glob: str = "*.parquet", fmt: str = "parquet",
@@ -314,7 +324,7 @@ def _mark_batches(spark: SparkSession, feed: DataFrame, out: str, checkpoint: st
     """Start the stage that adds ``max_before_ms`` (highest ``ts_ms`` of earlier rows, by ``seq``).
 
     Each micro-batch is marked with the parallel ordered scan, seeded with the
-    mark of all earlier batches, read from a one-row-per-batch log. Marked rows
+    mark that the batch before it left. Marked rows
     and the log are written per batch id, to ``out/marked`` and
     ``out/high_water``, and replaced on replay. ``also``, if given, is called with
     each marked batch, its id, and the marks before and after it.
@@ -323,7 +333,7 @@ def _mark_batches(spark: SparkSession, feed: DataFrame, out: str, checkpoint: st
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prior = earlier_batches(spark, log_dir, "mark long", batch_id).agg(F.max("mark")).first()[0]
+        prior = previous_batch(spark, log_dir, "mark long", batch_id).agg(F.max("mark")).first()[0]
         marked = running(batch, "seq", [Scan("__mb", "max", F.col("ts_ms"))], inclusive=False,
                          ranges="count")
         seed = F.lit(prior).cast("long")
@@ -348,9 +358,9 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
     Every micro-batch is marked with the high-water mark of earlier valid ticks
     (arrival order, all symbols); ticks that do not parse go raw to
     ``out/rejects``, and late ones (window end at or before the mark) reach no
-    report. Each batch leaves its extremes per symbol and window, and appends
-    to ``out/bars`` and ``out/alerts`` the windows that the mark has passed, which
-    no later tick can change. Returns all alerts so far, those of still open
+    report. Each batch appends to ``out/bars`` and ``out/alerts`` the windows that the
+    mark has passed, which no later tick can change, and hands on the open ones and the last
+    closed one of each symbol. Returns all alerts so far, those of still open
     windows included; these stay open for the next run.
     """
     d = job_dirs(spark, "market_monitor", root)
@@ -365,12 +375,16 @@ def market_monitor(spark: SparkSession, tables_dir: str, root: str | None = None
         marked = batch.where("ts_ms is not null").withColumn("ts", F.timestamp_millis("ts_ms")).withColumnRenamed(
             "max_before_ms", "max_before")
         for name, (size_s, finish) in _reports(threshold_pct).items():
-            parts = os.path.join(out, "parts", name)
-            write_batch(market.window_parts(market.in_window(marked, size_s)), parts, batch_id)
+            going = os.path.join(d["root"], "going", name)
+            parts = market.window_parts(market.in_window(marked, size_s))
+            windows = market.merged(parts.unionByName(previous_batch(spark, going, market.PARTS, batch_id))).persist()
             end = F.unix_millis("window_start") + size_s * 1000
-            closed = (end <= mark) & (F.lit(prior is None) | (end > F.lit(prior or 0))) if mark is not None else F.lit(False)
-            so_far = market.merged(earlier_batches(spark, parts, market.PARTS, batch_id + 1))
-            write_batch(finish(so_far).where(closed), os.path.join(out, name), batch_id)
+            passed = end <= mark if mark is not None else F.lit(False)
+            write_batch(finish(windows).where(passed & (end > F.lit(prior or 0))), os.path.join(out, name), batch_id)
+            # The next window of a symbol is compared with its last one.
+            last = windows.where(passed).groupBy("symbol").agg(F.max_by(F.struct(*windows.columns), "window_start").alias("w")).select("w.*")
+            write_batch(windows.where(~passed).unionByName(last), going, batch_id)
+            windows.unpersist()
 
     run(_mark_batches(spark, feed, out, d["checkpoint"], once, report))
     return _market_report(spark, d["root"], "alerts", threshold_pct)
@@ -383,11 +397,12 @@ def _reports(threshold_pct: float) -> dict:
 
 def _market_report(spark: SparkSession, root: str, name: str, threshold_pct: float = 5.0) -> DataFrame:
     size_s, finish = _reports(threshold_pct)[name]
-    out = os.path.join(root, "out")
-    mark = spark.read.parquet(os.path.join(out, "high_water")).agg(F.max("mark")).first()[0] or 0
+    out, going = os.path.join(root, "out"), os.path.join(root, "going", name)
+    batches = next_batch_id(spark, going)
+    mark = previous_batch(spark, os.path.join(out, "high_water"), "mark long", batches).agg(F.max("mark")).first()[0] or 0
     still_open = F.unix_millis("window_start") + size_s * 1000 > mark
-    parts = read_batches(spark, os.path.join(out, "parts", name))
-    return read_batches(spark, os.path.join(out, name)).unionByName(finish(market.merged(parts)).where(still_open))
+    return read_batches(spark, os.path.join(out, name)).unionByName(
+        finish(previous_batch(spark, going, market.PARTS, batches)).where(still_open))
 
 
 def market_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -495,3 +510,68 @@ def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = No
     return latest.select(F.timestamp_millis("window_ms").alias("window_start"),
                          F.timestamp_millis(F.col("window_ms") + size_ms).alias("window_end"),
                          F.col("last.total").alias("total"), F.col("last.n_rows").alias("n_rows"))
+
+
+#: Length and step of the readings' windows, and the gap that ends a burst of them, in milliseconds.
+TUMBLING_MS, SLIDING_MS, SLIDE_MS, BURST_GAP_MS = 5000, 4000, 2000, 1000
+#: A window or burst of readings that is still open.
+SPAN = "first long, last long, total long, n_rows long"
+
+
+def reading_window_monitor(spark: SparkSession, tables_dir: str, root: str | None = None, once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Five-second windows, sliding four-second windows and bursts of event time, side by side.
+
+    Readings too late for their five-second window go to ``out/late``. A window is appended to
+    ``out/tumbling``, ``out/sliding`` or ``out/session`` once, when no later reading can be on
+    time for it; until then it is handed from micro-batch to micro-batch, and bursts that a
+    reading connects grow together. So a batch reads and writes only its own readings and the
+    few windows still open, however long the stream has run.
+
+    Returns ``report``, ``window_start``, ``window_end``, ``total`` and ``n_rows`` of all windows
+    so far, those still open included; these stay open for the next run.
+    """
+    d = job_dirs(spark, "reading_window_monitor", root)
+    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger).withColumn("ts_ms", F.col("epoch_ms"))
+    ms, before = F.col("epoch_ms"), F.col("max_before_ms")
+    sums = {"total": F.sum, "n_rows": F.sum}
+
+    def windows(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("first").agg(F.max("last").alias("last"), *[f(c).alias(c) for c, f in sums.items()])
+
+    # Per report: the start of each window of a reading, its length, what merges parts of
+    # windows, and how long after ``last`` no reading can join any more.
+    reports = {"tumbling": (F.array(floor_ms(ms, TUMBLING_MS)), TUMBLING_MS, windows, TUMBLING_MS),
+               "sliding": (sliding_starts_ms(ms, SLIDING_MS, SLIDE_MS), SLIDING_MS, windows, SLIDING_MS),
+               "session": (F.array(ms), BURST_GAP_MS, lambda spans: merged_spans(spans, BURST_GAP_MS, sums), 2 * BURST_GAP_MS)}
+
+    def report(batch: DataFrame, batch_id: int, prior: int | None, mark: int) -> None:
+        late = batch.withColumn("start", floor_ms(ms, TUMBLING_MS)).where(~not_late(F.col("start") + TUMBLING_MS, before))
+        write_batch(late.select("seq", "key", "epoch_ms", "value", F.timestamp_millis("start").alias("window_start")),
+                    os.path.join(d["out"], "late"), batch_id)
+        for name, (starts, size, merge, closes) in reports.items():
+            still_open = os.path.join(d["root"], "open", name)
+            new = batch.select(F.explode(starts).alias("first"), "value", before).where(not_late(F.col("first") + size, before))
+            new = new.groupBy("first").agg(F.max("first").alias("last"), F.sum("value").alias("total"), F.count("*").alias("n_rows"))
+            spans = merge(new.unionByName(previous_batch(spark, still_open, SPAN, batch_id))).persist()
+            done = F.col("last") + closes <= mark
+            write_batch(_window_rows(spans.where(done), size), os.path.join(d["out"], name), batch_id)
+            write_batch(spans.where(~done), still_open, batch_id)
+            spans.unpersist()
+
+    run(_mark_batches(spark, feed, d["out"], d["checkpoint"], once, report))
+    found = []
+    for name, (_, size, _, _) in reports.items():
+        still_open = os.path.join(d["root"], "open", name)
+        rest = previous_batch(spark, still_open, SPAN, next_batch_id(spark, still_open))
+        rows = _window_rows(rest, size)
+        closed = earlier_batches(spark, os.path.join(d["out"], name), WINDOW_ROW, 1 << 62)
+        found.append(closed.unionByName(rows).select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+WINDOW_ROW = "window_start timestamp, window_end timestamp, total long, n_rows long"
+
+
+def _window_rows(spans: DataFrame, size_ms: int) -> DataFrame:
+    return spans.select(F.timestamp_millis("first").alias("window_start"), F.timestamp_millis(F.col("last") + size_ms).alias("window_end"), "total", "n_rows")
