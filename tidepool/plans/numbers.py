@@ -259,6 +259,12 @@ FROM numbered GROUP BY sid
 SESSION_EVENT_SUM_SQL = _session_sql(1000, "epoch_ms + 1000 > mb")
 WATERMARK_BOUNDED_SQL = _session_sql(10_000, "NOT (epoch_ms + 10000 - 1 <= mb - 3500)")
 
+READING_WINDOWS_SQL = f"""
+SELECT 'tumbling' AS report, * FROM ({TUMBLING_EVENT_SUM_SQL})
+UNION ALL SELECT 'sliding', * FROM ({SLIDING_EVENT_SUM_SQL})
+UNION ALL SELECT 'session', * FROM ({SESSION_EVENT_SUM_SQL})
+"""
+
 DELTA_EVICTOR_SQL = """
 WITH r AS (SELECT *, epoch_ms // 5000 * 5000 AS ws FROM number_feed WHERE value IS NOT NULL),
 l AS (SELECT ws, arg_max(value, seq) AS last FROM r GROUP BY ws)

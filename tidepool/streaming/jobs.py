@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.functions.text import space_tokens
 from tidepool.functions.time import floor_ms, floor_ts, parse_day_first
 from tidepool.operators.joins import listed_before
 from tidepool.operators.ordered import Scan, continued, merged_totals, running, running_totals
@@ -33,6 +34,7 @@ from tidepool.plans.staff import EXCLUSIONS, STAFF
 from tidepool.sources.posts import parse_posts
 from tidepool.sources.stamps import stamp_ingestion
 from tidepool.sources.tables import read_table
+from tidepool.sources.topic_log import topic_stream
 from tidepool.streaming.io import (BatchLog, earlier_batches, file_stream, is_folder, job_dirs, next_batch_id, previous_batch,
                                    read_batches, run, start_batches, start_file_sink, table_stream, use_rocksdb_state,
                                    write_batch)
@@ -96,14 +98,11 @@ def _running_figures(feed: DataFrame, order: list[str], scans: list[Scan], keys:
     """
     if emit not in ("each", "latest"):
         raise ValueError("emit must be 'each' or 'latest'")
-    spark, folder = feed.sparkSession, os.path.join(dirs["root"], "totals", name)
+    folder = os.path.join(dirs["root"], "totals", name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        totals = running_totals(batch, order, scans, keys)
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema)
-        log = BatchLog(spark, folder, schema, lambda rows: merged_totals(rows, scans, keys))
-        figures = continued(batch, order, scans, keys, log.before(batch_id))
+        figures = _go_on(batch, order, scans, keys, folder, batch_id)
         if emit == "latest":
             rest = [c for c in figures.columns if c not in order and c not in keys]
             last = F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("last")
@@ -112,12 +111,20 @@ def _running_figures(feed: DataFrame, order: list[str], scans: list[Scan], keys:
             write_batch(figures, os.path.join(dirs["out"], name), batch_id)
         else:
             deliver(figures, batch_id)
-        log.add(totals, batch_id)
         batch.unpersist()
 
     return start_batches(feed, handle, os.path.join(dirs["checkpoint"], name), once)
 
 
+def _go_on(batch: DataFrame, order: list[str], scans: list[Scan], keys: list[str], folder: str, batch_id: int) -> DataFrame:
+    """Running figures of ``batch`` after those of earlier batches, whose totals are in ``folder``."""
+    totals = running_totals(batch, order, scans, keys)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema)
+    log = BatchLog(batch.sparkSession, folder, schema, lambda rows: merged_totals(rows, scans, keys))
+    log.add(totals, batch_id)
+    return continued(batch, order, scans, keys, log.before(batch_id))
+
+
 def headcount_monitor(spark: SparkSession, tables_dir: str, root: str | None = None,
                       once: bool = True,
                       max_files_per_trigger: int | None = None, emit: str = "each") -> DataFrame:
@@ -230,17 +237,44 @@ def buffered_sink(spark: SparkSession, tables_dir: str, root: str | None = None,
     return read_batches(spark, d["out"])
 
 
-def topic_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
-                 once: bool = True,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume the post messages (offset ``seq``, body ``value``) and keep each once."""
+def topic_ingest(spark: SparkSession, topic_dir: str, root: str | None = None, once: bool = True,
+                 until: dict[int, int] | None = None) -> DataFrame:
+    """Keep every message of a topic (see :mod:`tidepool.sources.topic_log`) once, unchanged.
+
+    A later run with the same ``root`` goes on after the last committed offsets. ``until`` stops
+    a run at an offset per partition.
+    """
     d = job_dirs(spark, "topic_ingest", root)
-    msgs = table_stream(spark, tables_dir, POSTS, max_files_per_trigger).select(
-        F.col("seq").alias("msg_offset"), F.col("value"))
-    run(start_file_sink(msgs, d["out"], d["checkpoint"], once=once))
+    run(start_file_sink(topic_stream(spark, topic_dir, until), d["out"], d["checkpoint"], once=once))
     return spark.read.parquet(d["out"])
 
 
+def topic_token_counts(spark: SparkSession, topic_dir: str, root: str | None = None, once: bool = True,
+                       until: dict[int, int] | None = None) -> DataFrame:
+    """Running count of every token of a topic's messages, per partition and over all of them.
+
+    Messages are split at single spaces. Returns one row per token: ``partition``, ``msg_offset``,
+    ``pos``, ``token``, ``n_in_partition`` and ``n``. Counts follow the offsets within a partition; between partitions
+    they follow the order of arrival in micro-batches. Runs stop and resume as in :func:`topic_ingest`.
+    """
+    d = job_dirs(spark, "topic_token_counts", root)
+    feed = topic_stream(spark, topic_dir, until).select(
+        "partition", "msg_offset", F.posexplode(space_tokens(F.col("value"))).alias("pos", "token"))
+    order = ["msg_offset", "partition", "pos"]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.persist()
+        for name, keys in (("n_in_partition", ["partition", "token"]), ("n", ["token"])):
+            figures = _go_on(counted, order, [Scan(name, "count", F.lit(1))], keys, os.path.join(d["root"], "totals", name), batch_id)
+            counted = figures.persist()
+        write_batch(counted, d["out"], batch_id)
+        counted.unpersist()
+        batch.unpersist()
+
+    run(start_batches(feed, count, d["checkpoint"], once))
+    return read_batches(spark, d["out"])
+
+
 #: What the fraud monitor remembers of a transaction for its 10-second windows.
 SEEN = "seq long, customer_id string, txn_id string, city string, arrival_ts timestamp"
 
