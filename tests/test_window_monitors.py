@@ -1,11 +1,12 @@
 """Streaming window reports: equal to the batch reports for any cut of the feed and any stop."""
 
+import datetime as dt
 import os
 import random
 
 import pytest
 
-from tidepool.plans import numbers
+from tidepool.plans import numbers, sales
 from tidepool.streaming import jobs
 from tidepool.streaming.io import BatchLog
 
@@ -46,6 +47,28 @@ def test_reading_windows_equal_the_batch_reports(spark, tmp_path, cuts):
         assert closed.count() == closed.distinct().count()
 
 
+def test_sales_windows_are_revised_by_sales_out_of_order(spark, tmp_path):
+    """Made-up sales, a third of which arrive long after their neighbours in time."""
+    r, now, rows = random.Random(6), dt.datetime(2026, 2, 2, 10), []
+    for seq in range(150):
+        now += dt.timedelta(milliseconds=r.choice([50, 50, 300, 999, 1000, 1001, 1900]))
+        at = now - dt.timedelta(milliseconds=r.choice([0, 0, 1000, 20_500]))
+        rows.append((seq, "01-02-2026", r.choice(["May", "June", None]), f"Category{seq % 4}", f"p{seq}", r.choice([None, 4, -2]), at))
+    schema = "seq long, sale_date string, month string, category string, product string, profit int, arrival_ts timestamp"
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "job")
+    feed = os.path.join(tables, "sales_feed.parquet")
+    for start, end in ((0, 1), (1, 60), (60, 61), (61, 150)):
+        spark.createDataFrame(rows[start:end], schema).coalesce(1).write.mode("append").parquet(feed)
+        if start != 1:
+            got = jobs.sales_window_monitor(spark, tables, root=root, max_files_per_trigger=1)
+    expected = []
+    for name, job in (("tumbling", sales.tumbling_arrival_totals), ("sliding", sales.sliding_arrival_totals), ("session", sales.session_arrival_totals)):
+        expected += [(name, *row) for row in job(spark, tables).collect()]
+    assert sorted(map(tuple, got.collect()), key=lambda row: row[:3]) == sorted(expected, key=lambda row: row[:3])
+    fifth = spark.read.parquet(os.path.join(root, "out", "fifth_sales")).drop("batch_id")
+    assert sorted(map(str, fifth.collect())) == sorted(map(str, sales.count_trigger_totals(spark, tables).collect()))
+
+
 def test_log_reads_few_blocks_and_loses_nothing(spark, tmp_path):
     total = lambda rows: rows.groupBy("key").sum("n").toDF("key", "n")
     log = BatchLog(spark, str(tmp_path / "log"), "key string, n long", total, every=3)

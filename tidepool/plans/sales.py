@@ -395,3 +395,9 @@ SELECT month, MIN(arrival_ts) AS session_start,
        {_ARRIVAL_TOTALS.split(', ', 1)[1]}
 FROM numbered GROUP BY month, sid
 """
+
+SALES_WINDOWS_SQL = f"""
+SELECT 'tumbling' AS report, * FROM ({TUMBLING_ARRIVAL_TOTALS_SQL})
+UNION ALL SELECT 'sliding', * FROM ({SLIDING_ARRIVAL_TOTALS_SQL})
+UNION ALL SELECT 'session', * FROM ({SESSION_ARRIVAL_TOTALS_SQL})
+"""

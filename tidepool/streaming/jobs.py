@@ -609,3 +609,78 @@ WINDOW_ROW = "window_start timestamp, window_end timestamp, total long, n_rows l
 
 def _window_rows(spans: DataFrame, size_ms: int) -> DataFrame:
     return spans.select(F.timestamp_millis("first").alias("window_start"), F.timestamp_millis(F.col("last") + size_ms).alias("window_end"), "total", "n_rows")
+
+
+#: Length and step of the sales' windows, and the gap that ends a burst of sales, in microseconds.
+ARRIVAL_US, ARRIVAL_SLIDE_US, ARRIVAL_GAP_US = 2_000_000, 1_000_000, 1_000_000
+#: A window of sales as it stood after micro-batch ``revision``; ``gone`` if another one absorbed it.
+SALES_WINDOW = ("month string, first long, last long, head struct<seq: bigint, category: string, product: string>, "
+                "profit_sum long, n_rows long, revision long, gone boolean")
+
+
+def sales_window_monitor(spark: SparkSession, tables_dir: str, root: str | None = None, once: bool = True,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Two-second, sliding two-second and burst windows of arrival time per month, side by side.
+
+    No sale is ever late: one that belongs to an old window revises it, and one that lies between
+    two bursts joins them. Each report has a folder under ``out`` to which a micro-batch appends the
+    windows that it has changed, and of every window the newest revision counts. The month's
+    totals at every fifth sale are appended to ``out/fifth_sales``.
+
+    Returns ``report``, ``month``, ``window_start``, ``window_end``, ``category`` and ``product`` of the window's
+    first sale, ``profit_sum`` and ``n_rows`` for all windows so far.
+    """
+    d = job_dirs(spark, "sales_window_monitor", root)
+    feed = kept_sales(table_stream(spark, tables_dir, SALES, max_files_per_trigger)).select(
+        "seq", "month", F.unix_micros("arrival_ts").alias("us"), F.col("profit").cast("bigint").alias("profit"),
+        F.struct("seq", "category", "product").alias("head"))
+    us, figures = F.col("us"), {"head": F.min, "profit_sum": F.sum, "n_rows": F.sum}
+
+    def windows(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("month", "first").agg(F.max("last").alias("last"), *[f(c).alias(c) for c, f in figures.items()])
+
+    # Per report: the start of each window of a sale, its length, and what merges parts of windows.
+    reports = {"tumbling": (F.array(floor_ms(us, ARRIVAL_US)), ARRIVAL_US, windows),
+               "sliding": (sliding_starts_ms(us, ARRIVAL_US, ARRIVAL_SLIDE_US), ARRIVAL_US, windows),
+               "session": (F.array(us), ARRIVAL_GAP_US, lambda spans: merged_spans(spans, ARRIVAL_GAP_US, figures, ["month"]))}
+    logs = {name: BatchLog(spark, os.path.join(d["out"], name), SALES_WINDOW, _newest) for name in reports}
+    totals = [Scan("n", "count", F.lit(1)), Scan("profit_sum", "sum", F.col("profit")), Scan("first_sale", "min", F.col("head"))]
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for name, (starts, size, merge) in reports.items():
+            new = batch.select("month", F.explode(starts).alias("first"), "head", "profit").groupBy("month", "first").agg(
+                F.max("first").alias("last"), F.min("head").alias("head"), F.sum("profit").alias("profit_sum"), F.count("*").alias("n_rows"))
+            _revise(logs[name], new, merge, size, batch_id)
+        counted = _go_on(batch, ["seq"], totals, ["month"], os.path.join(d["root"], "totals"), batch_id)
+        write_batch(counted.where("n % 5 = 0").select("month", "n", "seq", "first_sale.category", "first_sale.product", "profit_sum"),
+                    os.path.join(d["out"], "fifth_sales"), batch_id)
+        batch.unpersist()
+
+    run(start_batches(feed, report, d["checkpoint"], once))
+    found = [_newest(logs[name].all()).where("not gone").select(
+        F.lit(name).alias("report"), "month", F.timestamp_micros("first").alias("window_start"),
+        F.timestamp_micros(F.col("last") + size).alias("window_end"), "head.category", "head.product", "profit_sum", "n_rows")
+        for name, (_, size, _) in reports.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _newest(windows: DataFrame) -> DataFrame:
+    """The newest revision of every window."""
+    last = F.max_by(F.struct(*windows.columns), "revision").alias("w")
+    return windows.groupBy("month", "first").agg(last).select("w.*")
+
+
+def _revise(log: BatchLog, new: DataFrame, merge, reach: int, batch_id: int) -> None:
+    """Merge ``new`` windows with those in ``log`` that they can touch, and log what has changed."""
+    new = new.persist()
+    low, high = new.agg(F.min("first"), F.max("last")).first()
+    near = (F.col("last") >= F.lit(low) - reach) & (F.col("first") <= F.lit(high) + reach)
+    known = _newest(log.before(batch_id).where(near)).where("not gone").drop("revision", "gone").persist()
+    merged = merge(known.unionByName(new)).persist()
+    same = ["month", "first", "n_rows"]
+    changed = merged.join(known.select(*same), same, "left_anti").withColumn("gone", F.lit(False))
+    absorbed = known.join(merged.select("month", "first"), ["month", "first"], "left_anti").withColumn("gone", F.lit(True))
+    log.add(changed.unionByName(absorbed).withColumn("revision", F.lit(batch_id).cast("long")), batch_id)
+    for df in (merged, known, new):
+        df.unpersist()
