@@ -77,28 +77,21 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = spread.groupBy("length", "_group").count().select(
         "length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    own = Window.partitionBy("length", "_group").orderBy("doc_id", "piece", *others)
+    content = [F.xxhash64(*others)] if others else []
+    own = Window.partitionBy("length", "_group").orderBy("doc_id", "piece", *content)
     ranked = spread.withColumn("_rank", F.row_number().over(own) - 1).join(sizes, ["length", "_group"]).withColumn(
         "_rank", F.col("_rank") + F.col("_before"))
-    ranked = ranked.select(*names, "_rank")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            rank = batch.column("_rank").to_numpy()
-            step = steps[np.searchsorted(_keys(steps["length"], steps["first"]), _keys(length, rank), "right") - 1]
-            turn = rank - step["first"]
-            columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "_rank"]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(step["sequence"] + turn // step["each"]), pa.array(step["offset"] + turn % step["each"] * length)],
-                [*names, "sequence_id", "offset"])
-
-    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
-
-
-def _keys(length: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    return length.astype(np.int64) << 48 | rank
+    # A row per length with some ten steps each, so at most ``capacity`` small rows are broadcast.
+    by_length: dict[int, list[tuple[int, ...]]] = {}
+    for length, *step in steps.tolist():
+        by_length.setdefault(length, []).append(tuple(step))
+    plan = pieces.sparkSession.createDataFrame(
+        list(by_length.items()), "length long, _steps array<struct<first: bigint, sequence: bigint, offset: bigint, each: bigint>>")
+    step = F.element_at(F.filter("_steps", lambda s: s["first"] <= F.col("_rank")), -1)
+    placed = ranked.join(F.broadcast(plan), "length").withColumn("_step", step).withColumn("_turn", F.col("_rank") - F.col("_step.first"))
+    return placed.select(*names, F.expr("_step.sequence + _turn div _step.each").alias("sequence_id"),
+                         F.expr("_step.offset + _turn % _step.each * length").alias("offset"))
 
 
 STEP = np.dtype([(name, np.int64) for name in ("length", "first", "sequence", "offset", "each")])
