@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.store import stored
@@ -24,8 +24,8 @@ from tidepool.llm.words import Words, hashed_words, mix, ragged
 BANDS, ROWS = 40, 5
 #: Buckets up to this size are compared in full; larger ones by centres.
 SMALL_BUCKET = 8
-#: Rounds of centres that must pass without a new link before the rest is searched in full.
-QUIET_ROUNDS = 2
+#: Longs of the bitmap that tells pairs apart before their sets are compared.
+PARITY_LONGS = 16
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -43,9 +43,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     group when either is linked. Other columns are ignored.
 
     Signatures find a pair at the threshold with a probability above
-    1 - 1e-6. In a bucket of more than ``SMALL_BUCKET`` different texts, centres
-    change from round to round until ``QUIET_ROUNDS`` of them find no new link;
-    an exact search then finds all links that are left in such buckets.
+    1 - 1e-6. In a bucket of more than ``SMALL_BUCKET`` different texts only the centre is
+    compared with all others; an exact search then finds all links that are left there.
     """
     spark = docs.sparkSession
     signed = stored(docs.select("doc_id", "text").mapInArrow(
@@ -78,8 +77,8 @@ def _search(docs: DataFrame, entries: DataFrame, shingle: int, percent: int) ->
     shingles = stored(docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(
         lambda batches: _shingle_sets(batches, shingle), "doc_id long, shingles array<long>"), "shingles")
 
-    found, labels, quiet, turn = None, None, 0, 0
-    while quiet < QUIET_ROUNDS:
+    found, labels = None, None
+    for turn in range(2):
         # The larger set bounds the union from below and the smaller one the
         # intersection from above, so pairs of too different sizes can't link.
         pairs = _candidates(entries, labels, turn).where(
@@ -88,19 +87,10 @@ def _search(docs: DataFrame, entries: DataFrame, shingle: int, percent: int) ->
             # Most texts are settled by the centre that they meet most often.
             best = F.max(F.struct("count", (-F.col("b")).alias("b")))
             pairs = pairs.groupBy("a").agg(best.alias("best")).select("a", (-F.col("best.b")).alias("b"))
-        pairs = stored(pairs.select("a", "b"), "candidates")
-        if pairs.isEmpty():
-            if turn > 0:
-                break
-            turn += 1
-            continue
-        new = stored(_confirmed(pairs, shingles, percent), "confirmed")
-        if new.isEmpty():
-            quiet += turn > 0
-        else:
-            quiet, found = 0, new if found is None else found.union(new)
+        new = stored(_confirmed(stored(pairs.select("a", "b"), "candidates"), shingles, percent), "confirmed")
+        if not new.isEmpty():
+            found = new if found is None else found.union(new)
             labels = connected_components(found)
-        turn += 1
 
     pairs = _hidden(entries, labels, shingles, percent)
     if pairs is not None:
@@ -119,7 +109,8 @@ def _hidden(entries: DataFrame, labels: DataFrame | None, shingles: DataFrame, p
     round. Texts x and y are linked when D(x) and D(y) differ in at most
     (100 - percent) / (100 + percent) * (|x| + |y|) shingles. So either both are that
     close to C, and then to the text closest to it, or D(x) and D(y) overlap; by
-    how much at least is known, so the rarest shingles of D are enough to meet.
+    how much at least is known, so the rarest shingles of D are enough to meet. Texts that
+    meet are compared by bitmaps first: bits that differ never outnumber shingles that differ.
     """
     entries = _labelled(entries, labels, "rep")
     open_buckets = stored(entries.where(F.col("size") > SMALL_BUCKET).groupBy("bucket").agg(
@@ -140,6 +131,7 @@ def _hidden(entries: DataFrame, labels: DataFrame | None, shingles: DataFrame, p
         "family", "doc_id", "key", "component", F.size("shingles").alias("n"),
         F.concat(F.array_except("shingles", common_or_none), F.array_except(common_or_none, "shingles")).alias("apart"))
     # Two texts whose excesses add up to zero or less are linked for certain.
+    apart = apart.withColumn("parity", _parity(F.col("apart")))
     apart = stored(apart.withColumn("excess", (100 + percent) * F.size("apart") - (100 - percent) * F.col("n")), "apart")
     closest = apart.groupBy("family").agg(F.min(F.struct("excess", "doc_id", "component")).alias("c"))
     apart = apart.join(closest, "family")
@@ -147,18 +139,28 @@ def _hidden(entries: DataFrame, labels: DataFrame | None, shingles: DataFrame, p
         F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
 
     overlap = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("c.excess")) / (2 * (100 + percent))))
-    marks = apart.select("family", "doc_id", "key", "component", "n", (F.size("apart") - overlap + 1).alias("enough"),
+    marks = apart.select("family", "doc_id", "key", "component", "n", "parity", (F.size("apart") - overlap + 1).alias("enough"),
                          F.explode("apart").alias("s"))
     uses = marks.groupBy("family", "s").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high"))
     rarest = F.row_number().over(Window.partitionBy("doc_id", "key").orderBy("uses", "s"))
     marks = stored(marks.join(uses, ["family", "s"]).withColumn("rank", rarest).where("rank <= enough and low < high").select(
-        "family", "s", "doc_id", "component", "n"), "marks")
-    others = marks.select("family", "s", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"))
+        "family", "s", "doc_id", "component", "n", "parity"), "marks")
+    others = marks.select("family", "s", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"), F.col("parity").alias("parity_b"))
+    differing = sum((F.bit_count(F.get("parity", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k)))) for k in range(PARITY_LONGS)), F.lit(0))
     met = marks.join(others, ["family", "s"]).where("doc_id > b and component <> other").where(
-        100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select(F.col("doc_id").alias("a"), "b")
+        (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("m"))).select(F.col("doc_id").alias("a"), "b")
     return stored(near.union(met).distinct(), "candidates")
 
 
+def _parity(hashes: Column) -> Column:
+    """A bitmap that says for each bit whether an odd number of ``hashes`` falls on it."""
+    def cell(k: int) -> Column:
+        own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(PARITY_LONGS - 1)) == k)
+        bits = F.transform(own, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda seen, bit: seen.bitwiseXOR(bit))
+    return F.array(*[cell(k) for k in range(PARITY_LONGS)])
+
+
 def _labelled(rows: DataFrame, labels: DataFrame | None, name: str) -> DataFrame:
     """``rows`` with the ``component`` of the text in column ``name``."""
     if labels is None:
@@ -173,9 +175,8 @@ def _candidates(entries: DataFrame, labels: DataFrame | None, turn: int) -> Data
     The second round also pairs everyone in small buckets.
     """
     entries = _labelled(entries, labels, "rep")
-    order = F.col("rep") if turn < 2 else F.xxhash64("rep", "bucket", F.lit(turn))
     centre = entries.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("o"), F.col("rep"), F.col("n"), F.col("component"))).alias("c"),
+        F.min(F.struct("rep", "n", "component")).alias("c"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     centre = stored(centre.select("bucket", F.col("c.rep").alias("b"), F.col("c.n").alias("m"),
                                   F.col("c.component").alias("other")), "centres")
