@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 MIN_BITS, MAX_BITS = 1 << 16, 1 << 27
@@ -36,3 +37,8 @@ def bitmap(keys: DataFrame) -> Bitmap:
     cells = np.zeros(bits // 64, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return Bitmap(cells.view(np.uint64))
+
+
+def possible_matches(rows: DataFrame, key: str, held: Bitmap) -> DataFrame:
+    """``rows`` without those whose ``key`` (a 64-bit hash) ``held`` can't have."""
+    return rows.mapInArrow(lambda batches: (b.filter(pa.array(held.may_hold(b.column(key).to_numpy()))) for b in batches), rows.schema)

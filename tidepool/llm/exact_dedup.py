@@ -1,6 +1,6 @@
 """Exact duplicates of whole texts, as a stateful stream.
 
-Fingerprints of documents land in a folder that a stream reads. Its keyed state
+Documents land with their fingerprints in a folder that a stream reads. Its keyed state
 lives on disk (RocksDB), never expires, and keeps for every digest the smallest
 doc_id, where that document's text is found, and how many copies have arrived.
 More documents can land later and the stream then resumes from its state.
@@ -12,8 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidepool.llm.bitmap import bitmap, possible_matches
 from tidepool.llm.store import stored
 from tidepool.session import work_dir
+from tidepool.streaming.io import next_batch_id
 
 #: State on local disk, without reserving room ahead in each of many partitions.
 STATE_SETTINGS = {
@@ -47,22 +49,25 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
     A digest only proposes copies: the texts behind a digest that has arrived more
     than once are compared in full, and if they differ (a collision), each
-    different text forms its own group. ``root`` keeps the landed
-    fingerprints and the state; a later call with the same ``root`` counts its
-    documents together with the earlier ones.
+    different text forms its own group. ``root`` keeps the landed texts
+    and the state; a later call with the same ``root`` compares and counts its documents together
+    with the earlier ones, so documents must not be given twice.
     """
     spark = docs.sparkSession
     root = root or work_dir(spark, "exact-dedup")
     text = normalised(F.col("text"))
-    prints = docs.select(digest(text).alias("digest"), "doc_id", F.xxhash64("doc_id", text).alias("locator"),
-                         sha256(text).alias("text_sha256"))
-    prints = stored(prints, "fingerprints")
-    prints.select("digest", "doc_id", "locator").write.mode("append").parquet(f"{root}/landed")
+    named = docs.select(digest(text).alias("digest"), "doc_id", F.xxhash64("doc_id", text).alias("locator"),
+                        sha256(text).alias("text_sha256"), text.alias("body"))
+    call = next_batch_id(spark, f"{root}/landed", "call=")
+    named.write.option("compression", "zstd").parquet(f"{root}/landed/call={call}")
     state = _first_seen(spark, root)
 
-    repeated = state.where("copies > 1").select("digest")
-    members = stored(prints.join(repeated, "digest", "left_semi").select("locator", "digest").distinct(), "hits")
-    texts = docs.select(F.xxhash64("doc_id", text).alias("locator"), text.alias("body")).join(members, "locator")
+    landed = spark.read.schema(f"{FINGERPRINT}, text_sha256 string, body string, call int").parquet(f"{root}/landed")
+    prints = landed.where(F.col("call") == call).drop("body", "call")
+    # Only texts that may have a copy are shuffled.
+    repeated = stored(state.where("copies > 1").select("digest", F.xxhash64("digest").alias("key")), "repeated")
+    texts = landed.select("digest", "doc_id", "locator", "body", F.xxhash64("digest").alias("key"))
+    texts = possible_matches(texts, "key", bitmap(repeated.select("key"))).join(repeated, ["digest", "key"], "left_semi")
     # Lowest and highest text of a digest are equal exactly if all its texts are.
     clashes = texts.groupBy("digest").agg(F.min("body").alias("low"), F.max("body").alias("high")).where(
         "low <> high").select("digest")
@@ -85,7 +90,7 @@ def _first_seen(spark, root: str) -> DataFrame:
         spark.conf.set(name, value)
     try:
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "locator"))
-        seen = spark.readStream.schema(FINGERPRINT).parquet(f"{root}/landed").groupBy("digest").agg(
+        seen = spark.readStream.schema(FINGERPRINT).parquet(f"{root}/landed/*").groupBy("digest").agg(
             first.alias("first"), F.count("*").alias("copies"))
         query = seen.writeStream.outputMode("update").format("noop").trigger(availableNow=True).option(
             "checkpointLocation", f"{root}/state").start()
@@ -103,8 +108,7 @@ def _first_seen(spark, root: str) -> DataFrame:
 
 def _regrouped(texts: DataFrame, prints: DataFrame, clashes: DataFrame) -> DataFrame:
     """Groups by the text itself for the digests that stand for several texts."""
-    rows = prints.join(clashes, "digest", "left_semi")
-    bodies = texts.join(clashes, "digest", "left_semi").select("locator", "body").distinct()
-    rows = rows.join(bodies, "locator")
-    groups = rows.groupBy("body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+    texts = stored(texts.join(clashes, "digest", "left_semi"), "clashing-texts")
+    rows = prints.join(texts.select("locator", "body").distinct(), "locator")
+    groups = texts.groupBy("body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
     return rows.join(groups, "body").select("digest", "text_sha256", "doc_id", "keep_id", "copies")
