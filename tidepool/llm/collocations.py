@@ -19,12 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.llm.bitmap import Bitmap, bitmap
-from tidepool.llm.store import stored
+from tidepool.llm.store import settings, stored
 from tidepool.llm.word_index import phrases
 from tidepool.llm.words import mix
 
 #: Text that one shard indexes; a longer single text is a shard of its own.
 SHARD_BYTES = 8 << 20
+#: Texts go to Python in batches of few rows, as a batch and its words are in memory at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3000"}
 #: Spark's ``xxhash64`` starts from this seed.
 SEED = 42
 
@@ -51,14 +53,15 @@ def collocations(docs: DataFrame, longest: int = 5, min_count: int = 100, top: i
     repeated rows count again, and an empty table gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counted = stored(texts.mapInArrow(lambda batches: _shards(batches, _words), "lang string, word string, n long").groupBy("lang", "word").agg(
-        F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= min_count)), "words")
-    sizes, frequent = counted.where("word is null").select("lang", "n"), counted.where("word is not null")
-    known = bitmap(frequent.select(F.xxhash64("lang", "word")))
-    pairs = _frequent_runs(texts, min_count, 2, known)
-    triples = _frequent_runs(texts, min_count, 3, known, pairs)
-    found = stored(texts.mapInArrow(lambda batches: _shards(batches, _phrases, longest, known, pairs, triples), "lang string, phrase string, a long").groupBy(
-        "lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count), "phrases")
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        counted = stored(texts.mapInArrow(lambda batches: _shards(batches, _words), "lang string, word string, n long").groupBy("lang", "word").agg(
+            F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= min_count)), "words")
+        sizes, frequent = counted.where("word is null").select("lang", "n"), counted.where("word is not null")
+        known = bitmap(frequent.select(F.xxhash64("lang", "word")))
+        pairs = _frequent_runs(texts, min_count, 2, known)
+        triples = _frequent_runs(texts, min_count, 3, known, pairs)
+        found = stored(texts.mapInArrow(lambda batches: _shards(batches, _phrases, longest, known, pairs, triples), "lang string, phrase string, a long").groupBy(
+            "lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count), "phrases")
     scored = stored(_scored(found, frequent, sizes), "scored")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
@@ -92,18 +95,18 @@ def _scored(found: DataFrame, words: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], work: Callable, *more) -> Iterator[pa.RecordBatch]:
-    """``work`` on the texts of one language after the other, in shards of bounded size."""
+    """``work`` on shards of bounded size, each with texts of one language."""
     for batch in batches:
-        batch = batch.filter(pc.is_valid(batch.column(1)))
-        for lang in pc.unique(batch.column(0)).to_pylist():
-            texts = batch.filter(pc.equal(batch.column(0), lang)).column(1).cast(pa.large_string())
-            ends = np.cumsum(pc.binary_length(texts).to_numpy())
-            first = 0
-            while first < len(texts):
-                before = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, before + SHARD_BYTES, "right")))
-                yield work(lang, *_split(texts.slice(first, last - first)), *more)
-                first = last
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + SHARD_BYTES, "right")))
+            shard = batch.slice(first, last - first)
+            for lang in pc.unique(shard.column(0)).to_pylist():
+                texts = shard.column(1).filter(pc.equal(shard.column(0), lang)).drop_null()
+                yield work(lang, *_split(texts.cast(pa.large_string())), *more)
+            first = last
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidepool.llm.bitmap import bitmap, possible_matches
-from tidepool.llm.store import stored
+from tidepool.llm.store import settings, stored
 from tidepool.session import work_dir
 from tidepool.streaming.io import next_batch_id
 
@@ -85,22 +85,13 @@ def _first_seen(spark, root: str) -> DataFrame:
     Copies are combined before the shuffle, so a text with very many copies
     costs its partition one row per task.
     """
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
+    with settings(spark, STATE_SETTINGS):
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "locator"))
         seen = spark.readStream.schema(FINGERPRINT).parquet(f"{root}/landed/*").groupBy("digest").agg(
             first.alias("first"), F.count("*").alias("copies"))
         query = seen.writeStream.outputMode("update").format("noop").trigger(availableNow=True).option(
             "checkpointLocation", f"{root}/state").start()
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(f"{root}/state")
     return state.select("key.digest", F.col("value.*")).toDF("digest", "first", "copies").select(
         "digest", F.col("first.doc_id").alias("keep_id"), F.col("first.locator").alias("locator"), "copies")
