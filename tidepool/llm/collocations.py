@@ -23,8 +23,10 @@ from tidepool.llm.store import settings, stored
 from tidepool.llm.word_index import phrases
 from tidepool.llm.words import mix
 
-#: Text that one shard indexes; a longer single text is a shard of its own.
+#: Text that is split into words at once; a longer single text is a shard of its own.
 SHARD_BYTES = 8 << 20
+#: Words of frequent pairs that one index holds.
+INDEXED_WORDS = 2_000_000
 #: Texts go to Python in batches of few rows, as a batch and its words are in memory at once.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3000"}
 #: Spark's ``xxhash64`` starts from this seed.
@@ -60,7 +62,7 @@ def collocations(docs: DataFrame, longest: int = 5, min_count: int = 100, top: i
         known = bitmap(frequent.select(F.xxhash64("lang", "word")))
         pairs = _frequent_runs(texts, min_count, 2, known)
         triples = _frequent_runs(texts, min_count, 3, known, pairs)
-        found = stored(texts.mapInArrow(lambda batches: _shards(batches, _phrases, longest, known, pairs, triples), "lang string, phrase string, a long").groupBy(
+        found = stored(texts.mapInArrow(lambda batches: _phrases(batches, longest, known, pairs, triples), "lang string, phrase string, a long").groupBy(
             "lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count), "phrases")
     scored = stored(_scored(found, frequent, sizes), "scored")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
@@ -168,12 +170,35 @@ def _runs(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, size:
     return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
 
 
-def _phrases(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, longest: int, known: Bitmap, pairs: Bitmap, triples: Bitmap) -> pa.RecordBatch:
-    hashes = _hashes(lang, words)
+def _stretches(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, known: Bitmap, pairs: Bitmap) -> tuple[str, pa.Array]:
+    """The words of all runs of frequent pairs, with a null after each run."""
+    hashes = _hashes(lang, words)[ids]
     goes_on = np.zeros(len(ids) + 1, bool)
-    goes_on[_places(hashes[ids], joined, 2, known, pairs)] = True
+    goes_on[_places(hashes, joined, 2, known, pairs)] = True
     used = np.flatnonzero(goes_on[:-1] | np.append(False, goes_on[:-2]))
-    text = np.insert(ids[used] + 1, np.flatnonzero(~goes_on[used]) + 1, 0)
+    text = np.insert(ids[used], np.flatnonzero(~goes_on[used]) + 1, -1)
+    names, own = np.unique(text, return_inverse=True)
+    first = int(len(names) > 0 and names[0] < 0)
+    return lang, pa.DictionaryArray.from_arrays(pa.array((own - first).astype(np.int32), mask=text < 0), words.take(pa.array(names[first:])))
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], longest: int, known: Bitmap, pairs: Bitmap, triples: Bitmap) -> Iterator[pa.RecordBatch]:
+    """The phrases of each language, from indexes of up to ``INDEXED_WORDS`` words."""
+    waiting: dict[str, list[pa.Array]] = {}
+    for lang, text in _shards(batches, _stretches, known, pairs):
+        texts = waiting.setdefault(lang, [])
+        texts.append(text)
+        if sum(map(len, texts)) >= INDEXED_WORDS:
+            yield _indexed(lang, waiting.pop(lang), longest, triples)
+    for lang, texts in waiting.items():
+        yield _indexed(lang, texts, longest, triples)
+
+
+def _indexed(lang: str, texts: list[pa.Array], longest: int, triples: Bitmap) -> pa.RecordBatch:
+    text = pa.chunked_array(texts).unify_dictionaries()
+    words = text.chunk(0).dictionary
+    hashes = _hashes(lang, words)
+    ids = np.concatenate([pc.fill_null(chunk.indices, -1).to_numpy() for chunk in text.chunks]).astype(np.int64) + 1
 
     def frequent(found: np.ndarray) -> np.ndarray:
         kept = np.ones(len(found), bool)
@@ -182,7 +207,7 @@ def _phrases(lang: str, ids: np.ndarray, joined: np.ndarray, words: pa.Array, lo
         return kept
 
     runs, counts = [pa.array([], pa.string())], [np.empty(0, np.int64)]
-    for found, n in phrases(text, longest, frequent):
+    for found, n in phrases(ids, longest, frequent):
         runs.append(pc.binary_join_element_wise(*(words.take(pa.array(column - 1)) for column in found.T), pa.scalar(" ", pa.large_string())).cast(pa.string()))
         counts.append(n)
     phrase = pa.concat_arrays(runs)
