@@ -7,10 +7,10 @@ encoded with all of them: the smallest result names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.llm.tokens import in_portions
@@ -19,7 +19,8 @@ UNKNOWN = "und"
 #: Longest stretch that is encoded at once, so that a long text can't learn from
 #: itself; and the compression level.
 STRETCH, LEVEL = 1024, 6
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Marks belong to the letters before them, as vowel signs do; alone they are no letters.
+_LETTER, _NOT_LETTERS = regex.compile(r"\p{L}"), regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def language_samples(labelled: DataFrame, per_language: int = 300_000, max_text: int = 5_000,
@@ -99,7 +100,7 @@ def _coders(samples: dict[str, bytes]) -> dict:
 
 def _language(text: str | None, coders: dict) -> tuple[str, float]:
     letters = _letters(text or "").strip()
-    if not letters or not coders:
+    if not _LETTER.search(letters) or not coders:
         return UNKNOWN, 0.0
     data = f" {letters} ".encode()
     parts = [data[i:i + STRETCH] for i in range(0, len(data), STRETCH)]
