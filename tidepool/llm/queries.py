@@ -18,7 +18,7 @@ from tidepool.llm.near_dedup import near_duplicates
 from tidepool.llm.packing import pack, token_pieces
 from tidepool.llm.passage_dedup import without_repeats
 from tidepool.llm.scoring import score_texts
-from tidepool.llm.suffix_dedup import repeated_passages
+from tidepool.llm.suffix_dedup import repeated_passages, repeated_stretches
 from tidepool.llm.token_files import read_token_files, write_token_files
 from tidepool.llm.topk import integer_vectors, top_k
 from tidepool.sources.tables import read_table
@@ -77,8 +77,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of 50 words or more that documents share, with both places."""
-    return repeated_passages(read_table(spark, tables_dir, "documents"), window=50)
+    """Every stretch of 50 words or more that a document shares with others, in each of its holders."""
+    return repeated_stretches(repeated_passages(read_table(spark, tables_dir, "documents"), window=50))
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

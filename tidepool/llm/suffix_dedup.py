@@ -67,18 +67,39 @@ def _separated(compared: DataFrame, window: int) -> DataFrame:
 
 def _joined(matches: DataFrame) -> DataFrame:
     """Unite overlapping matches that lie on one diagonal of two documents."""
-    same = Window.partitionBy("doc_id", "other_id", F.col("start") - F.col("other_start"))
-    order = same.orderBy("start", "words")
-    reach = F.max(F.col("start") + F.col("words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = matches.withColumn("fresh", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
-    rows = rows.withColumn("run", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    diagonal = (F.col("start") - F.col("other_start")).alias("diagonal")
-    return rows.groupBy("doc_id", "other_id", diagonal, "run").agg(
+    rows = _runs(matches.withColumn("diagonal", F.col("start") - F.col("other_start")), ["doc_id", "other_id", "diagonal"])
+    return rows.groupBy("doc_id", "other_id", "diagonal", "run").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("words")).alias("end"),
         F.min("other_start").alias("other_start")).select(
         "doc_id", "start", (F.col("end") - F.col("start")).alias("words"), "other_id", "other_start")
 
 
+def _runs(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Number the runs of ``spans`` with equal ``keys`` that overlap or touch, as ``run``."""
+    order = Window.partitionBy(*keys).orderBy("start", "words")
+    reach = F.max(F.col("start") + F.col("words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = spans.withColumn("fresh", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
+    return rows.withColumn("run", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def repeated_stretches(matches: DataFrame) -> DataFrame:
+    """Where each document repeats others, from the rows of :func:`repeated_passages`.
+
+    Every document that holds a shared passage has a row for it, the first one too. ``words``
+    words of ``doc_id`` from word ``start`` on are shared; different documents may share
+    different parts of such a stretch. ``other_id`` is one that shares its longest part
+    found. No matches give no rows.
+    """
+    mirrored = matches.select(F.col("other_id").alias("doc_id"), F.col("other_start").alias("start"), "words", F.col("doc_id").alias("other_id"))
+    # One match for each start is enough, however many documents share a passage with one of them.
+    longest = matches.select("doc_id", "start", "words", "other_id").union(mirrored).groupBy("doc_id", "start").agg(
+        F.max(F.struct("words", "other_id")).alias("longest")).select("doc_id", "start", "longest.words", "longest.other_id")
+    return _runs(longest, ["doc_id"]).groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("words")).alias("end"),
+        F.max(F.struct("words", "other_id")).alias("longest")).select(
+        "doc_id", "start", (F.col("end") - F.col("start")).alias("words"), "longest.other_id")
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hashed_words(batch.column(2)):
