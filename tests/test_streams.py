@@ -193,9 +193,10 @@ def test_allowed_lateness_stream_equals_batch_and_logs_each_update(spark, tmp_pa
     batch = numbers.allowed_lateness(spark, tables)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     updates = spark.read.parquet(os.path.join(root, "out", "updates"))
-    # One update per accepted reading. Too late: seq 5 and 6, whose window end plus the
-    # allowance (25000, 30000) is at or before 30000, and seq 7.
-    assert sorted(r.seq for r in updates.collect()) == [1, 2, 3, 4]
+    # Too late: seq 5 and 6, whose window end plus the allowance (25000, 30000) is at or
+    # before 30000, and seq 7. Seq 2 and 3 are late but allowed; the window of seq 4 is still open.
+    assert sorted((r.window_ms, r.firing, r.total, r.n_rows) for r in updates.collect()) == [
+        (0, 1, 2, 1), (5_000, 1, None, 1), (10_000, 1, 1, 1)]
 
 
 def test_watched_folder_polls_and_skips_names_that_fail_the_filter(spark, tmp_path):

@@ -37,7 +37,8 @@ JOBS = {
         "ongoing_trips", "avg_passengers_by_pickup", "avg_passengers_by_driver",
         "popular_destination", "cab_trip_report")},
     **{name: getattr(market, name) for name in (
-        "typed_ingest", "price_bars", "large_move_alerts", "market_bar_corrections")},
+        "typed_ingest", "price_bars", "large_move_alerts", "market_bar_corrections",
+        "market_report_lines")},
     **{name: getattr(posts, name) for name in (
         "post_ingest", "english_posts", "keyword_filter", "classify_source",
         "posts_by_source_hour", "post_trends", "tokenize", "running_token_count")},
@@ -46,7 +47,8 @@ JOBS = {
     "format_sink": format_sink,
     **{f"stream_{name}": getattr(streams, name) for name in (
         "sales_running_stats", "headcount_monitor", "post_trend_monitor", "card_fraud_monitor",
-        "market_monitor", "allowed_lateness", "evolving_lookup", "running_token_count",
+        "market_monitor", "allowed_lateness", "allowed_lateness_updates", "evolving_lookup",
+        "evolving_lookup_stream", "running_token_count",
         "resumable_batch_sum", "state_snapshot", "stream_file_sink", "buffered_sink",
         "topic_ingest")},
 }

@@ -45,3 +45,12 @@ def contains_any(text: Column, needles: list[str]) -> Column:
     for needle in needles:
         cond = cond | text.contains(needle)
     return cond
+
+
+def two_decimals(number: Column) -> Column:
+    """A double with a point and exactly two decimals, such as ``-0.00`` for -0.001.
+
+    The shortest decimal form of the number is rounded, halves away from zero, so
+    0.125 gives ``0.13`` and 1.005 gives ``1.01``. Null stays null.
+    """
+    return F.when(number.isNotNull(), F.format_string("%.2f", number.cast("double")))

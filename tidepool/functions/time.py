@@ -39,3 +39,12 @@ def parse_day_first(date_text: Column, time_text: Column) -> Column:
         timezone=F.lit("UTC"),
     )
     return F.when(shaped, stamp)
+
+
+def day_first_text(ts: Column) -> Column:
+    """``ts`` in UTC as ``dd/MM/yyyy:HH:mm:ss``, whatever the session's time zone; null stays null."""
+    seconds = F.unix_seconds(ts)
+    day, rest = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), F.pmod(seconds, F.lit(86400))
+    text = F.format_string("%02d/%02d/%04d:%02d:%02d:%02d", F.day(day), F.month(day), F.year(day),
+                           F.floor(rest / 3600), F.floor(rest / 60) % 60, rest % 60)
+    return F.when(ts.isNotNull(), text)

@@ -9,12 +9,14 @@ valid ticks that arrived earlier (any symbol).
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import floor_ts, parse_day_first
+from tidepool.functions.text import two_decimals
+from tidepool.functions.time import day_first_text, floor_ts, parse_day_first
 from tidepool.operators.windows import high_water, not_late
 from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
@@ -125,6 +127,41 @@ def large_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves_of(_parts(spark, tables_dir, 300.0))
 
 
+def bar_line(bars: DataFrame) -> Column:
+    """A bar of ``bars`` as a line of the price report."""
+    c = bars.__getitem__
+    return F.concat(day_first_text(c("first_ts")), F.lit(" - "), F.concat_ws(
+        ", ", day_first_text(c("last_ts")), c("max_price").cast("string"), c("min_price").cast("string"),
+        two_decimals(c("price_change_pct")), c("max_volume").cast("string"), c("min_volume").cast("string"),
+        two_decimals(c("volume_change_pct"))))
+
+
+def move_line(moves: DataFrame) -> Column:
+    """A large move of ``moves`` as an alert line, whose stamp is empty if there is none."""
+    c = moves.__getitem__
+    return F.concat(F.lit("Large Change Detected of "), two_decimals(c("change_pct")), F.lit("% ("), c("prev_max").cast("string"),
+                    F.lit(" - "), c("max_price").cast("string"), F.lit(") at  "), F.coalesce(day_first_text(c("max_at")), F.lit("")))
+
+
+def market_report_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The one-minute price report and the large-move alerts as text for people to read.
+
+    Writes UTF-8 lines in order of time to the new folders ``bars`` and ``alerts`` under ``out``, with a
+    folder for each symbol. Returns them as read back: ``report``, ``symbol`` and ``line``.
+    """
+    out = out or work_dir(spark, "market_report")
+    bars, moves = price_bars(spark, tables_dir), large_move_alerts(spark, tables_dir)
+    written = []
+    for name, rows, line in (("bars", bars, bar_line(bars)), ("alerts", moves, move_line(moves))):
+        path = os.path.join(out, name)
+        lines = rows.select("symbol", "window_start", line.alias("value")).repartition("symbol")
+        lines.sortWithinPartitions("symbol", "window_start").drop("window_start").write.partitionBy("symbol").text(path)
+        # A symbol without characters has the folder of missing values.
+        written.append(spark.read.schema("value string, symbol string").text(path).select(
+            F.lit(name).alias("report"), F.coalesce("symbol", F.lit("")).alias("symbol"), F.col("value").alias("line")))
+    return written[0].unionByName(written[1])
+
+
 def market_bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars that late ticks would change, with the new and the published extremes.
 
@@ -206,3 +243,20 @@ b AS (SELECT symbol, window_start, COUNT(*) FILTER (NOT known) AS late_ticks,
       FROM k GROUP BY symbol, window_start)
 SELECT * FROM b WHERE {" OR ".join(f"{c} IS DISTINCT FROM old_{c}" for c in _SIDES)}
 """
+
+
+def _two_decimals_sql(x: str) -> str:
+    return f"CASE WHEN {x} < 0 THEN '-' ELSE '' END || CAST(CAST(CAST(abs({x}) AS VARCHAR) AS DECIMAL(38, 2)) AS VARCHAR)"
+
+
+# Prices from 0.001 up to 10 million, and 0.
+MARKET_REPORT_LINES_SQL = f"""
+SELECT 'bars' AS report, symbol, strftime(first_ts AT TIME ZONE 'UTC', '%d/%m/%Y:%H:%M:%S') || ' - '
+       || concat_ws(', ', strftime(last_ts AT TIME ZONE 'UTC', '%d/%m/%Y:%H:%M:%S'), CAST(max_price AS VARCHAR), CAST(min_price AS VARCHAR),
+                    {_two_decimals_sql("price_change_pct")}, max_volume, min_volume, {_two_decimals_sql("volume_change_pct")}) AS line
+FROM ({PRICE_BARS_SQL})
+UNION ALL
+SELECT 'alerts', symbol, 'Large Change Detected of ' || {_two_decimals_sql("change_pct")} || '% (' || CAST(prev_max AS VARCHAR) || ' - '
+       || CAST(max_price AS VARCHAR) || ') at  ' || COALESCE(strftime(max_at AT TIME ZONE 'UTC', '%d/%m/%Y:%H:%M:%S'), '')
+FROM ({LARGE_MOVE_ALERTS_SQL})
+"""

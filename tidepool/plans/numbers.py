@@ -226,6 +226,16 @@ GROUP BY ws
 TUMBLING_EVENT_SUM_SQL = _tumbling_sql(0)
 ALLOWED_LATENESS_SQL = _tumbling_sql(10_000)
 
+ALLOWED_LATENESS_UPDATES_SQL = f"""
+WITH kept AS (SELECT *, mb IS NULL OR ws + 5000 > mb AS timely
+              FROM (SELECT *, epoch_ms // 5000 * 5000 AS ws FROM {_HW}) WHERE mb IS NULL OR ws + 15000 > mb),
+fired AS (SELECT ws, timely, CASE WHEN NOT timely THEN seq END AS late_seq, SUM(value) AS v, COUNT(*) AS n
+          FROM kept GROUP BY ALL)
+SELECT make_timestamptz(ws * 1000) AS window_start, make_timestamptz((ws + 5000) * 1000) AS window_end,
+       row_number() OVER w AS firing, CAST(SUM(v) OVER w AS BIGINT) AS total, CAST(SUM(n) OVER w AS BIGINT) AS n_rows
+FROM fired WINDOW w AS (PARTITION BY ws ORDER BY timely DESC, late_seq ROWS UNBOUNDED PRECEDING)
+"""
+
 LATE_ROWS_SQL = f"""
 SELECT seq, key, epoch_ms, value, make_timestamptz(ws * 1000) AS window_start
 FROM (SELECT *, epoch_ms // 5000 * 5000 AS ws FROM {_HW})

@@ -13,7 +13,6 @@ Running it again with the same ``root`` resumes where it stopped.
 from __future__ import annotations
 
 import os
-import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -35,7 +34,7 @@ from tidepool.sources.posts import parse_posts
 from tidepool.sources.stamps import stamp_ingestion
 from tidepool.sources.tables import read_table
 from tidepool.sources.topic_log import topic_stream
-from tidepool.streaming.io import (BatchLog, earlier_batches, file_stream, is_folder, job_dirs, next_batch_id, previous_batch,
+from tidepool.streaming.io import (BatchLog, earlier_batches, file_stream, job_dirs, next_batch_id, previous_batch,
                                    read_batches, run, start_batches, start_file_sink, table_stream, use_rocksdb_state,
                                    write_batch)
 from tidepool.streaming.processors import CountBatches
@@ -473,6 +472,57 @@ def evolving_lookup(spark: SparkSession, tables_dir: str, root: str | None = Non
     return unlisted(read_batches(spark, d["out"]))
 
 
+#: A roster row as the lookup jobs keep it.
+ROSTER_ROW = "seq long, emp_id string, dept string"
+
+
+def evolving_lookup_stream(spark: SparkSession, tables_dir: str, root: str | None = None, once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Roster rows that no exclusion entry of a smaller ``seq`` names, from two feeds read side by side.
+
+    A roster row is judged once the exclusion feed has reached its ``seq``; until then it lies
+    under ``waiting``, where it is written once and read once. So a row in ``out`` is
+    never taken back, however the feeds are cut into deliveries, as long as each is in
+    ``seq`` order. The entries are kept as the first ``seq`` of each employee.
+
+    Returns all kept rows so far. Rows that still wait are judged by the entries that there are,
+    and stay open for the next run.
+    """
+    d = job_dirs(spark, "evolving_lookup_stream", root)
+    waiting, reached = os.path.join(d["root"], "waiting"), os.path.join(d["root"], "reached")
+    listed = BatchLog(spark, os.path.join(d["root"], "entries"), "emp_id string, since long",
+                      lambda rows: rows.groupBy("emp_id").agg(F.min("since").alias("since")))
+    roster = table_stream(spark, tables_dir, STAFF, max_files_per_trigger).select("seq", "emp_id", "dept", F.lit(False).alias("entry"))
+    entries = table_stream(spark, tables_dir, EXCLUSIONS, max_files_per_trigger).select("seq", "emp_id", "dept", F.lit(True).alias("entry"))
+
+    def unlisted(rows: DataFrame, batches: int) -> DataFrame:
+        return listed_before(rows, listed.before(batches), "emp_id", "seq", "since", strict=True, keep=False)
+
+    def mark_before(batch_id: int) -> int:
+        mark = previous_batch(spark, reached, "mark long", batch_id).agg(F.max("mark")).first()[0]
+        return -1 << 63 if mark is None else mark
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        listed.add(batch.where("entry").groupBy("emp_id").agg(F.min("seq").alias("since")), batch_id)
+        prior, top = mark_before(batch_id), batch.where("entry").agg(F.max("seq")).first()[0]
+        mark = prior if top is None else max(prior, top)
+        rows = batch.where("not entry").drop("entry")
+        write_batch(rows.where(F.col("seq") > mark), waiting, batch_id)
+        ready = rows.where(F.col("seq") <= mark)
+        if mark > prior:
+            ready = ready.unionByName(earlier_batches(spark, waiting, ROSTER_ROW, batch_id).where(
+                (F.col("seq") > prior) & (F.col("seq") <= mark)))
+        write_batch(unlisted(ready, batch_id + 1), d["out"], batch_id)
+        write_batch(spark.createDataFrame([(mark,)], "mark long"), reached, batch_id)
+        batch.unpersist()
+
+    run(start_batches(roster.unionByName(entries), judge, d["checkpoint"], once))
+    batches = next_batch_id(spark, reached)
+    rest = earlier_batches(spark, waiting, ROSTER_ROW, batches).where(F.col("seq") > mark_before(batches))
+    return earlier_batches(spark, d["out"], ROSTER_ROW, batches).unionByName(unlisted(rest, batches))
+
+
 def running_token_count(spark: SparkSession, tables_dir: str, root: str | None = None,
                         once: bool = True,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -500,50 +550,67 @@ def ingestion_time(spark: SparkSession, tables_dir: str, root: str | None = None
     return spark.read.parquet(d["out"])
 
 
+#: One firing of a window: its result as it then stood.
+FIRING = "window_ms long, firing long, total long, n_rows long"
+
+
 def allowed_lateness(spark: SparkSession, tables_dir: str, root: str | None = None,
                      once: bool = True, size_ms: int = 5000,
                      allowance_ms: int = 10_000,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-second event-time sums where rows up to ``allowance_ms`` late still update their window.
 
-    1. ``marked``: each reading with the highest event time of earlier
-       readings (arrival order), computed per micro-batch with the parallel
-       ordered scan.
-    2. ``updates``: every reading within the allowance updates its window; each
-       update ``(seq, window, total, n_rows)`` is appended as a row. Windows
-       are handled in groups of one hour, each group's open windows held as
-       one state value.
-    The result is each window's latest update.
+    Runs :func:`allowed_lateness_updates` and returns the last result of each window.
     """
-    from tidepool.streaming.processors import WindowUpdates
+    fired = allowed_lateness_updates(spark, tables_dir, root, once, size_ms, allowance_ms, max_files_per_trigger)
+    return fired.groupBy("window_start", "window_end").agg(
+        F.max_by(F.struct("total", "n_rows"), "firing").alias("last")).select("window_start", "window_end", "last.*")
 
-    use_rocksdb_state(spark)
+
+def allowed_lateness_updates(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             once: bool = True, size_ms: int = 5000, allowance_ms: int = 10_000,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every result that a five-second event-time window gives while late readings still reach it.
+
+    A window fires once for all readings that are on time, as soon as an event time at or
+    after its end has arrived. Each reading up to ``allowance_ms`` late then fires it again,
+    in ``seq`` order. Firings are appended to ``out/updates``. Sums of late readings go through the
+    parallel ordered scan, so a window that holds most of a micro-batch is not one task's work,
+    and go on from the windows that the batch before handed on: those that readings can still reach.
+
+    Returns ``window_start``, ``window_end``, ``firing`` (1, 2, ... per window), ``total`` and ``n_rows`` so far.
+    Windows that are still open give their first firing too; they stay open for the next run.
+    """
     d = job_dirs(spark, "allowed_lateness", root)
-    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger)
-    marking = _mark_batches(spark, feed.withColumn("ts_ms", F.col("epoch_ms")), d["out"],
-                            os.path.join(d["checkpoint"], "marked"), once)
-    if once:  # a polling run follows the marked rows as they come
-        run(marking)
-    marked_dir = os.path.join(d["out"], "marked")
-    while not is_folder(spark, marked_dir):
-        time.sleep(1)
-    rows = file_stream(spark, marked_dir, schema="seq long, key long, epoch_ms long, value long, "
-                       "ts_ms long, max_before_ms long, batch_id long")
-    window_ms = F.col("epoch_ms") - F.pmod(F.col("epoch_ms"), F.lit(size_ms))
-    accepted = rows.withColumn("window_ms", window_ms).where(
-        F.col("max_before_ms").isNull() |
-        (F.col("window_ms") + size_ms + allowance_ms > F.col("max_before_ms")))
-    hour = F.floor(F.col("window_ms") / 3_600_000).cast("long").alias("hour")
-    updates = accepted.select("seq", "window_ms", "value", "max_before_ms", hour).groupBy("hour") \
-        .transformWithStateInPandas(WindowUpdates(size_ms, allowance_ms),
-                                    "seq long, window_ms long, total long, n_rows long", "Append", "None")
-    updates_dir = os.path.join(d["out"], "updates")
-    run(start_file_sink(updates, updates_dir, os.path.join(d["checkpoint"], "updates"), once=once))
-    latest = (spark.read.parquet(updates_dir).groupBy("window_ms")
-              .agg(F.max_by(F.struct("total", "n_rows"), F.col("n_rows")).alias("last")))
-    return latest.select(F.timestamp_millis("window_ms").alias("window_start"),
-                         F.timestamp_millis(F.col("window_ms") + size_ms).alias("window_end"),
-                         F.col("last.total").alias("total"), F.col("last.n_rows").alias("n_rows"))
+    updates, going = os.path.join(d["out"], "updates"), os.path.join(d["root"], "going")
+    feed = table_stream(spark, tables_dir, NUMBERS, max_files_per_trigger).withColumn("ts_ms", F.col("epoch_ms"))
+    end, before = F.col("window_ms") + size_ms, F.col("max_before_ms")
+    scans = [Scan("firing", "count", F.lit(1)), Scan("total", "sum", F.col("value")), Scan("n_rows", "count", F.lit(1))]
+    figures = [F.max("firing").alias("firing"), F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows")]
+
+    def report(batch: DataFrame, batch_id: int, prior: int | None, mark: int) -> None:
+        rows = batch.withColumn("window_ms", floor_ms(F.col("epoch_ms"), size_ms))
+        on_time = not_late(end, before)
+        # No reading is on time any more once a late one has come, so this is each window's first firing.
+        first = rows.where(on_time).groupBy("window_ms").agg(
+            F.lit(1).cast("long").alias("firing"), F.sum("value").alias("total"), F.count("*").alias("n_rows"))
+        windows = first.unionByName(previous_batch(spark, going, FIRING, batch_id)).groupBy("window_ms").agg(*figures).persist()
+        late = rows.where(~on_time & not_late(end + allowance_ms, before)).select("seq", "window_ms", "value").persist()
+        again = continued(late, ["seq"], scans, ["window_ms"], windows).select("window_ms", "firing", "total", "n_rows")
+        closing = (end <= mark) & (end > F.lit(prior)) if prior is not None else end <= mark
+        write_batch(windows.where(closing).unionByName(again), updates, batch_id)
+        sums = late.groupBy("window_ms").agg(F.count("*").alias("firing"), F.sum("value").alias("total"), F.count("*").alias("n_rows"))
+        after = windows.unionByName(sums).groupBy("window_ms").agg(F.sum("firing").alias("firing"), *figures[1:])
+        write_batch(after.where(end + allowance_ms > mark), going, batch_id)
+        windows.unpersist()
+        late.unpersist()
+
+    run(_mark_batches(spark, feed, d["out"], d["checkpoint"], once, report))
+    batches = next_batch_id(spark, going)
+    mark = previous_batch(spark, os.path.join(d["out"], "high_water"), "mark long", batches).agg(F.max("mark")).first()[0] or 0
+    fired = earlier_batches(spark, updates, FIRING, 1 << 62).unionByName(previous_batch(spark, going, FIRING, batches).where(end > mark))
+    return fired.select(F.timestamp_millis("window_ms").alias("window_start"), F.timestamp_millis(end).alias("window_end"),
+                        "firing", "total", "n_rows")
 
 
 #: Length and step of the readings' windows, and the gap that ends a burst of them, in milliseconds.

@@ -71,51 +71,3 @@ class CountBatches(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class WindowUpdates(StatefulProcessor):
-    """Per group of windows (one hour): after every accepted row, its window's sum so far and row count.
-
-    Null values count as rows but not in the sum, which stays null until a
-    value arrives. Each output row is one update of a window's result. The
-    group's open windows are one array state; windows that can no longer
-    change (end plus ``allowance_ms`` at or before the high-water mark) are
-    dropped from it.
-    """
-
-    def __init__(self, size_ms: int, allowance_ms: int):
-        self.size_ms = size_ms
-        self.allowance_ms = allowance_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState(
-            "acc", "windows array<long>, totals array<long>, counts array<long>")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows, ["seq"])
-        if pdf.empty:
-            return
-        acc = {}
-        if self.acc.exists():
-            windows, totals, counts = self.acc.get()
-            acc = {int(w): [t, int(c)] for w, t, c in zip(windows, totals, counts)}
-        out_total, out_n = [], []
-        for window_ms, value in zip(pdf["window_ms"], pdf["value"]):
-            entry = acc.setdefault(int(window_ms), [None, 0])
-            if value is not None and not pd.isna(value):
-                entry[0] = int(value) if entry[0] is None else entry[0] + int(value)
-            entry[1] += 1
-            out_total.append(entry[0])
-            out_n.append(entry[1])
-        mark = pdf["max_before_ms"].max()
-        if not pd.isna(mark):
-            acc = {w: e for w, e in acc.items() if w + self.size_ms + self.allowance_ms > mark}
-        kept = sorted(acc)
-        self.acc.update((kept, [acc[w][0] for w in kept], [acc[w][1] for w in kept]))
-        out = pdf[["seq", "window_ms"]].copy()
-        out["total"] = pd.array(out_total, dtype="Int64")
-        out["n_rows"] = np.array(out_n, dtype="int64")
-        yield out
-
-    def close(self) -> None:
-        pass
