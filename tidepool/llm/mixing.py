@@ -101,14 +101,18 @@ def mix_sources(docs: DataFrame, shards: int = 32, seed: int = 0, weights: tuple
     return chosen.select("doc_id", "source", "key", "size", "source_size", "target", taken.alias("shards"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, shard: str = "shard", position: str = "position", **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` with all their columns, each as often as
-    ``mix_sources`` takes it, plus ``shard`` and ``position`` (its order there)."""
+    ``mix_sources`` takes it, plus its ``shard`` and its ``position`` there.
+
+    Columns of ``docs`` that have these two names are replaced; give others to keep them.
+    """
     picks = mix_sources(docs, **options).where(F.size("shards") > 0).groupBy("key").agg(F.first("shards").alias("_shards"))
     rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     rows = rows.join(picks.withColumnRenamed("key", "_key"), "_key")
-    rows = rows.select(*[rows[c] for c in docs.columns], "_key", F.posexplode("_shards").alias("_copy", "shard"))
-    return rows.withColumn("position", F.xxhash64("_key", "_copy", "shard")).drop("_key", "_copy")
+    kept = [rows[c] for c in docs.columns if c not in (shard, position)]
+    rows = rows.select(*kept, "_key", F.posexplode("_shards").alias("_copy", shard))
+    return rows.withColumn(position, F.xxhash64("_key", "_copy", shard)).drop("_key", "_copy")
 
 
 def _cut(parts: DataFrame, within: list[str], part: str, seed: int) -> tuple[DataFrame, DataFrame]:
