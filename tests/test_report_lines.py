@@ -51,3 +51,10 @@ def test_report_lines(spark, tables, tmp_path):
         ("alerts", "A/B", f"Large Change Detected of 2222122.22% (450.0 - 1.0E7) at  {day}10:05:05"),
         ("alerts", "A/B", "Large Change Detected of -100.00% (1.0E7 - 0.0) at  ")}
     assert sorted(os.listdir(out)) == ["alerts", "bars"]
+
+
+def test_reports_without_lines(spark, tables):
+    schema = "seq long, symbol string, trade_date string, trade_time string, price double, volume int"
+    one = tables(price_ticks=([(1, "A", "02/02/2026", "10:00:10", 450.0, 8)], schema))
+    assert [r.report for r in market.market_report_lines(spark, one).collect()] == ["bars"]
+    assert market.market_report_lines(spark, tables(price_ticks=([], schema))).collect() == []

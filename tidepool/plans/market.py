@@ -156,8 +156,11 @@ def market_report_lines(spark: SparkSession, tables_dir: str, out: str | None =
         path = os.path.join(out, name)
         lines = rows.select("symbol", "window_start", line.alias("value")).repartition("symbol")
         lines.sortWithinPartitions("symbol", "window_start").drop("window_start").write.partitionBy("symbol").text(path)
+        # A report without lines has no folder of any symbol.
+        schema, empty = "value string, symbol string", "symbol" not in spark.read.text(path).columns
+        read = spark.createDataFrame([], schema) if empty else spark.read.schema(schema).text(path)
         # A symbol without characters has the folder of missing values.
-        written.append(spark.read.schema("value string, symbol string").text(path).select(
+        written.append(read.select(
             F.lit(name).alias("report"), F.coalesce("symbol", F.lit("")).alias("symbol"), F.col("value").alias("line")))
     return written[0].unionByName(written[1])
 
