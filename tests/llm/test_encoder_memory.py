@@ -27,3 +27,17 @@ def test_new_words_are_encoded_in_bounded_groups():
     assert sum(watched.sizes) >= 36_000 and max(watched.sizes) <= LEARNT_TOGETHER
     for k, text in enumerate(texts):
         assert np.array_equal(ids[bounds[k]:bounds[k + 1]], plain.encode(text, add_special_tokens=False).ids)
+
+
+def test_words_of_letters_are_encoded_in_lines():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain = encoder.tokenizer
+    encoder.tokenizer = watched = Watched(plain)
+    letters = [a + b + c for a in "abcdeéß" for b in "xyzuvw" for c in "klmnop"]
+    text = "".join(f" {w}" for w in letters) + " 0 00 a0b, c.0"
+    want = plain.encode(text, add_special_tokens=False).ids
+    assert encoder.encode([text])[0].tolist() == want
+    assert sum(watched.sizes) < len(letters) / 10
+    careful = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    careful.digit = want[0]  # as if digits did not stand alone
+    assert careful.encode([text])[0].tolist() == want
