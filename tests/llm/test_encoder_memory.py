@@ -1,9 +1,11 @@
 """How much the tokenizer is given at once, on words made up here."""
 
 import os
+import tracemalloc
 
 import numpy as np
 
+from tidepool.llm import tokens
 from tidepool.llm.tokens import LEARNT_TOGETHER, Encoder
 
 
@@ -41,3 +43,16 @@ def test_words_of_letters_are_encoded_in_lines():
     careful = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     careful.digit = want[0]  # as if digits did not stand alone
     assert careful.encode([text])[0].tolist() == want
+
+
+def test_hashing_words_takes_little_memory(monkeypatch):
+    data = np.frombuffer(b" word" * 400_000 + b" " + b"x" * 200_000 + b" end", np.uint8)
+    starts = np.flatnonzero(data == ord(" "))
+    tracemalloc.start()
+    keys = tokens._word_keys(data, starts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(data)
+    assert len(np.unique(keys)) == 3
+    monkeypatch.setattr(tokens, "HASHED_TOGETHER", 1 << 30)
+    assert np.array_equal(keys, tokens._word_keys(data, starts))
